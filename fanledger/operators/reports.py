@@ -328,3 +328,23 @@ def creator_payouts(spark: SparkSession, source: str | Tables, as_of: _dt.dateti
                     (b * F.lit(rate).cast("decimal(3,2)")).cast("decimal(23,4)").alias("fee"),
                     (b * F.lit(Decimal(1) - rate).cast("decimal(3,2)")).cast("decimal(23,4)").alias("net"))
             .orderBy(F.desc("net"), "creator_id"))
+
+
+def video_catalog_by_resolution(spark: SparkSession, source: str | Tables) -> DataFrame:
+    """Video library per creator and resolution: videos, seconds and
+    estimated storage (GB per minute: 4K 0.5, 1080p 0.1, otherwise 0.05).
+    Resolutions are trimmed and matched ignoring case; unknown ones are shown
+    upper-cased."""
+    t = Tables.of(spark, source)
+    key = F.upper(F.trim("resolution"))
+    shown = (F.when(key == "720P", F.lit("720p")).when(key == "1080P", F.lit("1080p"))
+             .when(key == "4K", F.lit("4K")).otherwise(key))
+    rate = storage_rate(F.trim("resolution"))
+    return (t.videos.select("post_id", "duration_s", "resolution")
+            .join(t.posts.select(F.col("id").alias("post_id"), "creator_id"), "post_id")
+            .groupBy("creator_id", shown.alias("resolution_key"))
+            .agg(F.count(F.lit(1)).alias("videos"),
+                 F.sum("duration_s").cast("bigint").alias("seconds"),
+                 F.sum(F.col("duration_s").cast("decimal(20,0)") * rate).alias("gb_minutes"))
+            .select("creator_id", "resolution_key", "videos", "seconds",
+                    F.round(F.col("gb_minutes") / F.lit(60), 2).cast("decimal(20,2)").alias("est_gb")))
