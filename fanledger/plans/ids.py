@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 
 def assign_ids(batch: DataFrame, order_col: str, start_after: int | F.Column,
-               id_col: str = "id", max_buckets: int = 4096) -> DataFrame:
+               id_col: str = "id", max_buckets: int = 4096,
+               then_by: list[str] | None = None) -> DataFrame:
     """``batch`` with ``id_col`` = start_after + rank by ``order_col``
-    (unique, integral, non-null)."""
+    (integral, non-null), ties broken by ``then_by``."""
     bounds = batch.agg(F.min(order_col).alias("_lo"), F.max(order_col).alias("_hi"))
     width = F.greatest(F.ceil((F.col("_hi") - F.col("_lo") + 1) / F.lit(max_buckets)), F.lit(1))
     # One row: the key range of the batch.
@@ -33,7 +34,7 @@ def assign_ids(batch: DataFrame, order_col: str, start_after: int | F.Column,
                                     .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
         .alias("_offset"))
     start = start_after if isinstance(start_after, F.Column) else F.lit(start_after)
-    w = Window.partitionBy("_bucket").orderBy(order_col)
+    w = Window.partitionBy("_bucket").orderBy(order_col, *(then_by or []))
     return (b.join(F.broadcast(offsets), "_bucket")
             .withColumn(id_col, (start + F.col("_offset") + F.row_number().over(w)).cast("bigint"))
             .drop("_bucket", "_offset"))
