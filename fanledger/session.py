@@ -62,9 +62,16 @@ def storage_root(spark: SparkSession) -> str:
     return root
 
 
+# Optional session setting naming a run; stores of different runs are kept
+# apart (for example repeated timing runs that must each do the full work).
+RUN_SETTING = "spark.fanledger.run"
+
+
 def job_folder(spark: SparkSession, *parts: str) -> str:
     """A folder under the storage root for one job's stored tables."""
-    return "/".join([storage_root(spark), *[p.strip("/") for p in parts]])
+    run = spark.conf.get(RUN_SETTING, None)
+    prefix = [storage_root(spark)] + ([f"run={run}"] if run else [])
+    return "/".join([*prefix, *[p.strip("/") for p in parts]])
 
 
 def dataset_key(path: str) -> str:
