@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from fanledger.functions.rules import AS_OF, canonical_status, lit_date
 from fanledger.plans.marts import billed_per_subscription, user_activity_counts
+from fanledger.session import storage_root
 from fanledger.sources.tables import Tables
 
 FEATURES = ["tier_rank", "agreed_price", "price_gap", "invoices", "billed_per_invoice",
@@ -66,7 +67,7 @@ def churn_pipeline() -> Pipeline:
     return Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="raw", handleInvalid="keep"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=25, regParam=0.01),
     ])
 
 
@@ -74,7 +75,10 @@ def churn_risk_model(spark: SparkSession, source: str | Tables, as_of: _dt.datet
     """Risk of cancellation (probability from 0 to 1) for every active
     subscription, from a model trained on the ended ones."""
     t = Tables.of(spark, source)
-    feats = churn_features(t, as_of)
+    storage_root(spark)
+    # The feature joins run once: training passes and scoring read the
+    # checkpointed copy in the shared checkpoint folder.
+    feats = churn_features(t, as_of).checkpoint()
     train = feats.filter(F.col("label").isNotNull())
     model = churn_pipeline().fit(train)
     active = feats.filter(F.col("status") == "Activa")
