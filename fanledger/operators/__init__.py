@@ -7,7 +7,7 @@ of Parquet tables or a :class:`fanledger.Tables` catalogue.
 import os as _os
 
 
-def reference_sql() -> dict[str, str]:
+def expected_sql() -> dict[str, str]:
     """DuckDB SQL stating what each exactly-defined job returns, by job
     name, over views named after the tables.  Used to test the jobs."""
     out = {}

@@ -1,4 +1,4 @@
-"""Compare a Spark result with a DuckDB reference query as multisets."""
+"""Compare a Spark result with a DuckDB expected-result query as multisets."""
 
 from __future__ import annotations
 

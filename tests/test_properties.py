@@ -1,4 +1,4 @@
-"""Brute-force, round-trip and held-out checks for jobs without reference SQL
+"""Brute-force, round-trip and held-out checks for jobs without expected-result SQL
 or whose plan differs from the obvious one."""
 
 import datetime as dt
