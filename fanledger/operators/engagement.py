@@ -16,6 +16,7 @@ from fanledger.functions.rules import AS_OF, lit_ts
 from fanledger.plans.marts import (
     creator_active_audience, current_reactions, subscription_tiers,
 )
+from fanledger.plans.pairs import shared_group_counts
 from fanledger.plans.tagging import canonical_post_tags
 from fanledger.sources.tables import Tables
 
@@ -161,31 +162,29 @@ def misdated_activity(spark: SparkSession, source: str | Tables,
     return counts.select(rows.alias("x")).select("x.source", "x.problem", "x.rows")
 
 
-def tag_cooccurrence(spark: SparkSession, source: str | Tables, min_posts: int = 2) -> DataFrame:
+def tag_cooccurrence(spark: SparkSession, source: str | Tables, min_posts: int = 2,
+                     hot_group_size: int = 1000) -> DataFrame:
     """Pairs of canonical tags used together on at least ``min_posts`` posts.
 
-    Pairs come from a self-join of the de-duplicated bridge on post_id; a
-    post carries a handful of tags and the canonical catalogue is fixed, so
-    both the per-post pairs and the result are bounded."""
+    Pairs are formed per post on the de-duplicated canonical bridge; a post
+    with very many tags is spread over many tasks (see ``plans.pairs``)."""
     t = Tables.of(spark, source)
-    links = canonical_post_tags(t)
-    a = links.select("post_id", F.col("tag_id").alias("tag_a"))
-    b = links.select("post_id", F.col("tag_id").alias("tag_b"))
-    return (a.join(b, "post_id").filter(F.col("tag_a") < F.col("tag_b"))
-            .groupBy("tag_a", "tag_b").agg(F.count(F.lit(1)).alias("posts"))
-            .filter(F.col("posts") >= min_posts))
+    pairs = shared_group_counts(canonical_post_tags(t), "post_id", "tag_id", hot_group_size)
+    return (pairs.filter(F.col("shared") >= min_posts)
+            .select(F.col("item_a").alias("tag_a"), F.col("item_b").alias("tag_b"),
+                    F.col("shared").alias("posts")))
 
 
-def audience_overlap(spark: SparkSession, source: str | Tables) -> DataFrame:
+def audience_overlap(spark: SparkSession, source: str | Tables,
+                     hot_group_size: int = 1000) -> DataFrame:
     """Pairs of creators sharing active subscribers: shared users and the
-    Jaccard similarity of their audiences."""
+    Jaccard similarity of their audiences.  Pairs are formed per user; a
+    user following very many creators is spread over many tasks."""
     t = Tables.of(spark, source)
     aud = creator_active_audience(t)
     sizes = aud.groupBy("creator_id").agg(F.count(F.lit(1)).alias("n"))
-    a = aud.select("user_id", F.col("creator_id").alias("creator_a"))
-    b = aud.select("user_id", F.col("creator_id").alias("creator_b"))
-    shared = (a.join(b, "user_id").filter(F.col("creator_a") < F.col("creator_b"))
-              .groupBy("creator_a", "creator_b").agg(F.count(F.lit(1)).alias("shared")))
+    shared = (shared_group_counts(aud, "user_id", "creator_id", hot_group_size)
+              .select(F.col("item_a").alias("creator_a"), F.col("item_b").alias("creator_b"), "shared"))
     sa = sizes.select(F.col("creator_id").alias("creator_a"), F.col("n").alias("na"))
     sb = sizes.select(F.col("creator_id").alias("creator_b"), F.col("n").alias("nb"))
     return (shared.join(sa, "creator_a").join(sb, "creator_b")

@@ -217,3 +217,13 @@ def test_churn_model_beats_chance_on_held_out(spark, data_root, seed):
     assert auc > 0.5
     scored = churn.churn_risk_model(spark, folder)
     assert scored.filter((F.col("risk") < 0) | (F.col("risk") > 1) | F.col("risk").isNull()).count() == 0
+
+
+def test_hot_groups_spread_gives_same_pairs(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    plain = sorted(engagement.audience_overlap(spark, folder).collect())
+    spread = sorted(engagement.audience_overlap(spark, folder, hot_group_size=1).collect())
+    assert plain == spread and plain
+    plain = sorted(engagement.tag_cooccurrence(spark, folder).collect())
+    spread = sorted(engagement.tag_cooccurrence(spark, folder, hot_group_size=1).collect())
+    assert plain == spread and plain
