@@ -24,20 +24,23 @@ TAX_RATE = Decimal("0.16")
 FEE_RATE = Decimal("0.20")
 
 
-def lit_ts(value: _dt.datetime | str) -> Column:
-    """A zone-free timestamp literal."""
+def lit_ts(value: _dt.datetime | _dt.date | str) -> Column:
+    """A zone-free timestamp literal.  It is built from text, so neither the
+    Python process's nor the session's time zone can shift it."""
     if isinstance(value, str):
         value = _dt.datetime.fromisoformat(value)
-    return F.lit(value).cast("timestamp_ntz")
+    if not isinstance(value, _dt.datetime):
+        value = _dt.datetime(value.year, value.month, value.day)
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def lit_date(value: _dt.date | str) -> Column:
-    """A date literal."""
+    """A date literal (built from text, like :func:`lit_ts`)."""
     if isinstance(value, str):
         value = _dt.date.fromisoformat(value)
     if isinstance(value, _dt.datetime):
         value = value.date()
-    return F.lit(value).cast("date")
+    return F.lit(value.isoformat()).cast("date")
 
 
 def minus_calendar_months(ts: _dt.datetime, months: int) -> _dt.datetime:

@@ -15,10 +15,14 @@ from fanledger.session import dataset_key, job_folder
 from fanledger.sources.tables import Tables
 
 
+# Version of the stored layouts; a change of layout starts new stores.
+STORE_LAYOUT = "layout-1"
+
+
 def store_folder(spark: SparkSession, source: "str | Tables", job: str) -> str:
     """The folder for one job's stored tables over ``source``."""
     folder = source if isinstance(source, str) else (source.folder or "frames")
-    return job_folder(spark, "fanledger", dataset_key(folder), job)
+    return job_folder(spark, "fanledger", STORE_LAYOUT, dataset_key(folder), job)
 
 
 def write_replace(df: DataFrame, path: str, partition_by: list[str] | None = None,
