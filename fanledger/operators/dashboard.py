@@ -1,6 +1,7 @@
 """The creator dashboard, computed for every creator at once.
 
-Each result set is keyed by creator_id; filter it for one creator.  Date
+Each result set is keyed by creator_id; pass ``creator_id`` for one creator
+(the filter is pushed below the aggregates).  Date
 bounds are dates, so a timestamp on the end day after midnight is outside
 the range.
 """
@@ -24,6 +25,10 @@ RANGE_START = _dt.date(2026, 1, 1)
 RANGE_END = _dt.date(2026, 6, 30)
 
 
+def _for_creator(df: DataFrame, creator_id: int | None) -> DataFrame:
+    return df if creator_id is None else df.filter(F.col("creator_id") == creator_id)
+
+
 def _midnight(d: _dt.date | str) -> _dt.datetime:
     if isinstance(d, str):
         d = _dt.date.fromisoformat(d)
@@ -32,7 +37,8 @@ def _midnight(d: _dt.date | str) -> _dt.datetime:
 
 def dashboard_kpis(spark: SparkSession, source: str | Tables,
                    start: _dt.date | str = RANGE_START,
-                   end: _dt.date | str = RANGE_END) -> DataFrame:
+                   end: _dt.date | str = RANGE_END,
+                   creator_id: int | None = None) -> DataFrame:
     """Per creator: invoice totals issued in the range (0 if none) and
     distinct users whose subscription started in it, any status."""
     t = Tables.of(spark, source)
@@ -43,14 +49,15 @@ def dashboard_kpis(spark: SparkSession, source: str | Tables,
     new = (subscription_tiers(t)
            .filter(F.col("start_date").between(lit_date(lo), lit_date(hi)))
            .groupBy("creator_id").agg(F.countDistinct("user_id").alias("new_subscribers")))
-    return (t.creators.select(F.col("user_id").alias("creator_id"))
-            .join(inv, "creator_id", "left").join(new, "creator_id", "left")
+    creators = _for_creator(t.creators.select(F.col("user_id").alias("creator_id")), creator_id)
+    return (creators.join(inv, "creator_id", "left").join(new, "creator_id", "left")
             .select("creator_id",
                     F.coalesce("earned", F.lit(Decimal(0))).cast("decimal(20,2)").alias("earned"),
                     F.coalesce("new_subscribers", F.lit(0)).cast("bigint").alias("new_subscribers")))
 
 
-def dashboard_top_fans(spark: SparkSession, source: str | Tables, k: int = 5) -> DataFrame:
+def dashboard_top_fans(spark: SparkSession, source: str | Tables, k: int = 5,
+                       creator_id: int | None = None) -> DataFrame:
     """Each creator's ``k`` most interactive active subscribers, by
     platform-wide all-time comments plus posts reacted to; ties by user id.
 
@@ -58,7 +65,8 @@ def dashboard_top_fans(spark: SparkSession, source: str | Tables, k: int = 5) ->
     before the window's shuffle, so a creator with a huge audience sends
     only ``k`` candidates per map task."""
     t = Tables.of(spark, source)
-    fans = (subscription_tiers(t).filter("active").select("creator_id", "user_id").distinct())
+    fans = _for_creator(subscription_tiers(t).filter("active").select("creator_id", "user_id"),
+                        creator_id).distinct()
     users = t.users.select(F.col("id").alias("user_id"), "nickname")
     scored = (fans.join(users, "user_id")
               .join(user_activity_counts(t), "user_id", "left")
@@ -75,7 +83,8 @@ def dashboard_top_fans(spark: SparkSession, source: str | Tables, k: int = 5) ->
 
 def dashboard_best_post(spark: SparkSession, source: str | Tables,
                         start: _dt.date | str = RANGE_START,
-                        end: _dt.date | str = RANGE_END) -> DataFrame:
+                        end: _dt.date | str = RANGE_END,
+                        creator_id: int | None = None) -> DataFrame:
     """Each creator's post published in the range with the most all-time
     comments plus reacting users (unweighted); ties to the smallest post id.
 
@@ -85,6 +94,7 @@ def dashboard_best_post(spark: SparkSession, source: str | Tables,
     lo, hi = _midnight(start), _midnight(end)
     posts = (t.posts.filter((F.col("published_at") >= lit_ts(lo)) & (F.col("published_at") <= lit_ts(hi)))
              .select(F.col("id").alias("post_id"), "creator_id", "title", "published_at", "content_type"))
+    posts = _for_creator(posts, creator_id)
     scored = (posts.join(post_comment_counts(t), "post_id", "left")
               .join(post_reaction_counts(t), "post_id", "left")
               .withColumn("comments", F.coalesce("comments", F.lit(0)).cast("bigint"))

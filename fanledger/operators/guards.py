@@ -17,6 +17,23 @@ from fanledger.sources.store import read_back, store_folder, write_replace
 from fanledger.sources.tables import Tables
 
 
+def apply_mode(decided: DataFrame, mode: str = "quarantine") -> DataFrame:
+    """In ``quarantine`` mode each row stands alone.  In ``reject_batch``
+    mode one rejected row rejects the whole batch, as a statement-level
+    check would: the other rows get reason 'batch_rejected'."""
+    if mode == "quarantine":
+        return decided
+    if mode != "reject_batch":
+        raise ValueError(f"unknown mode {mode!r}")
+    # One row: whether the batch has any rejected row.
+    flag = decided.agg(F.count_if(~F.col("accepted")).alias("_bad"))
+    return (decided.crossJoin(F.broadcast(flag))
+            .withColumn("reason", F.when((F.col("_bad") > 0) & F.col("reason").isNull(),
+                                         F.lit("batch_rejected")).otherwise(F.col("reason")))
+            .withColumn("accepted", F.col("reason").isNull())
+            .drop("_bad"))
+
+
 def _write_outcomes(spark: SparkSession, decided: DataFrame, out: str) -> DataFrame:
     """Write decided rows under ``out/outcome=accepted|rejected`` and return
     them read back."""
@@ -53,13 +70,15 @@ def adult_content_decisions(t: Tables, subscriptions: DataFrame, min_age: int =
 
 
 def guard_adult_content(spark: SparkSession, source: str | Tables, min_age: int = 18,
-                        out: str | None = None) -> DataFrame:
-    """Apply the adult-content age gate to every stored subscription at its
-    start date; write accepted and rejected rows; return
-    (subscription_id, accepted, reason)."""
+                        out: str | None = None, subscriptions: DataFrame | None = None,
+                        mode: str = "quarantine") -> DataFrame:
+    """Apply the adult-content age gate to subscriptions (the stored ones, or
+    a batch of new ones) at their start date; write accepted and rejected
+    rows; return (subscription_id, accepted, reason)."""
     t = Tables.of(spark, source)
     out = out or store_folder(spark, source, "guard_adult_content")
-    decided = adult_content_decisions(t, t.subscriptions, min_age)
+    batch = t.subscriptions if subscriptions is None else subscriptions
+    decided = apply_mode(adult_content_decisions(t, batch, min_age), mode)
     stored = _write_outcomes(spark, decided, out)
     return stored.select(F.col("id").alias("subscription_id"), "accepted", "reason")
 
@@ -78,12 +97,15 @@ def signup_age_decisions(users: DataFrame, as_of: _dt.datetime | _dt.date = AS_O
 
 
 def guard_signup_age(spark: SparkSession, source: str | Tables, min_age: int = 13,
-                     as_of: _dt.datetime | _dt.date = AS_OF, out: str | None = None) -> DataFrame:
-    """Apply the minimum signup age to every stored user at registration;
-    write accepted and rejected rows; return (user_id, accepted, reason)."""
+                     as_of: _dt.datetime | _dt.date = AS_OF, out: str | None = None,
+                     users: DataFrame | None = None, mode: str = "quarantine") -> DataFrame:
+    """Apply the minimum signup age to users (the stored ones, or a batch of
+    new ones) at registration; write accepted and rejected rows; return
+    (user_id, accepted, reason)."""
     t = Tables.of(spark, source)
     out = out or store_folder(spark, source, "guard_signup_age")
-    stored = _write_outcomes(spark, signup_age_decisions(t.users, as_of, min_age), out)
+    batch = t.users if users is None else users
+    stored = _write_outcomes(spark, apply_mode(signup_age_decisions(batch, as_of, min_age), mode), out)
     return stored.select(F.col("id").alias("user_id"), "accepted", "reason")
 
 
@@ -107,7 +129,8 @@ def price_change_decisions(tiers: DataFrame, changes: DataFrame, max_pct: float
 
 
 def guard_price_changes(spark: SparkSession, source: str | Tables, changes: DataFrame,
-                        max_pct: float = 50, out: str | None = None) -> DataFrame:
+                        max_pct: float = 50, out: str | None = None,
+                        mode: str = "quarantine") -> DataFrame:
     """Gate a batch of tier price changes and apply the accepted ones.
 
     Writes the decisions (accepted and rejected, with reasons) and a new
@@ -116,7 +139,7 @@ def guard_price_changes(spark: SparkSession, source: str | Tables, changes: Data
     applied.  Returns the decisions."""
     t = Tables.of(spark, source)
     out = out or store_folder(spark, source, "guard_price_changes")
-    decided = price_change_decisions(t.tiers, changes, max_pct)
+    decided = apply_mode(price_change_decisions(t.tiers, changes, max_pct), mode)
     stored = _write_outcomes(spark, decided, f"{out}/decisions")
     latest = (stored.filter("accepted").groupBy("tier_id")
               .agg(F.max_by("new_price", "request_id").alias("new_price")))

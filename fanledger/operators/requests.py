@@ -131,6 +131,28 @@ def parse_tag_list(df: DataFrame, csv_col: str = "tags_csv") -> DataFrame:
             .drop("_item"))
 
 
+def upsert_tags(t: Tables, posts: DataFrame) -> DataFrame:
+    """New catalogue tags for the names in ``posts`` (post_id, tags_csv)
+    that no tag has yet, compared ignoring case: id (continuing the tag
+    ids, repeatably), name (as first written), name_key."""
+    named = parse_tag_list(posts)
+    known = canonical_tag_map(t).select("name_key")
+    fresh = (named.join(known, "name_key", "left_anti")
+             .groupBy("name_key").agg(F.min("tag_name").alias("name"))
+             .withColumn("_h", F.xxhash64("name_key")))
+    return (assign_ids(fresh.crossJoin(F.broadcast(_max_id(t.tags))), "_h", F.col("_m"),
+                       then_by=["name_key"])
+            .select("id", "name", "name_key"))
+
+
+def link_tags(t: Tables, posts: DataFrame, new_tags: DataFrame) -> DataFrame:
+    """Bridge rows (post_id, tag_id) for the names in ``posts``, resolved to
+    the canonical existing tag or to one of ``new_tags``; no pair twice."""
+    known = canonical_tag_map(t).select("name_key", F.col("canonical_id").alias("tag_id")).distinct()
+    catalogue = known.unionByName(new_tags.select("name_key", F.col("id").alias("tag_id")))
+    return parse_tag_list(posts).join(catalogue, "name_key").select("post_id", "tag_id").distinct()
+
+
 def publish_posts(spark: SparkSession, source: str | Tables, requests: DataFrame,
                   batch_name: str = "batch", out: str | None = None) -> DataFrame:
     """Accept publish requests and write posts, their subtype rows, new tags
@@ -171,17 +193,10 @@ def publish_posts(spark: SparkSession, source: str | Tables, requests: DataFrame
                   .select("post_id", "html", "free_summary"), f"{folder}/texts")
     write_replace(posts.filter(F.col("content_type") == "IMAGEN")
                   .select("post_id", "width", "height", "format", "alt_text", "image_url"), f"{folder}/images")
-    named = parse_tag_list(posts.select("post_id", "tags_csv"))
-    known = canonical_tag_map(t).select("name_key", F.col("canonical_id").alias("tag_id")).distinct()
-    fresh = (named.join(known, "name_key", "left_anti")
-             .groupBy("name_key").agg(F.min("tag_name").alias("name"))
-             .withColumn("_h", F.xxhash64("name_key")))
-    new_tags = assign_ids(fresh.crossJoin(F.broadcast(_max_id(t.tags))), "_h", F.col("_m"),
-                          then_by=["name_key"]).drop("_m", "_h")
-    write_replace(new_tags.select("id", "name", "name_key"), f"{folder}/tags")
-    catalogue = known.unionByName(read_back(spark, f"{folder}/tags")
-                                  .select("name_key", F.col("id").alias("tag_id")))
-    write_replace(named.join(catalogue, "name_key").select("post_id", "tag_id").distinct(), f"{folder}/post_tags")
+    new_tags = upsert_tags(t, posts.select("post_id", "tags_csv"))
+    write_replace(new_tags, f"{folder}/tags")
+    links = link_tags(t, posts.select("post_id", "tags_csv"), read_back(spark, f"{folder}/tags"))
+    write_replace(links, f"{folder}/post_tags")
     write_replace(checked.filter(F.col("reason").isNotNull()).select("request_id", "reason"), f"{folder}/rejected")
     return (checked.select("request_id", "reason")
             .join(posts.select("request_id", "post_id"), "request_id", "left")

@@ -260,3 +260,32 @@ def test_email_pattern(spark):
     rows = audits.audit_row_rules(spark, tables(spark, users=users)).filter(
         (F.col("table_name") == "users") & (F.col("column_name") == "email") & (F.col("rule") == "check")).collect()
     assert rows[0].violations == 1
+
+
+def test_reject_batch_mode_rejects_everything(spark):
+    tiers = frame(spark, "tiers", [{"id": 1, "price": money(10)}])
+    changes = spark.createDataFrame([(1, 1, Decimal("12.00")), (2, 1, Decimal("30.00"))],
+                                    "request_id long, tier_id long, new_price decimal(10,2)")
+    decided = guards.price_change_decisions(tiers, changes)
+    alone = {r.request_id: r.reason for r in guards.apply_mode(decided).collect()}
+    whole = {r.request_id: r.reason for r in guards.apply_mode(decided, "reject_batch").collect()}
+    assert alone == {1: None, 2: "rise_above_limit"}
+    assert whole == {1: "batch_rejected", 2: "rise_above_limit"}
+
+
+def test_dashboard_for_one_creator(spark):
+    w = _creator_world(spark, subscribers=3)
+    w["creators"].append({"user_id": 2, "category_id": 1})
+    t = tables(spark, **w)
+    assert [r.creator_id for r in dashboard.dashboard_kpis(spark, t, creator_id=2).collect()] == [2]
+    assert {r.creator_id for r in dashboard.dashboard_top_fans(spark, t, creator_id=1).collect()} == {1}
+
+
+def test_load_table_defaults(spark, tmp_path):
+    from fanledger.sources.loading import load_table
+
+    users = frame(spark, "users", [{"id": 1, "email": "a@bc.de", "registered_at": None},
+                                   {"id": 2, "email": "nope", "registered_at": ts("2026-01-01 00:00:00")}])
+    users.write.parquet(str(tmp_path / "users.parquet"))
+    rows = {r.id: r for r in load_table(spark, str(tmp_path), "users").collect()}
+    assert rows[1].registered_at == dt.datetime(2026, 7, 15) and rows[2].quarantine_rule is not None
