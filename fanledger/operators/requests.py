@@ -78,19 +78,25 @@ def create_subscriptions(spark: SparkSession, source: str | Tables, requests: Da
     ranked = checked.withColumn(
         "reason", F.when(F.col("reason").isNull() & (F.row_number().over(w) > 1),
                          F.lit("duplicate_request")).otherwise(F.col("reason")))
-    accepted = ranked.filter(F.col("reason").isNull())
-    subs = assign_ids(accepted.crossJoin(F.broadcast(_max_id(t.subscriptions))), "request_id", F.col("_m"),
-                      id_col="subscription_id").drop("_m")
-    invoices = assign_ids(subs.crossJoin(F.broadcast(_max_id(t.invoices))), "subscription_id", F.col("_m")).drop("_m")
-    tax, total = with_tax("tier_price")
     stamp = day.strftime("%Y%m%d")
+    batch = f"{out}/batch={stamp}"
+    # The checks run once: ids and every write below start from this copy.
+    write_replace(ranked.select("request_id", "user_id", "tier_id", "creator_id", "tier_price",
+                                "payment_method_id", "reason"), f"{batch}/_decided")
+    decided = read_back(spark, f"{batch}/_decided")
+    accepted = decided.filter(F.col("reason").isNull())
+    start = _max_id(t.subscriptions).crossJoin(
+        _max_id(t.invoices).withColumnRenamed("_m", "_mi"))
+    subs = (assign_ids(accepted.crossJoin(F.broadcast(start)), "request_id", F.col("_m"),
+                       id_col="subscription_id")
+            # Invoices follow the same order, one per new subscription.
+            .withColumn("invoice_id", F.col("_mi") + F.col("subscription_id") - F.col("_m"))
+            .drop("_m", "_mi"))
+    tax, total = with_tax("tier_price")
     code = F.concat_ws("-", F.lit(stamp), *[F.col(c).cast("string") for c in
                                             ["user_id", "subscription_id", "tier_id", "creator_id"]])
-    staged = invoices.select(
-        "request_id", "subscription_id", F.col("id").alias("invoice_id"), "user_id", "tier_id", "creator_id",
-        "tier_price", code.alias("transaction_code"))
-    batch = f"{out}/batch={stamp}"
-    # Ids are fixed once here; both tables below are written from this copy.
+    staged = subs.select("request_id", "subscription_id", "invoice_id", "user_id", "tier_id", "creator_id",
+                         "tier_price", code.alias("transaction_code"))
     write_replace(staged, f"{batch}/_assigned")
     assigned = read_back(spark, f"{batch}/_assigned")
     write_replace(assigned.select(
@@ -101,11 +107,8 @@ def create_subscriptions(spark: SparkSession, source: str | Tables, requests: Da
         F.col("invoice_id").alias("id"), "subscription_id", "transaction_code",
         lit_ts(_dt.datetime(day.year, day.month, day.day)).alias("issued_at"),
         F.col("tier_price").alias("subtotal"), tax.alias("tax"), total.alias("total")), f"{batch}/invoices")
-    write_replace(ranked.filter(F.col("reason").isNotNull())
+    write_replace(decided.filter(F.col("reason").isNotNull())
                   .select("request_id", "user_id", "tier_id", "payment_method_id", "reason"), f"{batch}/rejected")
-    decided = (read_back(spark, f"{batch}/rejected").select("request_id", "reason")
-               .unionByName(assigned.select("request_id", F.lit(None).cast("string").alias("reason")),
-                            allowMissingColumns=False))
     return (decided.join(assigned.select("request_id", "subscription_id", "invoice_id"), "request_id", "left")
             .select("request_id", F.col("reason").isNull().alias("accepted"), "reason",
                     "subscription_id", "invoice_id"))
@@ -179,11 +182,14 @@ def publish_posts(spark: SparkSession, source: str | Tables, requests: DataFrame
         (F.col("_creator").isNull(), "unknown_creator"),
         (missing, "missing_subtype_field"),
     ]))
+    folder = f"{out}/{batch_name}"
+    # The checks run once: ids and every write below start from this copy.
+    write_replace(checked.drop("_creator"), f"{folder}/_decided")
+    checked = read_back(spark, f"{folder}/_decided")
     accepted = assign_ids(checked.filter(F.col("reason").isNull())
                           .crossJoin(F.broadcast(_max_id(t.posts))), "request_id", F.col("_m"),
                           id_col="post_id").drop("_m")
-    folder = f"{out}/{batch_name}"
-    write_replace(accepted.drop("_creator", "reason"), f"{folder}/_assigned")
+    write_replace(accepted.drop("reason"), f"{folder}/_assigned")
     posts = read_back(spark, f"{folder}/_assigned")
     write_replace(posts.select(F.col("post_id").alias("id"), "creator_id", "title", "published_at",
                                "is_public", "content_type"), f"{folder}/posts")

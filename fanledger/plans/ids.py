@@ -6,7 +6,9 @@ the key range is cut into at most ``max_buckets`` equal-width buckets, each
 bucket's row count is turned into an offset by a running sum over the
 (bounded) bucket table, and rows are numbered inside their bucket.  The
 result depends only on the data, never on partitioning or task order, and
-no single task numbers the whole batch.
+no single task numbers the whole batch.  The batch is read three times
+(range, bucket counts, numbering), so an expensive batch should be written
+or checkpointed first.
 """
 
 from __future__ import annotations
