@@ -225,3 +225,51 @@ def subscription_flow_monthly(spark: SparkSession, source: str | Tables) -> Data
     return (starts.unionByName(ends).groupBy("creator_id", "month")
             .agg(*[F.sum(c).cast("bigint").alias(c) for c in ["started", "cancelled", "expired"]])
             .withColumn("net_change", F.col("started") - F.col("cancelled") - F.col("expired")))
+
+
+def renewal_due_subscriptions(spark: SparkSession, source: str | Tables,
+                              as_of: _dt.datetime | _dt.date = _dt.date(2026, 7, 15),
+                              days: int = 30) -> DataFrame:
+    """Per creator: active subscriptions whose renewal date falls in the
+    next ``days`` days from ``as_of`` (inclusive start, exclusive end), and
+    the amount the next invoice run will bill for them before tax."""
+    t = Tables.of(spark, source)
+    lo = lit_date(as_of)
+    hi = F.date_add(lo, days)
+    return (subscription_tiers(t).filter("active")
+            .filter((F.col("renewal_date") >= lo) & (F.col("renewal_date") < hi))
+            .groupBy("creator_id")
+            .agg(F.count(F.lit(1)).alias("due_subscriptions"),
+                 F.sum("agreed_price").cast("decimal(20,2)").alias("due_amount")))
+
+
+def creator_tier_revenue_mix(spark: SparkSession, source: str | Tables) -> DataFrame:
+    """All-time billing per creator and tier rank, with the rank's share of
+    the creator's billing, to show which tiers carry a creator's income."""
+    t = Tables.of(spark, source)
+    ranks = t.tiers.select(F.col("id").alias("tier_id"), "tier_rank")
+    per_rank = (invoice_creators(t).join(ranks, "tier_id")
+                .groupBy("creator_id", "tier_rank")
+                .agg(F.sum("total").alias("billed"), F.count(F.lit(1)).alias("invoices")))
+    # At most a handful of ranks per creator in this window.
+    total = F.sum("billed").over(Window.partitionBy("creator_id"))
+    return per_rank.select("creator_id", "tier_rank", F.col("billed").cast("decimal(20,2)").alias("billed"),
+                           "invoices", F.try_divide(F.col("billed"), total).cast("double").alias("share"))
+
+
+def billing_delays(spark: SparkSession, source: str | Tables, late_days: int = 7) -> DataFrame:
+    """Per creator: invoices issued more than ``late_days`` days after their
+    scheduled date, where the k-th invoice of a subscription (by issue time)
+    is due k-1 calendar months after its start date.  Counts invoices,
+    late ones and the mean delay in days over the late ones."""
+    t = Tables.of(spark, source)
+    inv = invoice_creators(t)
+    starts = t.subscriptions.select(F.col("id").alias("subscription_id"), "start_date")
+    w = Window.partitionBy("subscription_id").orderBy("issued_at", "id")
+    due = F.add_months("start_date", F.row_number().over(w) - 1)
+    delays = (inv.join(starts, "subscription_id")
+              .withColumn("delay_days", F.datediff(F.to_date("issued_at"), due)))
+    return (delays.groupBy("creator_id")
+            .agg(F.count(F.lit(1)).alias("invoices"),
+                 F.count_if(F.col("delay_days") > late_days).alias("late_invoices"),
+                 F.avg(F.when(F.col("delay_days") > late_days, F.col("delay_days"))).alias("mean_delay_days")))
