@@ -53,16 +53,19 @@ _HOURLY_ROWS = "post_id bigint, user_id bigint, reaction_type_id bigint, reacted
 
 def _hourly_batch(spark: SparkSession, out: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
+        # The micro-batch feeds two writes and a lookup: keep it for the call.
         rows = (batch.dropDuplicates()
                 .withColumn("window_start", F.window("reacted_at", "1 hour").start.cast("timestamp_ntz"))
                 .withColumn("window_month", F.date_format("window_start", "yyyy-MM"))
-                .withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+                .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+                .persist())
         # Replaying this batch overwrites exactly its own (month, batch) folders.
         (rows.repartition("window_month").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy("window_month", "batch_id").parquet(f"{out}/rows"))
         # The months a batch touches: at most one row per calendar month.
         months = [r[0] for r in rows.select("window_month").distinct().collect()]
+        rows.unpersist()
         if not months:
             return
         # Windows touched by this batch are recounted from every batch's rows.
