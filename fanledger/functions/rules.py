@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as _dt
 from decimal import Decimal
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 __all__ = [
@@ -13,7 +13,7 @@ __all__ = [
     "canonical_content_type", "canonical_resolution", "is_active_status",
     "tax_of", "with_tax", "revenue_band", "month_label", "month_boundaries",
     "storage_rate", "email_is_valid", "lit_ts", "lit_date", "minus_calendar_months",
-    "add_years_to_date",
+    "add_years_to_date", "add_tax_columns", "add_revenue_band",
 ]
 
 # Reporting instant used when a job is not given one.
@@ -153,3 +153,14 @@ def add_years_to_date(date: str | Column, years: int) -> Column:
     """A date moved by whole calendar years; 29 February lands on 28 February."""
     c = F.col(date) if isinstance(date, str) else date
     return F.add_months(c, 12 * years)
+
+
+def add_tax_columns(df: DataFrame, amount: str, rate: Decimal | str = TAX_RATE) -> DataFrame:
+    """``df`` with ``tax`` and ``total`` computed from an amount column."""
+    tax, total = with_tax(amount, rate)
+    return df.withColumn("tax", tax).withColumn("total", total)
+
+
+def add_revenue_band(df: DataFrame, amount: str) -> DataFrame:
+    """``df`` with the revenue ``band`` of an amount column."""
+    return df.withColumn("band", revenue_band(amount))

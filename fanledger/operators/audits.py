@@ -49,13 +49,15 @@ def row_rule_checks(table: str) -> list[tuple[str, str, object]]:
     return checks
 
 
-def audit_row_rules(spark: SparkSession, source: str | Tables) -> DataFrame:
+def audit_row_rules(spark: SparkSession, source: str | Tables,
+                    tables: list[str] | None = None) -> DataFrame:
     """Violations of every declared row rule: required columns, declared
     lengths, the email pattern, non-negative amounts and enumerations.  A
-    null passes a check.  One scan per table; zero counts included."""
+    null passes a check.  One scan per table (all audited tables, or the
+    given ones); zero counts included."""
     t = Tables.of(spark, source)
     frames = []
-    for table in ROW_RULE_TABLES:
+    for table in tables or ROW_RULE_TABLES:
         checks = row_rule_checks(table)
         counts = t[table].agg(*[F.count_if(F.coalesce(cond, F.lit(False))).alias(f"c{i}")
                                 for i, (_, _, cond) in enumerate(checks)])
@@ -79,13 +81,17 @@ def _unique_keys():
     return keys
 
 
-def audit_unique_keys(spark: SparkSession, source: str | Tables) -> DataFrame:
+def audit_unique_keys(spark: SparkSession, source: str | Tables,
+                      tables: list[str] | None = None) -> DataFrame:
     """Repeated values of every primary key and of the nickname (compared
-    ignoring case and trailing spaces).  repeated_values = key values in more
-    than one row; extra_rows = rows minus distinct key values."""
+    ignoring case and trailing spaces), for all tables or the given ones.
+    repeated_values = key values in more than one row; extra_rows = rows
+    minus distinct key values."""
     t = Tables.of(spark, source)
     frames = []
     for table, key_name, exprs in _unique_keys():
+        if tables and table not in tables:
+            continue
         per_key = (t[table].select(*[e.alias(f"k{i}") for i, e in enumerate(exprs)])
                    .groupBy(*[f"k{i}" for i in range(len(exprs))]).count())
         frames.append(per_key.agg(

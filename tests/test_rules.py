@@ -289,3 +289,19 @@ def test_load_table_defaults(spark, tmp_path):
     users.write.parquet(str(tmp_path / "users.parquet"))
     rows = {r.id: r for r in load_table(spark, str(tmp_path), "users").collect()}
     assert rows[1].registered_at == dt.datetime(2026, 7, 15) and rows[2].quarantine_rule is not None
+
+
+def test_tax_and_band_on_any_frame(spark):
+    from fanledger.functions.rules import add_revenue_band, add_tax_columns
+
+    df = spark.createDataFrame([(Decimal("100.00"),), (Decimal("1500.00"),)], "amount decimal(10,2)")
+    rows = add_revenue_band(add_tax_columns(df, "amount"), "total").collect()
+    assert [(r.tax, r.total, r.band) for r in rows] == [
+        (Decimal("16.00"), Decimal("116.00"), "Plata"), (Decimal("240.00"), Decimal("1740.00"), "Diamante")]
+
+
+def test_audits_for_chosen_tables(spark):
+    t = tables(spark, users=[{"id": 1, "nickname": "Ana"}, {"id": 2, "nickname": "ana "}])
+    rows = audits.audit_unique_keys(spark, t, tables=["users"]).collect()
+    assert {(r.key_name, r.repeated_values, r.extra_rows) for r in rows} == {("id", 0, 0), ("nickname", 1, 1)}
+    assert {r.table_name for r in audits.audit_row_rules(spark, t, tables=["users"]).collect()} == {"users"}
