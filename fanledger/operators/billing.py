@@ -27,7 +27,8 @@ def monthly_revenue_by_creator(spark: SparkSession, source: str | Tables) -> Dat
     return (invoice_creators(t).withColumn("month", month_label("issued_at"))
             .groupBy("creator_id", "month")
             .agg(F.sum("total").cast("decimal(20,2)").alias("billed"),
-                 F.countDistinct("id").alias("invoices"),
+                 # Invoices are already unique per id.
+                 F.count("id").alias("invoices"),
                  F.countDistinct("user_id").alias("paying_users")))
 
 
@@ -129,7 +130,7 @@ def subscriber_lifetime_value(spark: SparkSession, source: str | Tables) -> Data
     t = Tables.of(spark, source)
     return (invoice_creators(t).groupBy("user_id", "creator_id")
             .agg(F.sum("total").cast("decimal(20,2)").alias("lifetime_billed"),
-                 F.countDistinct("id").alias("invoices"),
+                 F.count("id").alias("invoices"),
                  F.min("issued_at").alias("first_invoice_at"),
                  F.max("issued_at").alias("last_invoice_at")))
 

@@ -23,9 +23,10 @@ def unique_invoices(t: Tables, columns: list[str] | None = None,
     """Invoices once per id, optionally limited to ``since <= issued_at < until``.
 
     Copies of an invoice are identical rows, so de-duplicating on
-    (subscription_id, id) is the same as on id, and the exchange on
-    subscription_id it needs is reused by the join to subscriptions.
-    The time bounds are pushed into the Parquet scan.
+    (subscription_id, id) is the same as on id.  The de-duplication is a
+    partial aggregate: copies collapse inside each map task before any
+    shuffle, however many there are.  The time bounds are pushed into the
+    Parquet scan.
     """
     cols = list(dict.fromkeys(["id", "subscription_id", *(columns or ["issued_at", "total"])]))
     inv = t.invoices.select(*cols)
@@ -63,11 +64,11 @@ def invoice_creators(t: Tables, since: _dt.datetime | None = None,
     id, subscription_id, user_id, tier_id, creator_id, issued_at, total
     (+ ``extra`` invoice columns).  Unresolvable invoices are left out."""
     cols = ["issued_at", "total", *(extra or [])]
-    subs = t.subscriptions.select(F.col("id").alias("subscription_id"), "user_id", "tier_id")
-    tiers = t.tiers.select(F.col("id").alias("tier_id"), "creator_id")
-    return (unique_invoices(t, cols, since, until)
-            .join(subs, "subscription_id")
-            .join(tiers, "tier_id"))
+    # Resolve subscription -> creator on the dimension side first, so the
+    # invoice rows take part in one join (on subscription_id) instead of two.
+    subs = (t.subscriptions.select(F.col("id").alias("subscription_id"), "user_id", "tier_id")
+            .join(t.tiers.select(F.col("id").alias("tier_id"), "creator_id"), "tier_id"))
+    return unique_invoices(t, cols, since, until).join(subs, "subscription_id")
 
 
 def current_reactions(t: Tables) -> DataFrame:
