@@ -29,10 +29,13 @@ def post_engagement(spark: SparkSession, source: str | Tables) -> DataFrame:
     """Per post: comments, replies, distinct commenters, reacting users and
     the last activity time (latest comment or current reaction)."""
     t = Tables.of(spark, source)
+    # Copies of a comment share its id and post: collapse them first (a
+    # partial aggregate), then one distinct count is left per post.
     comments = (t.comments.select("post_id", "id", "user_id", "parent_id", "created_at")
+                .dropDuplicates(["post_id", "id"])
                 .groupBy("post_id")
-                .agg(F.countDistinct("id").alias("comments"),
-                     F.countDistinct(F.when(F.col("parent_id").isNotNull(), F.col("id"))).alias("replies"),
+                .agg(F.count("id").alias("comments"),
+                     F.count_if(F.col("parent_id").isNotNull()).alias("replies"),
                      F.countDistinct("user_id").alias("commenters"),
                      F.max("created_at").alias("last_comment")))
     # The latest reaction of a post is the latest current reaction of it.
@@ -49,8 +52,9 @@ def user_engagement(spark: SparkSession, source: str | Tables) -> DataFrame:
     """Per user: comments written, posts commented on, posts reacted to and
     distinct reaction types among the user's current reactions."""
     t = Tables.of(spark, source)
-    comments = (t.comments.select("user_id", "id", "post_id").groupBy("user_id")
-                .agg(F.countDistinct("id").alias("comments"),
+    comments = (t.comments.select("user_id", "id", "post_id").dropDuplicates(["user_id", "id"])
+                .groupBy("user_id")
+                .agg(F.count("id").alias("comments"),
                      F.countDistinct("post_id").alias("posts_commented")))
     reactions = (current_reactions(t).groupBy("user_id")
                  .agg(F.count(F.lit(1)).alias("reactions"),
