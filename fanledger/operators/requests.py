@@ -10,6 +10,7 @@ under a folder named by the batch, so a rerun replaces the same batch.
 from __future__ import annotations
 
 import datetime as _dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -191,19 +192,23 @@ def publish_posts(spark: SparkSession, source: str | Tables, requests: DataFrame
                           id_col="post_id").drop("_m")
     write_replace(accepted.drop("reason"), f"{folder}/_assigned")
     posts = read_back(spark, f"{folder}/_assigned")
-    write_replace(posts.select(F.col("post_id").alias("id"), "creator_id", "title", "published_at",
-                               "is_public", "content_type"), f"{folder}/posts")
-    write_replace(posts.filter(F.col("content_type") == "VIDEO")
-                  .select("post_id", "duration_s", "resolution", "stream_url"), f"{folder}/videos")
-    write_replace(posts.filter(F.col("content_type") == "TEXTO")
-                  .select("post_id", "html", "free_summary"), f"{folder}/texts")
-    write_replace(posts.filter(F.col("content_type") == "IMAGEN")
-                  .select("post_id", "width", "height", "format", "alt_text", "image_url"), f"{folder}/images")
+    writes = [
+        (posts.select(F.col("post_id").alias("id"), "creator_id", "title", "published_at",
+                      "is_public", "content_type"), "posts"),
+        (posts.filter(F.col("content_type") == "VIDEO")
+         .select("post_id", "duration_s", "resolution", "stream_url"), "videos"),
+        (posts.filter(F.col("content_type") == "TEXTO").select("post_id", "html", "free_summary"), "texts"),
+        (posts.filter(F.col("content_type") == "IMAGEN")
+         .select("post_id", "width", "height", "format", "alt_text", "image_url"), "images"),
+        (checked.filter(F.col("reason").isNotNull()).select("request_id", "reason"), "rejected"),
+    ]
+    # Independent writes from the same stored batch run as concurrent jobs.
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        list(pool.map(lambda w: write_replace(w[0], f"{folder}/{w[1]}"), writes))
     new_tags = upsert_tags(t, posts.select("post_id", "tags_csv"))
     write_replace(new_tags, f"{folder}/tags")
     links = link_tags(t, posts.select("post_id", "tags_csv"), read_back(spark, f"{folder}/tags"))
     write_replace(links, f"{folder}/post_tags")
-    write_replace(checked.filter(F.col("reason").isNotNull()).select("request_id", "reason"), f"{folder}/rejected")
     return (checked.select("request_id", "reason")
             .join(posts.select("request_id", "post_id"), "request_id", "left")
             .select("request_id", F.col("reason").isNull().alias("accepted"), "reason", "post_id"))
