@@ -274,3 +274,48 @@ def billing_delays(spark: SparkSession, source: str | Tables, late_days: int = 7
             .agg(F.count(F.lit(1)).alias("invoices"),
                  F.count_if(F.col("delay_days") > late_days).alias("late_invoices"),
                  F.avg(F.when(F.col("delay_days") > late_days, F.col("delay_days"))).alias("mean_delay_days")))
+
+
+def invoice_reconciliation(spark: SparkSession, source: str | Tables,
+                           as_of: _dt.datetime | _dt.date = _dt.date(2026, 7, 15)) -> DataFrame:
+    """Per creator and calendar month: invoices the running subscriptions
+    should have produced against invoices issued, to find missed or doubled
+    billing.
+
+    A subscription is billed on its start date and every calendar month
+    after it while the billing date is before its end date and not after
+    ``as_of``.  Each subscription becomes a +1 at its first billing month and
+    a -1 after its last; a running sum per creator over the months where
+    something changes gives the expected count, so no subscription is
+    expanded month by month."""
+    t = Tables.of(spark, source)
+    day = lit_date(as_of)
+    s = subscription_tiers(t).select("creator_id", "start_date", "end_date")
+
+    def last_k(bound: F.Column, strict: bool) -> F.Column:
+        c = (F.year(bound) - F.year("start_date")) * 12 + F.month(bound) - F.month("start_date")
+        over = F.add_months("start_date", c) >= bound if strict else F.add_months("start_date", c) > bound
+        return F.when(over, c - 1).otherwise(c)
+
+    first = F.year("start_date") * 12 + F.month("start_date") - 1
+    spans = (s.select("creator_id", first.alias("m0"),
+                      F.least(last_k(F.col("end_date"), True), last_k(day, False)).alias("k"))
+             .filter(F.col("k") >= 0))
+    deltas = (spans.select("creator_id", F.col("m0").alias("m"), F.lit(1).alias("d"))
+              .unionByName(spans.select("creator_id", (F.col("m0") + F.col("k") + 1).alias("m"), F.lit(-1).alias("d")))
+              .groupBy("creator_id", "m").agg(F.sum("d").alias("d")))
+    w = Window.partitionBy("creator_id").orderBy("m")
+    # One row per month where a creator's expected count changes.
+    levels = (deltas.withColumn("expected", F.sum("d").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+              .withColumn("next_m", F.lead("m").over(w))
+              .filter(F.col("expected") > 0))
+    expected = levels.select("creator_id", F.explode(F.sequence("m", F.col("next_m") - 1)).alias("m"), "expected")
+    issued = (invoice_creators(t)
+              .select("creator_id", (F.year("issued_at") * 12 + F.month("issued_at") - 1).alias("m"))
+              .groupBy("creator_id", "m").agg(F.count(F.lit(1)).alias("issued")))
+    label = F.format_string("%04d-%02d", F.floor(F.col("m") / 12).cast("int"), (F.col("m") % 12 + 1).cast("int"))
+    return (expected.join(issued, ["creator_id", "m"], "full")
+            .select("creator_id", label.alias("month"),
+                    F.coalesce("expected", F.lit(0)).cast("bigint").alias("expected"),
+                    F.coalesce("issued", F.lit(0)).cast("bigint").alias("issued"))
+            .withColumn("gap", F.col("issued") - F.col("expected")))
