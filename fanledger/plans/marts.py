@@ -29,7 +29,16 @@ def unique_invoices(t: Tables, columns: list[str] | None = None,
     Parquet scan.
     """
     cols = list(dict.fromkeys(["id", "subscription_id", *(columns or ["issued_at", "total"])]))
-    inv = t.invoices.select(*cols)
+    source = t.invoices
+    if "month" in source.columns:
+        # Invoices stored by issue month: bound the month folders too, so
+        # the scan reads only the months in range.
+        if since is not None:
+            source = source.filter(F.col("month") >= F.lit(since.strftime("%Y-%m")))
+        if until is not None:
+            last = until - _dt.timedelta(microseconds=1)
+            source = source.filter(F.col("month") <= F.lit(last.strftime("%Y-%m")))
+    inv = source.select(*cols)
     if since is not None:
         inv = inv.filter(F.col("issued_at") >= lit_ts(since))
     if until is not None:

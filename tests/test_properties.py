@@ -227,3 +227,17 @@ def test_hot_groups_spread_gives_same_pairs(spark, data_root):
     plain = sorted(engagement.tag_cooccurrence(spark, folder).collect())
     spread = sorted(engagement.tag_cooccurrence(spark, folder, hot_group_size=1).collect())
     assert plain == spread and plain
+
+
+def test_month_folders_prune_month_bounded_reports(spark, data_root, tmp_path):
+    from fanledger.operators import ingest, reports
+
+    folder = os.path.join(data_root, "sf0.01")
+    ingest.write_invoice_month_folders(spark, folder, out=str(tmp_path / "months"))
+    by_month = spark.read.parquet(str(tmp_path / "months"))
+    t = Tables.of(spark, folder)
+    stored = t.with_table("invoices", by_month)
+    got = reports.creator_payouts(spark, stored)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(month" in plan
+    assert sorted(got.collect()) == sorted(reports.creator_payouts(spark, folder).collect())
