@@ -56,7 +56,7 @@ def exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -66,7 +66,7 @@ def _fs(spark: SparkSession, path: str):
 def committed_versions(spark: SparkSession, path: str) -> list[int]:
     """Version numbers of a versioned store whose write completed (the
     folder ``v=<n>`` holds a ``_SUCCESS`` marker)."""
-    fs, p, jvm = _fs(spark, path)
+    fs, p, jvm = file_system(spark, path)
     if not fs.exists(p):
         return []
     out = []
@@ -105,7 +105,7 @@ def input_fingerprint(spark: SparkSession, df: DataFrame) -> str:
 
     parts = []
     for f in sorted(df.inputFiles()):
-        fs, p, _ = _fs(spark, f)
+        fs, p, _ = file_system(spark, f)
         st = fs.getFileStatus(p)
         parts.append(f"{f}|{st.getLen()}|{st.getModificationTime()}")
     return hashlib.sha1("\n".join(parts).encode()).hexdigest()
