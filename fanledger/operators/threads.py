@@ -4,12 +4,15 @@ links, and per-thread sizes.
 Links are followed by pointer jumping: every unresolved comment replaces its
 pointer by its pointer's pointer each round, so a chain of length L resolves
 in about log2(L) rounds of one join each, whatever the thread's shape.  Each
-round's state is checkpointed to the shared checkpoint folder, so lineage
-stays short and a lost executor recomputes one round, not all of them.
+round's newly stepped rows are checkpointed to the shared checkpoint folder,
+so lineage stays short, a lost executor recomputes one round, not all of
+them, and rows resolved early are written once rather than every round.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,29 +40,34 @@ def thread_links(spark: SparkSession, comments: DataFrame, max_rounds: int = 64)
         top.alias("done"))
     state = state.checkpoint()
     total = state.count()
+    # Resolved rows are kept as they are found and never rewritten; only the
+    # pending rows move on to the next round.
+    resolved = [state.filter("done")]
+    pending = state.filter(~F.col("done"))
     for _ in range(max_rounds):
-        left, shortest = state.agg(F.count_if(~F.col("done")),
-                                   F.min(F.when(~F.col("done"), F.col("dist")))).first()
+        left, shortest = pending.agg(F.count(F.lit(1)), F.min("dist")).first()
         if left == 0 or shortest > total:
             break  # all resolved, or every pending chain has looped (cycles)
-        pending = state.filter(~F.col("done"))
-        look = state.select(F.col("comment_id").alias("anc"), F.col("done").alias("a_done"),
+        known = reduce(DataFrame.unionByName, [*resolved, pending])
+        look = known.select(F.col("comment_id").alias("anc"), F.col("done").alias("a_done"),
                             F.col("root_id").alias("a_root"), F.col("depth").alias("a_depth"),
                             F.col("broken").alias("a_broken"), F.col("anc").alias("a_anc"),
                             F.col("dist").alias("a_dist"), F.lit(True).alias("a_found"))
         j = pending.join(look, "anc", "left")
         missing = F.col("a_found").isNull()
-        resolved = missing | F.col("a_done")
+        done_now = missing | F.col("a_done")
         stepped = j.select(
             "comment_id", "post_id", "user_id", "created_at",
-            F.when(resolved, None).otherwise(F.col("a_anc")).alias("anc"),
-            F.when(resolved, F.col("dist")).otherwise(F.col("dist") + F.col("a_dist")).alias("dist"),
+            F.when(done_now, None).otherwise(F.col("a_anc")).alias("anc"),
+            F.when(done_now, F.col("dist")).otherwise(F.col("dist") + F.col("a_dist")).alias("dist"),
             F.when(missing, None).when(F.col("a_done"), F.col("a_root")).alias("root_id"),
             F.when(missing, (F.col("dist") - 1).cast("int"))
              .when(F.col("a_done"), (F.col("dist") + F.col("a_depth")).cast("int")).alias("depth"),
             F.when(missing, True).when(F.col("a_done"), F.col("a_broken")).alias("broken"),
-            resolved.alias("done"))
-        state = state.filter("done").unionByName(stepped).checkpoint()
+            done_now.alias("done")).checkpoint()
+        resolved.append(stepped.filter("done"))
+        pending = stepped.filter(~F.col("done"))
+    state = reduce(DataFrame.unionByName, [*resolved, pending])
     return state.select("comment_id", "post_id", "user_id", "created_at", "root_id",
                         F.when(F.col("done"), F.col("depth")).cast("int").alias("depth"),
                         F.when(F.col("done"), F.col("broken")).otherwise(True).alias("broken"))

@@ -241,3 +241,13 @@ def test_month_folders_prune_month_bounded_reports(spark, data_root, tmp_path):
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(month" in plan
     assert sorted(got.collect()) == sorted(reports.creator_payouts(spark, folder).collect())
+
+
+def test_threads_resolve_long_chains(spark):
+    # A made-up chain of 300 replies under one root, plus a second root.
+    rows = [(1, None)] + [(i, i - 1) for i in range(2, 301)] + [(1000, None)]
+    comments = frame(spark, "comments", [{"id": i, "parent_id": p, "post_id": 1, "user_id": 1,
+                                          "created_at": dt.datetime(2026, 1, 1)} for i, p in rows])
+    got = {r.comment_id: (r.root_id, r.depth, r.broken) for r in threads.thread_links(spark, comments).collect()}
+    assert got[300] == (1, 299, False) and got[150] == (1, 149, False) and got[1000] == (1000, 0, False)
+    assert len(got) == 301
