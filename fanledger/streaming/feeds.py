@@ -9,9 +9,12 @@ available input (``availableNow``) and returns its result table read back.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fanledger.functions.rules import lit_ts
 from fanledger.sources.schemas import SCHEMAS
 from fanledger.sources.store import (
     commit_version, exists, read_back, read_current, store_folder,
@@ -176,46 +179,77 @@ def stream_post_engagement_totals(spark: SparkSession, source: str | Tables,
 
 # --- watermarked ten-minute comment counts ----------------------------------
 
-def _upsert_windows(spark: SparkSession, path: str):
-    schema = "post_id bigint, window_start timestamp_ntz, window_end timestamp_ntz, comments bigint"
+_COMMENT_ROWS = ("id bigint, post_id bigint, created_at timestamp_ntz, window_start timestamp_ntz, "
+                 "window_month string, batch_id bigint")
+_PROGRESS = "batch_id bigint, max_seen timestamp_ntz"
+
 
+def _watermarked_batch(spark: SparkSession, out: str, window_minutes: int, delay_seconds: int):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        current, version = read_current(spark, path, schema)
-        updated = batch.select("post_id",
-                               F.col("window.start").cast("timestamp_ntz").alias("window_start"),
-                               F.col("window.end").cast("timestamp_ntz").alias("window_end"),
-                               F.col("count").cast("bigint").alias("comments"))
-        if current is not None:
-            updated = (current.join(updated.select("post_id", "window_start"),
-                                    ["post_id", "window_start"], "left_anti").unionByName(updated))
-        commit_version(spark, updated, path, version + 1)
+        # Watermark: the newest comment time seen in earlier batches, less
+        # the allowed delay.  Only earlier batches count, so a replay of
+        # this batch sees the same watermark.
+        earlier = None
+        if exists(spark, f"{out}/progress"):
+            earlier = (spark.read.schema(_PROGRESS).parquet(f"{out}/progress")
+                       .filter(F.col("batch_id") < batch_id).agg(F.max("max_seen")).first()[0])
+        rows = batch.select("id", "post_id", "created_at").filter(F.col("id").isNotNull())
+        if earlier is not None:
+            limit = earlier - _dt.timedelta(seconds=delay_seconds)
+            rows = rows.filter(F.col("created_at") >= lit_ts(limit))
+        width = f"{int(window_minutes)} minutes"
+        rows = (rows.dropDuplicates(["id"])
+                .withColumn("window_start", F.window("created_at", width).start.cast("timestamp_ntz"))
+                .withColumn("window_month", F.date_format("window_start", "yyyy-MM"))
+                .withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+        if exists(spark, f"{out}/rows"):
+            # Repeated deliveries already kept by an earlier batch.
+            seen = (spark.read.schema(_COMMENT_ROWS).parquet(f"{out}/rows")
+                    .filter(F.col("batch_id") < batch_id).select("id", "window_month"))
+            rows = rows.join(seen, ["id", "window_month"], "left_anti")
+        rows = rows.persist()
+        (rows.repartition("window_month").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
+         .partitionBy("window_month", "batch_id").parquet(f"{out}/rows"))
+        seen_now = batch.agg(F.max("created_at")).first()[0]
+        newest = max([x for x in [earlier, seen_now] if x is not None], default=None)
+        (spark.createDataFrame([(batch_id, newest)], _PROGRESS).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{out}/progress"))
+        # The months a batch touches: at most one row per calendar month.
+        months = [r[0] for r in rows.select("window_month").distinct().collect()]
+        rows.unpersist()
+        if not months:
+            return
+        kept = (spark.read.schema(_COMMENT_ROWS).parquet(f"{out}/rows")
+                .filter(F.col("window_month").isin(months)))
+        counts = (kept.groupBy("post_id", "window_start", "window_month")
+                  .agg(F.count(F.lit(1)).alias("comments"))
+                  .withColumn("window_end", F.col("window_start") + F.expr(f"INTERVAL {int(window_minutes)} MINUTES")))
+        (counts.repartition("window_month").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
+         .partitionBy("window_month").parquet(f"{out}/windows"))
     return handle
 
 
 def stream_comments_watermarked(spark: SparkSession, source: str | Tables,
-                                window_minutes: int = 10, watermark: str = "1 day",
-                                out: str | None = None) -> DataFrame:
+                                window_minutes: int = 10, watermark_seconds: int = 86400,
+                                out: str | None = None,
+                                max_files_per_trigger: int | None = None) -> DataFrame:
     """Per-post comment counts in ten-minute windows from the comment
-    stream, with a one-day watermark on created_at: comments arriving more
-    than a day behind the latest seen time are discarded, and window state
-    older than the watermark is dropped, so state stays bounded.
-
-    Repeated deliveries are dropped within the watermark.  Updated windows
-    replace the stored ones by (post, window), so every window appears,
-    including those still open when the input ends."""
+    stream, discarding comments that arrive more than a day behind.
+
+    The watermark of a micro-batch is the newest created_at of the earlier
+    batches less one day; comments older than it are discarded, so a late
+    delivery never reopens an old window.  Repeated deliveries of an id are
+    counted once.  Kept comments are staged by (window month, batch) and the
+    touched months recounted, so a micro-batch replayed after a restart
+    rewrites its own rows and sees the same watermark."""
     folder = _folder(source)
     out = out or store_folder(spark, source, "stream_comments_watermarked")
-    # Watermarks need a zone-aware event time; the session zone is UTC, so
-    # the cast keeps the wall-clock value.
-    counts = (read_feed(spark, folder, "comments")
-              .withColumn("event_time", F.col("created_at").cast("timestamp"))
-              .withWatermark("event_time", watermark)
-              .dropDuplicatesWithinWatermark(["id"])
-              .groupBy(F.window("event_time", f"{int(window_minutes)} minutes"), "post_id")
-              .count())
-    _run(counts.writeStream.outputMode("update").foreachBatch(_upsert_windows(spark, f"{out}/windows")),
+    feed = read_feed(spark, folder, "comments", max_files_per_trigger)
+    _run(feed.writeStream.foreachBatch(_watermarked_batch(spark, out, window_minutes, watermark_seconds)),
          f"{out}/_checkpoint")
-    current, _ = read_current(spark, f"{out}/windows",
-                              "post_id bigint, window_start timestamp_ntz, window_end timestamp_ntz, comments bigint")
-    return current if current is not None else spark.createDataFrame(
-        [], "post_id bigint, window_start timestamp_ntz, window_end timestamp_ntz, comments bigint")
+    if not exists(spark, f"{out}/windows"):
+        return spark.createDataFrame(
+            [], "post_id bigint, window_start timestamp_ntz, window_end timestamp_ntz, comments bigint")
+    return read_back(spark, f"{out}/windows").select("post_id", "window_start", "window_end", "comments")

@@ -251,3 +251,21 @@ def test_threads_resolve_long_chains(spark):
     got = {r.comment_id: (r.root_id, r.depth, r.broken) for r in threads.thread_links(spark, comments).collect()}
     assert got[300] == (1, 299, False) and got[150] == (1, 149, False) and got[1000] == (1000, 0, False)
     assert len(got) == 301
+
+
+def test_watermark_discards_comments_a_day_late(spark, tmp_path):
+    # Made-up comment feed in two deliveries; the second carries one comment
+    # two days older than the newest comment already seen.
+    first = frame(spark, "comments", [
+        {"id": 1, "user_id": 1, "post_id": 7, "created_at": dt.datetime(2026, 3, 10, 12, 1)},
+        {"id": 2, "user_id": 2, "post_id": 7, "created_at": dt.datetime(2026, 3, 10, 12, 4)}])
+    second = frame(spark, "comments", [
+        {"id": 3, "user_id": 3, "post_id": 7, "created_at": dt.datetime(2026, 3, 8, 9, 0)},
+        {"id": 4, "user_id": 4, "post_id": 7, "created_at": dt.datetime(2026, 3, 10, 12, 8)},
+        {"id": 2, "user_id": 2, "post_id": 7, "created_at": dt.datetime(2026, 3, 10, 12, 4)}])
+    feed = tmp_path / "feed"
+    first.coalesce(1).write.parquet(str(feed / "comments.parquet"))
+    second.coalesce(1).write.mode("append").parquet(str(feed / "comments.parquet"))
+    got = feeds.stream_comments_watermarked(spark, str(feed), out=str(tmp_path / "w"), max_files_per_trigger=1)
+    rows = sorted((r.window_start, r.comments) for r in got.collect())
+    assert rows == [(dt.datetime(2026, 3, 10, 12, 0), 3)]
