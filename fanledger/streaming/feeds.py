@@ -84,7 +84,8 @@ def _hourly_batch(spark: SparkSession, out: str):
 
 
 def stream_reaction_counts_hourly(spark: SparkSession, source: str | Tables,
-                                  out: str | None = None) -> DataFrame:
+                                  out: str | None = None,
+                                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Hourly reaction counts per post from the reaction feed read as a
     stream: rows (exact repeats once) and distinct users per one-hour window.
 
@@ -94,7 +95,7 @@ def stream_reaction_counts_hourly(spark: SparkSession, source: str | Tables,
     computation over the whole feed."""
     folder = _folder(source)
     out = out or store_folder(spark, source, "stream_reaction_counts_hourly")
-    feed = read_feed(spark, folder, "reactions")
+    feed = read_feed(spark, folder, "reactions", max_files_per_trigger)
     _run(feed.writeStream.foreachBatch(_hourly_batch(spark, out)), f"{out}/_checkpoint")
     if not exists(spark, f"{out}/counts"):
         return spark.createDataFrame([], "post_id bigint, window_start timestamp_ntz, reactions bigint, users bigint")
@@ -122,14 +123,15 @@ def _state_batch(spark: SparkSession, out: str):
 
 
 def stream_reaction_state_upsert(spark: SparkSession, source: str | Tables,
-                                 out: str | None = None) -> DataFrame:
+                                 out: str | None = None,
+                                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the one-reaction-per-user-and-post table current from the
     reaction stream: each micro-batch is upserted into a versioned state
     table, the latest reacted_at winning (ties to the larger type), so older
     late rows never overwrite newer ones."""
     folder = _folder(source)
     out = out or store_folder(spark, source, "stream_reaction_state_upsert")
-    feed = read_feed(spark, folder, "reactions")
+    feed = read_feed(spark, folder, "reactions", max_files_per_trigger)
     _run(feed.writeStream.foreachBatch(_state_batch(spark, f"{out}/state")), f"{out}/_checkpoint")
     current, _ = read_current(spark, f"{out}/state", _STATE)
     return current if current is not None else spark.createDataFrame([], _STATE)
@@ -150,7 +152,8 @@ def _upsert_counts(spark: SparkSession, path: str, value: str):
 
 
 def stream_post_engagement_totals(spark: SparkSession, source: str | Tables,
-                                  out: str | None = None) -> DataFrame:
+                                  out: str | None = None,
+                                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Running distinct comments and distinct reacting users per post from
     both feeds read as streams.
 
@@ -160,9 +163,9 @@ def stream_post_engagement_totals(spark: SparkSession, source: str | Tables,
     restart from the checkpoint does not count anything twice."""
     folder = _folder(source)
     out = out or store_folder(spark, source, "stream_post_engagement_totals")
-    comments = (read_feed(spark, folder, "comments").select("id", "post_id")
+    comments = (read_feed(spark, folder, "comments", max_files_per_trigger).select("id", "post_id")
                 .dropDuplicates(["id"]).groupBy("post_id").count())
-    reactions = (read_feed(spark, folder, "reactions").select("user_id", "post_id")
+    reactions = (read_feed(spark, folder, "reactions", max_files_per_trigger).select("user_id", "post_id")
                  .dropDuplicates(["user_id", "post_id"]).groupBy("post_id").count())
     _run(comments.writeStream.outputMode("update")
          .foreachBatch(_upsert_counts(spark, f"{out}/comments", "comments")), f"{out}/_checkpoint_comments")

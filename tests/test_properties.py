@@ -269,3 +269,49 @@ def test_watermark_discards_comments_a_day_late(spark, tmp_path):
     got = feeds.stream_comments_watermarked(spark, str(feed), out=str(tmp_path / "w"), max_files_per_trigger=1)
     rows = sorted((r.window_start, r.comments) for r in got.collect())
     assert rows == [(dt.datetime(2026, 3, 10, 12, 0), 3)]
+
+
+def test_streams_over_several_deliveries_equal_the_batch_answer(spark, tmp_path):
+    # Made-up reaction feed in three deliveries: later deliveries repeat
+    # rows exactly, carry re-reactions and rows older than ones already seen.
+    rnd = random.Random(11)
+    base = dt.datetime(2026, 5, 1)
+    rows = [{"user_id": rnd.randint(1, 6), "post_id": rnd.randint(1, 4), "reaction_type_id": rnd.randint(1, 8),
+             "reacted_at": base + dt.timedelta(minutes=17 * rnd.randint(0, 400))} for _ in range(150)]
+    deliveries = [rows[:60], rows[60:110] + rows[:10], rows[110:] + rows[30:35]]
+    comments = [{"id": i, "user_id": 1, "post_id": rnd.randint(1, 5), "created_at": base} for i in range(40)]
+    feed = tmp_path / "feed"
+    for part in deliveries:
+        frame(spark, "reactions", part).coalesce(1).write.mode("append").parquet(str(feed / "reactions.parquet"))
+    frame(spark, "comments", comments).coalesce(1).write.parquet(str(feed / "comments.parquet"))
+    frame(spark, "comments", comments[:7]).coalesce(1).write.mode("append").parquet(str(feed / "comments.parquet"))
+    all_rows = [r for part in deliveries for r in part]
+    distinct = {tuple(sorted(r.items())) for r in all_rows}
+    want_hourly = defaultdict(lambda: [0, set()])
+    for r in map(dict, distinct):
+        key = (r["post_id"], r["reacted_at"].replace(minute=0, second=0, microsecond=0))
+        want_hourly[key][0] += 1
+        want_hourly[key][1].add(r["user_id"])
+    got = {(r.post_id, r.window_start): (r.reactions, r.users)
+           for r in feeds.stream_reaction_counts_hourly(spark, str(feed), out=str(tmp_path / "h"),
+                                                         max_files_per_trigger=1).collect()}
+    assert got == {k: (v[0], len(v[1])) for k, v in want_hourly.items()}
+    latest = {}
+    for r in all_rows:
+        k = (r["user_id"], r["post_id"])
+        latest[k] = max(latest.get(k, (r["reacted_at"], r["reaction_type_id"])), (r["reacted_at"], r["reaction_type_id"]))
+    state = {(r.user_id, r.post_id): (r.reacted_at, r.reaction_type_id)
+             for r in feeds.stream_reaction_state_upsert(spark, str(feed), out=str(tmp_path / "s"),
+                                                        max_files_per_trigger=1).collect()}
+    assert state == latest
+    totals = {r.post_id: (r.comments, r.reactions)
+              for r in feeds.stream_post_engagement_totals(spark, str(feed), out=str(tmp_path / "t"),
+                                                          max_files_per_trigger=1).collect()}
+    want_c = defaultdict(set)
+    for c in comments:
+        want_c[c["post_id"]].add(c["id"])
+    want_r = defaultdict(set)
+    for r in all_rows:
+        want_r[r["post_id"]].add(r["user_id"])
+    posts = set(want_c) | set(want_r)
+    assert totals == {p: (len(want_c[p]), len(want_r[p])) for p in posts}
