@@ -262,7 +262,10 @@ def billing_delays(spark: SparkSession, source: str | Tables, late_days: int = 7
     """Per creator: invoices issued more than ``late_days`` days after their
     scheduled date, where the k-th invoice of a subscription (by issue time)
     is due k-1 calendar months after its start date.  Counts invoices,
-    late ones and the mean delay in days over the late ones."""
+    late ones and the mean delay in days over the late ones.
+
+    The numbering window holds one subscription's invoices, which the
+    monthly billing bounds by the subscription's age in months."""
     t = Tables.of(spark, source)
     inv = invoice_creators(t)
     starts = t.subscriptions.select(F.col("id").alias("subscription_id"), "start_date")
