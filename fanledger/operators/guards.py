@@ -25,13 +25,10 @@ def apply_mode(decided: DataFrame, mode: str = "quarantine") -> DataFrame:
         return decided
     if mode != "reject_batch":
         raise ValueError(f"unknown mode {mode!r}")
-    # One row: whether the batch has any rejected row.
-    flag = decided.agg(F.count_if(~F.col("accepted")).alias("_bad"))
-    return (decided.crossJoin(F.broadcast(flag))
-            .withColumn("reason", F.when((F.col("_bad") > 0) & F.col("reason").isNull(),
-                                         F.lit("batch_rejected")).otherwise(F.col("reason")))
-            .withColumn("accepted", F.col("reason").isNull())
-            .drop("_bad"))
+    if decided.filter(~F.col("accepted")).limit(1).count() == 0:
+        return decided
+    return (decided.withColumn("reason", F.coalesce(F.col("reason"), F.lit("batch_rejected")))
+            .withColumn("accepted", F.lit(False)))
 
 
 def _write_outcomes(spark: SparkSession, decided: DataFrame, out: str) -> DataFrame:

@@ -151,7 +151,7 @@ def revenue_share_by_country(spark: SparkSession, source: str | Tables) -> DataF
 
     Countries group ignoring case and trailing spaces, but not accents.  The
     share is against every distinct invoice, attributed or not; the grand
-    total is a one-row aggregate broadcast to the groups.  Billed descending.
+    total is computed first, as one scalar.  Billed descending.
     """
     t = Tables.of(spark, source)
     inv = unique_invoices(t, ["total"])
@@ -160,9 +160,10 @@ def revenue_share_by_country(spark: SparkSession, source: str | Tables) -> DataF
                            text_key("country").alias("country_key"))
     by_country = (inv.join(subs, "subscription_id").join(users, "user_id")
                   .groupBy("country_key").agg(F.sum("total").alias("billed")))
-    grand = inv.agg(F.sum("total").alias("grand_total"))
-    share = F.round(F.try_divide(F.col("billed") * F.lit(100), F.col("grand_total")), 1)
-    return (by_country.crossJoin(F.broadcast(grand))
+    grand = inv.agg(F.sum("total")).first()[0]
+    grand_total = F.lit(grand).cast("decimal(20,2)")
+    share = F.round(F.try_divide(F.col("billed") * F.lit(100), grand_total), 1)
+    return (by_country
             .select("country_key", F.col("billed").cast("decimal(20,2)").alias("billed"),
                     share.cast("decimal(5,1)").alias("share_pct"))
             .withColumn("share_label", F.concat(F.col("share_pct").cast("string"), F.lit("%")))

@@ -23,8 +23,9 @@ from fanledger.sources.store import read_back, store_folder, write_replace
 from fanledger.sources.tables import Tables
 
 
-def _max_id(df: DataFrame, col: str = "id") -> DataFrame:
-    return df.agg(F.coalesce(F.max(col), F.lit(0)).alias("_m"))
+def _max_id(df: DataFrame, col: str = "id") -> int:
+    """The largest id in a table, 0 when empty (one scalar)."""
+    return df.agg(F.coalesce(F.max(col), F.lit(0))).first()[0]
 
 
 def _first_failure(checks: list[tuple[F.Column, str]]) -> F.Column:
@@ -86,13 +87,10 @@ def create_subscriptions(spark: SparkSession, source: str | Tables, requests: Da
                                 "payment_method_id", "reason"), f"{batch}/_decided")
     decided = read_back(spark, f"{batch}/_decided")
     accepted = decided.filter(F.col("reason").isNull())
-    start = _max_id(t.subscriptions).crossJoin(
-        _max_id(t.invoices).withColumnRenamed("_m", "_mi"))
-    subs = (assign_ids(accepted.crossJoin(F.broadcast(start)), "request_id", F.col("_m"),
-                       id_col="subscription_id")
+    last_sub, last_invoice = _max_id(t.subscriptions), _max_id(t.invoices)
+    subs = (assign_ids(accepted, "request_id", last_sub, id_col="subscription_id")
             # Invoices follow the same order, one per new subscription.
-            .withColumn("invoice_id", F.col("_mi") + F.col("subscription_id") - F.col("_m"))
-            .drop("_m", "_mi"))
+            .withColumn("invoice_id", F.col("subscription_id") + F.lit(last_invoice - last_sub)))
     tax, total = with_tax("tier_price")
     code = F.concat_ws("-", F.lit(stamp), *[F.col(c).cast("string") for c in
                                             ["user_id", "subscription_id", "tier_id", "creator_id"]])
@@ -144,8 +142,7 @@ def upsert_tags(t: Tables, posts: DataFrame) -> DataFrame:
     fresh = (named.join(known, "name_key", "left_anti")
              .groupBy("name_key").agg(F.min("tag_name").alias("name"))
              .withColumn("_h", F.xxhash64("name_key")))
-    return (assign_ids(fresh.crossJoin(F.broadcast(_max_id(t.tags))), "_h", F.col("_m"),
-                       then_by=["name_key"])
+    return (assign_ids(fresh, "_h", _max_id(t.tags), then_by=["name_key"])
             .select("id", "name", "name_key"))
 
 
@@ -187,9 +184,8 @@ def publish_posts(spark: SparkSession, source: str | Tables, requests: DataFrame
     # The checks run once: ids and every write below start from this copy.
     write_replace(checked.drop("_creator"), f"{folder}/_decided")
     checked = read_back(spark, f"{folder}/_decided")
-    accepted = assign_ids(checked.filter(F.col("reason").isNull())
-                          .crossJoin(F.broadcast(_max_id(t.posts))), "request_id", F.col("_m"),
-                          id_col="post_id").drop("_m")
+    accepted = assign_ids(checked.filter(F.col("reason").isNull()), "request_id", _max_id(t.posts),
+                          id_col="post_id")
     write_replace(accepted.drop("reason"), f"{folder}/_assigned")
     posts = read_back(spark, f"{folder}/_assigned")
     writes = [

@@ -17,26 +17,26 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def assign_ids(batch: DataFrame, order_col: str, start_after: int | F.Column,
+def assign_ids(batch: DataFrame, order_col: str, start_after: int,
                id_col: str = "id", max_buckets: int = 4096,
                then_by: list[str] | None = None) -> DataFrame:
     """``batch`` with ``id_col`` = start_after + rank by ``order_col``
     (integral, non-null), ties broken by ``then_by``."""
-    bounds = batch.agg(F.min(order_col).alias("_lo"), F.max(order_col).alias("_hi"))
-    width = F.greatest(F.ceil((F.col("_hi") - F.col("_lo") + 1) / F.lit(max_buckets)), F.lit(1))
-    # One row: the key range of the batch.
-    b = (batch.crossJoin(F.broadcast(bounds))
-         .withColumn("_bucket", F.floor((F.col(order_col) - F.col("_lo")) / width))
-         .drop("_lo", "_hi"))
+    lo, hi = batch.agg(F.min(order_col), F.max(order_col)).first()
+    if lo is None:
+        return batch.withColumn(id_col, F.lit(None).cast("bigint"))
+    width = max(-(-(hi - lo + 1) // max_buckets), 1)
+    b = batch.withColumn("_bucket", F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width)))
     counts = b.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    # At most max_buckets rows: the running sum runs on a bounded table.
+    # At most max_buckets rows: the running sum runs on a bounded table,
+    # which is also small enough to broadcast.
     offsets = counts.select(
         "_bucket",
         F.coalesce(F.sum("_n").over(Window.orderBy("_bucket")
                                     .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
         .alias("_offset"))
-    start = start_after if isinstance(start_after, F.Column) else F.lit(start_after)
     w = Window.partitionBy("_bucket").orderBy(order_col, *(then_by or []))
     return (b.join(F.broadcast(offsets), "_bucket")
-            .withColumn(id_col, (start + F.col("_offset") + F.row_number().over(w)).cast("bigint"))
+            .withColumn(id_col, (F.lit(int(start_after)) + F.col("_offset") + F.row_number().over(w))
+                        .cast("bigint"))
             .drop("_bucket", "_offset"))
