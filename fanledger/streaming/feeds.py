@@ -16,9 +16,7 @@ from pyspark.sql import functions as F
 
 from fanledger.functions.rules import lit_ts
 from fanledger.sources.schemas import SCHEMAS
-from fanledger.sources.store import (
-    commit_version, exists, read_back, read_current, store_folder,
-)
+from fanledger.sources.store import exists, read_back, store_folder
 from fanledger.sources.tables import Tables
 
 
@@ -107,18 +105,13 @@ def stream_reaction_counts_hourly(spark: SparkSession, source: str | Tables,
 _STATE = "user_id bigint, post_id bigint, reaction_type_id bigint, reacted_at timestamp_ntz"
 
 
-def _state_batch(spark: SparkSession, out: str):
+def _append_updates(out: str, columns: list):
+    """foreachBatch sink appending a batch's changed rows to an update log,
+    one folder per batch; a replayed batch overwrites its own folder."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        current, version = read_current(spark, out, _STATE)
-        rows = batch.select("user_id", "post_id", "reaction_type_id", "reacted_at")
-        if current is not None:
-            rows = current.unionByName(rows)
-        latest = F.max(F.struct("reacted_at", "reaction_type_id"))
-        merged = (rows.groupBy("user_id", "post_id").agg(latest.alias("m"))
-                  .select("user_id", "post_id", F.col("m.reaction_type_id").alias("reaction_type_id"),
-                          F.col("m.reacted_at").alias("reacted_at")))
-        # Keeping the maximum is idempotent: a replayed batch changes nothing.
-        commit_version(spark, merged, out, version + 1)
+        (batch.select(*columns).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").parquet(out))
     return handle
 
 
@@ -126,29 +119,40 @@ def stream_reaction_state_upsert(spark: SparkSession, source: str | Tables,
                                  out: str | None = None,
                                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the one-reaction-per-user-and-post table current from the
-    reaction stream: each micro-batch is upserted into a versioned state
-    table, the latest reacted_at winning (ties to the larger type), so older
-    late rows never overwrite newer ones."""
+    reaction stream, the latest reacted_at winning (ties to the larger type),
+    so older late rows never overwrite newer ones.
+
+    Spark's state store keeps each pair's current reaction across
+    micro-batches (checkpointed with the query); each micro-batch appends
+    only the pairs it changed to an update log, and the table is the latest
+    row per pair over the log.  A micro-batch's write costs its changes, not
+    the whole table."""
     folder = _folder(source)
     out = out or store_folder(spark, source, "stream_reaction_state_upsert")
-    feed = read_feed(spark, folder, "reactions", max_files_per_trigger)
-    _run(feed.writeStream.foreachBatch(_state_batch(spark, f"{out}/state")), f"{out}/_checkpoint")
-    current, _ = read_current(spark, f"{out}/state", _STATE)
-    return current if current is not None else spark.createDataFrame([], _STATE)
+    latest = (read_feed(spark, folder, "reactions", max_files_per_trigger)
+              .groupBy("user_id", "post_id")
+              .agg(F.max(F.struct("reacted_at", "reaction_type_id")).alias("m")))
+    columns = ["user_id", "post_id", F.col("m.reaction_type_id").alias("reaction_type_id"),
+               F.col("m.reacted_at").alias("reacted_at")]
+    _run(latest.writeStream.outputMode("update").foreachBatch(_append_updates(f"{out}/updates", columns)),
+         f"{out}/_checkpoint")
+    if not exists(spark, f"{out}/updates"):
+        return spark.createDataFrame([], _STATE)
+    return (spark.read.schema(_STATE + ", batch_id bigint").parquet(f"{out}/updates")
+            .groupBy("user_id", "post_id")
+            .agg(F.max(F.struct("reacted_at", "reaction_type_id")).alias("m"))
+            .select("user_id", "post_id", F.col("m.reaction_type_id").alias("reaction_type_id"),
+                    F.col("m.reacted_at").alias("reacted_at")))
 
 
 # --- per-post engagement totals ---------------------------------------------
 
-def _upsert_counts(spark: SparkSession, path: str, value: str):
-    schema = f"post_id bigint, {value} bigint"
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        current, version = read_current(spark, path, schema)
-        updated = batch.select("post_id", F.col("count").alias(value).cast("bigint"))
-        if current is not None:
-            updated = current.join(updated.select("post_id"), "post_id", "left_anti").unionByName(updated)
-        commit_version(spark, updated, path, version + 1)
-    return handle
+def _latest_counts(spark: SparkSession, path: str, value: str) -> DataFrame:
+    schema = f"post_id bigint, {value} bigint, batch_id bigint"
+    if not exists(spark, path):
+        return spark.createDataFrame([], f"post_id bigint, {value} bigint")
+    # Running counts only grow, so the latest count of a post is its largest.
+    return spark.read.schema(schema).parquet(path).groupBy("post_id").agg(F.max(value).alias(value))
 
 
 def stream_post_engagement_totals(spark: SparkSession, source: str | Tables,
@@ -159,7 +163,8 @@ def stream_post_engagement_totals(spark: SparkSession, source: str | Tables,
 
     Repeated deliveries are dropped by streaming de-duplication on the
     comment id and on (user, post); the per-post counts are stateful
-    aggregates whose updated rows replace the stored ones by post, so a
+    aggregates, and each micro-batch appends the posts whose counts changed
+    to an update log (a replayed batch overwrites its own folder), so a
     restart from the checkpoint does not count anything twice."""
     folder = _folder(source)
     out = out or store_folder(spark, source, "stream_post_engagement_totals")
@@ -167,14 +172,14 @@ def stream_post_engagement_totals(spark: SparkSession, source: str | Tables,
                 .dropDuplicates(["id"]).groupBy("post_id").count())
     reactions = (read_feed(spark, folder, "reactions", max_files_per_trigger).select("user_id", "post_id")
                  .dropDuplicates(["user_id", "post_id"]).groupBy("post_id").count())
-    _run(comments.writeStream.outputMode("update")
-         .foreachBatch(_upsert_counts(spark, f"{out}/comments", "comments")), f"{out}/_checkpoint_comments")
-    _run(reactions.writeStream.outputMode("update")
-         .foreachBatch(_upsert_counts(spark, f"{out}/reactions", "reactions")), f"{out}/_checkpoint_reactions")
-    c, _ = read_current(spark, f"{out}/comments", "post_id bigint, comments bigint")
-    r, _ = read_current(spark, f"{out}/reactions", "post_id bigint, reactions bigint")
-    c = c if c is not None else spark.createDataFrame([], "post_id bigint, comments bigint")
-    r = r if r is not None else spark.createDataFrame([], "post_id bigint, reactions bigint")
+    _run(comments.writeStream.outputMode("update").foreachBatch(
+        _append_updates(f"{out}/comments", ["post_id", F.col("count").alias("comments")])),
+        f"{out}/_checkpoint_comments")
+    _run(reactions.writeStream.outputMode("update").foreachBatch(
+        _append_updates(f"{out}/reactions", ["post_id", F.col("count").alias("reactions")])),
+        f"{out}/_checkpoint_reactions")
+    c = _latest_counts(spark, f"{out}/comments", "comments")
+    r = _latest_counts(spark, f"{out}/reactions", "reactions")
     return (c.join(r, "post_id", "full")
             .select("post_id", F.coalesce("comments", F.lit(0)).cast("bigint").alias("comments"),
                     F.coalesce("reactions", F.lit(0)).cast("bigint").alias("reactions")))
