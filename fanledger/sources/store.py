@@ -4,7 +4,8 @@ Every store sits under the session's shared storage root (see
 :func:`fanledger.session.storage_root`), in a folder named after the source
 data set, so stores built from different inputs never mix.  Writes replace
 whole folders or, with dynamic partition overwrite, only the partitions a
-batch touches, so a rerun after a failure leaves the same result.
+batch touches (Spark moves a partition into place when its job commits), so
+a rerun after a failure leaves the same result.
 """
 
 from __future__ import annotations
@@ -50,57 +51,23 @@ def read_back(spark: SparkSession, path: str, schema=None) -> DataFrame:
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a stored table exists at ``path`` (any Hadoop file system)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
+    fs, p, _ = file_system(spark, path)
+    return fs.exists(p)
 
 
 def file_system(spark: SparkSession, path: str):
+    """(file system, path, JVM view) for a path, through Hadoop's API so
+    any storage the cluster mounts works."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(conf), p, jvm
 
 
-def committed_versions(spark: SparkSession, path: str) -> list[int]:
-    """Version numbers of a versioned store whose write completed (the
-    folder ``v=<n>`` holds a ``_SUCCESS`` marker)."""
-    fs, p, jvm = file_system(spark, path)
-    if not fs.exists(p):
-        return []
-    out = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("v="):
-            marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(marker):
-                out.append(int(name[2:]))
-    return sorted(out)
-
-
-def read_current(spark: SparkSession, path: str, schema) -> tuple[DataFrame | None, int]:
-    """The latest committed version of a versioned store and its number
-    (``None, 0`` when nothing was committed yet)."""
-    versions = committed_versions(spark, path)
-    if not versions:
-        return None, 0
-    v = versions[-1]
-    return spark.read.schema(schema).parquet(f"{path}/v={v}"), v
-
-
-def commit_version(spark: SparkSession, df: DataFrame, path: str, version: int) -> DataFrame:
-    """Write ``df`` as version ``version`` of a versioned store and return it
-    read back.  A version left half-written by a stopped run has no
-    ``_SUCCESS`` marker; it is never read and is replaced by the next run."""
-    target = f"{path}/v={version}"
-    df.write.mode("overwrite").parquet(target)
-    return spark.read.schema(df.schema).parquet(target)
-
-
 def input_fingerprint(spark: SparkSession, df: DataFrame) -> str:
     """A stable identity of a DataFrame's input files (paths, sizes and
-    modification times), used to recognise a feed batch already applied."""
+    modification times), used to name a feed batch so that applying the
+    same files again replaces that batch."""
     import hashlib
 
     parts = []
