@@ -105,3 +105,15 @@ def dashboard_best_post(spark: SparkSession, source: str | Tables,
     return (scored.groupBy("creator_id").agg(best.alias("b"))
             .select("creator_id", "b.post_id", "b.title", "b.published_at", "b.content_type",
                     "b.comments", "b.reactions", "b.interactions"))
+
+
+def creator_dashboard(spark: SparkSession, source: str | Tables, creator_id: int,
+                      start: _dt.date | str = RANGE_START, end: _dt.date | str = RANGE_END,
+                      k: int = 5) -> dict[str, DataFrame]:
+    """The three dashboard result sets for one creator: headline figures,
+    top fans and best post."""
+    return {
+        "kpis": dashboard_kpis(spark, source, start, end, creator_id=creator_id),
+        "top_fans": dashboard_top_fans(spark, source, k, creator_id=creator_id),
+        "best_post": dashboard_best_post(spark, source, start, end, creator_id=creator_id),
+    }

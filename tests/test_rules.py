@@ -305,3 +305,15 @@ def test_audits_for_chosen_tables(spark):
     rows = audits.audit_unique_keys(spark, t, tables=["users"]).collect()
     assert {(r.key_name, r.repeated_values, r.extra_rows) for r in rows} == {("id", 0, 0), ("nickname", 1, 1)}
     assert {r.table_name for r in audits.audit_row_rules(spark, t, tables=["users"]).collect()} == {"users"}
+
+
+def test_one_creator_dashboard_and_job_listing(spark):
+    from fanledger.__main__ import jobs
+
+    w = _creator_world(spark, subscribers=2)
+    parts = dashboard.creator_dashboard(spark, tables(spark, **w), creator_id=1)
+    assert set(parts) == {"kpis", "top_fans", "best_post"}
+    assert [r.creator_id for r in parts["kpis"].collect()] == [1]
+    listed = jobs()
+    assert "creator_earnings" in listed and "stream_comments_watermarked" in listed
+    assert "publish_posts" not in listed
