@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fanledger.functions.rules import AS_OF, lit_ts
 from fanledger.plans.marts import (
-    creator_active_audience, current_reactions, subscription_tiers,
+    creator_active_audience, current_reactions, subscription_tiers, unique_invoices,
 )
 from fanledger.plans.pairs import shared_group_counts
 from fanledger.plans.tagging import canonical_post_tags
@@ -219,3 +219,39 @@ def category_engagement_summary(spark: SparkSession, source: str | Tables) -> Da
             .join(by_cat, "category_id", "left")
             .select("category_id", "category",
                     *_zero("creators", "posts", "comments", "reactions", "active_subscriptions")))
+
+
+def fan_reactivation_candidates(spark: SparkSession, source: str | Tables,
+                                as_of: _dt.datetime = AS_OF, within_days: int = 90) -> DataFrame:
+    """Former subscribers worth winning back: users with no active
+    subscription whose last subscription ended in the ``within_days`` days
+    up to ``as_of``, and who still commented or reacted after it ended.
+    Returns their last end date, activity since (distinct comments and
+    distinct reaction rows) and all-time spend.  Spend descending."""
+    t = Tables.of(spark, source)
+    day = F.to_date(lit_ts(as_of))
+    lapsed = (t.subscriptions.groupBy("user_id")
+              .agg(F.count_if(F.lower(F.rtrim("status")) == "activa").alias("active"),
+                   F.max("end_date").alias("last_end"))
+              .filter((F.col("active") == 0) & (F.col("last_end") <= day)
+                      & (F.col("last_end") >= F.date_sub(day, within_days)))
+              .select("user_id", "last_end"))
+    comments = (t.comments.select("id", "user_id", F.col("created_at").alias("ts")).dropDuplicates(["id"])
+                .join(lapsed, "user_id").filter(F.to_date("ts") > F.col("last_end"))
+                .groupBy("user_id").agg(F.count(F.lit(1)).alias("comments_since")))
+    reactions = (t.reactions.distinct().select("user_id", F.col("reacted_at").alias("ts"))
+                 .join(lapsed, "user_id").filter(F.to_date("ts") > F.col("last_end"))
+                 .groupBy("user_id").agg(F.count(F.lit(1)).alias("reactions_since")))
+    subs = t.subscriptions.select(F.col("id").alias("subscription_id"), "user_id")
+    spend = (unique_invoices(t, ["total"]).join(subs, "subscription_id")
+             .join(lapsed.select("user_id"), "user_id", "left_semi")
+             .groupBy("user_id").agg(F.sum("total").alias("spent")))
+    users = t.users.select(F.col("id").alias("user_id"), "nickname")
+    return (lapsed.join(comments, "user_id", "left").join(reactions, "user_id", "left")
+            .join(spend, "user_id", "left").join(users, "user_id", "left")
+            .select("user_id", "nickname", "last_end",
+                    F.coalesce("comments_since", F.lit(0)).cast("bigint").alias("comments_since"),
+                    F.coalesce("reactions_since", F.lit(0)).cast("bigint").alias("reactions_since"),
+                    F.coalesce("spent", F.lit(0)).cast("decimal(20,2)").alias("spent"))
+            .filter((F.col("comments_since") + F.col("reactions_since")) > 0)
+            .orderBy(F.desc("spent"), "user_id"))
