@@ -15,9 +15,11 @@ from fanledger.sources.tables import Tables
 
 
 def approx_distinct_reactors_per_post(spark: SparkSession, source: str | Tables,
-                                      rsd: float = 0.015) -> DataFrame:
+                                      rsd: float = 0.02) -> DataFrame:
     """Estimated distinct reacting users per post (relative standard
-    deviation ``rsd``); the set of posts is exact."""
+    deviation ``rsd``); the set of posts is exact.  At 2% a post's sketch is
+    4,096 registers, whatever its audience, and about 99% of estimates fall
+    within 5% of the true count."""
     t = Tables.of(spark, source)
     return (t.reactions.groupBy("post_id")
             .agg(F.approx_count_distinct("user_id", rsd).cast("bigint").alias("reactors")))
