@@ -214,18 +214,22 @@ def resolve_natural_key(batch: DataFrame, parent: DataFrame, batch_keys: list[F.
                         parent_keys: list[F.Column], parent_id: str) -> DataFrame:
     """Batch rows with ``parent_id`` resolved from a natural key, or a
     reason: 'unknown_key' (no parent matches) or 'ambiguous_key' (several
-    do).  Keys compare after the given normalisations."""
+    do).  Keys compare after the given normalisations.  A batch that already
+    carries a ``reason`` from an earlier resolution keeps it, so resolutions
+    chain and the first failure wins."""
     keyed_parent = (parent.select(*[k.alias(f"_k{i}") for i, k in enumerate(parent_keys)],
                                   F.col(parent_id).alias("_pid"))
                     .groupBy(*[f"_k{i}" for i in range(len(parent_keys))])
                     .agg(F.countDistinct("_pid").alias("_matches"), F.min("_pid").alias("_pid")))
-    keyed = batch.select("*", *[k.alias(f"_k{i}") for i, k in enumerate(batch_keys)])
+    earlier = F.col("reason") if "reason" in batch.columns else F.lit(None).cast("string")
+    keyed = batch.withColumn("_earlier", earlier).drop("reason")
+    keyed = keyed.select("*", *[k.alias(f"_k{i}") for i, k in enumerate(batch_keys)])
     joined = keyed.join(keyed_parent, [f"_k{i}" for i in range(len(batch_keys))], "left")
-    reason = (F.when(F.col("_matches").isNull(), F.lit("unknown_key"))
-              .when(F.col("_matches") > 1, F.lit("ambiguous_key")))
-    return (joined.withColumn("reason", reason)
-            .withColumn(parent_id, F.when(F.col("reason").isNull(), F.col("_pid")))
-            .drop(*[f"_k{i}" for i in range(len(batch_keys))], "_matches", "_pid"))
+    found = (F.when(F.col("_matches").isNull(), F.lit("unknown_key"))
+             .when(F.col("_matches") > 1, F.lit("ambiguous_key")))
+    return (joined.withColumn(parent_id, F.when(found.isNull(), F.col("_pid")))
+            .withColumn("reason", F.coalesce(F.col("_earlier"), found))
+            .drop(*[f"_k{i}" for i in range(len(batch_keys))], "_matches", "_pid", "_earlier"))
 
 
 def append_by_natural_key(spark: SparkSession, batch: DataFrame, parent: DataFrame,

@@ -317,3 +317,22 @@ def test_one_creator_dashboard_and_job_listing(spark):
     listed = jobs()
     assert "creator_earnings" in listed and "stream_comments_watermarked" in listed
     assert "publish_posts" not in listed
+
+
+def test_natural_keys_chain_and_keep_the_first_failure(spark):
+    users = frame(spark, "users", [{"id": 1, "email": "a@x.example"}, {"id": 2, "email": " A@x.example"},
+                                   {"id": 3, "email": "b@x.example"}])
+    posts = frame(spark, "posts", [{"id": 10, "creator_id": 5, "title": "Hola"},
+                                   {"id": 11, "creator_id": 5, "title": "hola "},
+                                   {"id": 12, "creator_id": 5, "title": "Adiós"}])
+    batch = spark.createDataFrame([(1, "a@x.example", "Adiós"), (2, "b@x.example", "hola"),
+                                   (3, "b@x.example", "Adiós"), (4, "c@x.example", "Adiós")],
+                                  "request_id long, email string, title string")
+    email = F.lower(F.trim(F.col("email")))
+    step1 = requests.resolve_natural_key(batch, users, [email], [email], "id").withColumnRenamed("id", "user_id")
+    step2 = requests.resolve_natural_key(step1, posts.withColumn("creator_id", F.lit(5)),
+                                         [F.lit(5), F.lower(F.rtrim("title"))],
+                                         [F.col("creator_id"), F.lower(F.rtrim("title"))], "id")
+    got = {r.request_id: (r.user_id, r.id, r.reason) for r in step2.collect()}
+    assert got == {1: (None, 12, "ambiguous_key"), 2: (3, None, "ambiguous_key"),
+                   3: (3, 12, None), 4: (None, 12, "unknown_key")}
