@@ -322,3 +322,19 @@ def invoice_reconciliation(spark: SparkSession, source: str | Tables,
                     F.coalesce("expected", F.lit(0)).cast("bigint").alias("expected"),
                     F.coalesce("issued", F.lit(0)).cast("bigint").alias("issued"))
             .withColumn("gap", F.col("issued") - F.col("expected")))
+
+
+def creator_churn_drivers(spark: SparkSession, source: str | Tables) -> DataFrame:
+    """Cancellations per creator and month of end, split by tier rank and by
+    how long the subscription had lasted ('under 1 month' up to 30 days,
+    '1-3 months' up to 90, '3-6 months' up to 180, 'over 6 months'), to see
+    who leaves and when."""
+    t = Tables.of(spark, source)
+    ranks = t.tiers.select(F.col("id").alias("tier_id"), "tier_rank")
+    days = F.datediff("end_date", "start_date")
+    band = (F.when(days <= 30, F.lit("under 1 month")).when(days <= 90, F.lit("1-3 months"))
+            .when(days <= 180, F.lit("3-6 months")).otherwise(F.lit("over 6 months")))
+    return (subscription_tiers(t).filter(status_is("status", "Cancelada"))
+            .join(ranks, "tier_id")
+            .groupBy("creator_id", month_label("end_date").alias("month"), "tier_rank", band.alias("tenure_band"))
+            .agg(F.count(F.lit(1)).alias("cancelled")))
