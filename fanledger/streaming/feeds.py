@@ -1,7 +1,7 @@
 """Streaming reads of the feeds and the jobs maintained from them.
 
 Feeds are read with Spark's file source in file order.  Sinks are written
-from ``foreachBatch`` with replace-by-key or replace-by-partition writes, so
+from ``foreachBatch`` into folders named by micro-batch or by partition, so
 a micro-batch replayed after a restart from the checkpoint rewrites the same
 rows instead of adding them twice.  Each job runs to the end of the
 available input (``availableNow``) and returns its result table read back.
