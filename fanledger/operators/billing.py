@@ -14,7 +14,9 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fanledger.functions.rules import FEE_RATE, is_active_status, lit_date, month_label, status_is
+from fanledger.functions.rules import (
+    FEE_RATE, is_active_status, lit_date, month_label, status_is, with_tax,
+)
 from fanledger.plans.marts import invoice_creators, subscription_tiers
 from fanledger.sources.store import read_back, store_folder, write_replace
 from fanledger.sources.tables import Tables
@@ -338,3 +340,30 @@ def creator_churn_drivers(spark: SparkSession, source: str | Tables) -> DataFram
             .join(ranks, "tier_id")
             .groupBy("creator_id", month_label("end_date").alias("month"), "tier_rank", band.alias("tenure_band"))
             .agg(F.count(F.lit(1)).alias("cancelled")))
+
+
+def creator_payout_forecast(spark: SparkSession, source: str | Tables,
+                            as_of: _dt.datetime | _dt.date = _dt.date(2026, 7, 15),
+                            fee_rate: Decimal | str = FEE_RATE) -> DataFrame:
+    """Next calendar month's expected payout per creator, from the active
+    subscriptions that will be billed in it: a subscription bills on its
+    start day each month, so it bills in the month when that day falls
+    before its end date.  Each bill is the agreed price plus 16% tax; the
+    fee and net split the total exactly."""
+    t = Tables.of(spark, source)
+    day = as_of.date() if isinstance(as_of, _dt.datetime) else as_of
+    month_index = (day.year * 12 + day.month - 1) + 1
+    label = f"{month_index // 12:04d}-{month_index % 12 + 1:02d}"
+    rate = Decimal(str(fee_rate))
+    k = F.lit(month_index) - (F.year("start_date") * 12 + F.month("start_date") - 1)
+    bill_day = F.add_months("start_date", k)
+    _, total = with_tax("agreed_price")
+    billed = (subscription_tiers(t).filter("active")
+              .filter((k >= 0) & (bill_day < F.col("end_date")))
+              .groupBy("creator_id")
+              .agg(F.count(F.lit(1)).alias("subscriptions"), F.sum(total).alias("billed")))
+    b = F.col("billed").cast("decimal(20,2)")
+    return billed.select(
+        "creator_id", F.lit(label).alias("month"), "subscriptions", b.alias("billed"),
+        (b * F.lit(rate).cast("decimal(3,2)")).cast("decimal(23,4)").alias("fee"),
+        (b * F.lit(Decimal(1) - rate).cast("decimal(3,2)")).cast("decimal(23,4)").alias("net"))
