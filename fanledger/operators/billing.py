@@ -367,3 +367,25 @@ def creator_payout_forecast(spark: SparkSession, source: str | Tables,
         "creator_id", F.lit(label).alias("month"), "subscriptions", b.alias("billed"),
         (b * F.lit(rate).cast("decimal(3,2)")).cast("decimal(23,4)").alias("fee"),
         (b * F.lit(Decimal(1) - rate).cast("decimal(3,2)")).cast("decimal(23,4)").alias("net"))
+
+
+def tier_upgrade_paths(spark: SparkSession, source: str | Tables) -> DataFrame:
+    """Upgrades: a user's subscription to a creator followed, as the next
+    one started (ties by id), by a subscription to a higher-ranked tier of
+    the same creator; with the calendar months between the two starts.
+
+    The window holds one user's subscriptions to one creator."""
+    t = Tables.of(spark, source)
+    ranks = t.tiers.select(F.col("id").alias("tier_id"), "tier_rank")
+    w = Window.partitionBy("user_id", "creator_id").orderBy("start_date", "subscription_id")
+    steps = (subscription_tiers(t).join(ranks, "tier_id")
+             .select("user_id", "creator_id", "subscription_id", "tier_id", "tier_rank", "start_date")
+             .withColumn("from_tier_id", F.lag("tier_id").over(w))
+             .withColumn("from_rank", F.lag("tier_rank").over(w))
+             .withColumn("from_start", F.lag("start_date").over(w)))
+    months = ((F.year("start_date") - F.year("from_start")) * 12
+              + F.month("start_date") - F.month("from_start"))
+    return (steps.filter(F.col("tier_rank") > F.col("from_rank"))
+            .select("user_id", "creator_id", "from_tier_id", F.col("tier_id").alias("to_tier_id"),
+                    "from_rank", F.col("tier_rank").alias("to_rank"),
+                    months.cast("int").alias("months_between")))
