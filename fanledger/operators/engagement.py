@@ -17,7 +17,7 @@ from fanledger.plans.marts import (
     creator_active_audience, current_reactions, subscription_tiers, unique_invoices,
 )
 from fanledger.plans.pairs import shared_group_counts
-from fanledger.plans.tagging import canonical_post_tags
+from fanledger.plans.tagging import canonical_post_tags, canonical_tag_map
 from fanledger.sources.tables import Tables
 
 
@@ -255,3 +255,20 @@ def fan_reactivation_candidates(spark: SparkSession, source: str | Tables,
                     F.coalesce("spent", F.lit(0)).cast("decimal(20,2)").alias("spent"))
             .filter((F.col("comments_since") + F.col("reactions_since")) > 0)
             .orderBy(F.desc("spent"), "user_id"))
+
+
+def tag_trend_by_month(spark: SparkSession, source: str | Tables) -> DataFrame:
+    """Posts per canonical tag and calendar month of publication, with the
+    change from the previous calendar month (0 posts when the tag had none
+    then), to follow topics over time."""
+    t = Tables.of(spark, source)
+    posts = t.posts.select(F.col("id").alias("post_id"),
+                           (F.year("published_at") * 12 + F.month("published_at") - 1).alias("m"))
+    counts = (canonical_post_tags(t).join(posts, "post_id")
+              .groupBy("tag_id", "m").agg(F.count(F.lit(1)).alias("posts")))
+    before = counts.select("tag_id", (F.col("m") + 1).alias("m"), F.col("posts").alias("prev"))
+    names = canonical_tag_map(t).select("tag_id", "name_key")
+    label = F.format_string("%04d-%02d", F.floor(F.col("m") / 12).cast("int"), (F.col("m") % 12 + 1).cast("int"))
+    return (counts.join(before, ["tag_id", "m"], "left").join(names, "tag_id")
+            .select("tag_id", "name_key", label.alias("month"), "posts",
+                    (F.col("posts") - F.coalesce("prev", F.lit(0))).alias("change")))
