@@ -389,3 +389,21 @@ def tier_upgrade_paths(spark: SparkSession, source: str | Tables) -> DataFrame:
             .select("user_id", "creator_id", "from_tier_id", F.col("tier_id").alias("to_tier_id"),
                     "from_rank", F.col("tier_rank").alias("to_rank"),
                     months.cast("int").alias("months_between")))
+
+
+def creator_cohort_revenue(spark: SparkSession, source: str | Tables) -> DataFrame:
+    """All-time billing per creator by subscriber cohort, the cohort being
+    the calendar month of the subscriber's first subscription start with
+    that creator; with the cohort's subscribers and how many of them ever
+    paid, to see which cohorts keep paying."""
+    t = Tables.of(spark, source)
+    first = (subscription_tiers(t).groupBy("user_id", "creator_id")
+             .agg(month_label(F.min("start_date")).alias("cohort")))
+    paid = (invoice_creators(t).groupBy("user_id", "creator_id")
+            .agg(F.sum("total").alias("billed"), F.count(F.lit(1)).alias("invoices")))
+    return (first.join(paid, ["user_id", "creator_id"], "left")
+            .groupBy("creator_id", "cohort")
+            .agg(F.count(F.lit(1)).alias("subscribers"),
+                 F.count("billed").alias("paying_subscribers"),
+                 F.coalesce(F.sum("billed"), F.lit(0)).cast("decimal(20,2)").alias("billed"),
+                 F.coalesce(F.sum("invoices"), F.lit(0)).cast("bigint").alias("invoices")))
