@@ -407,3 +407,16 @@ def creator_cohort_revenue(spark: SparkSession, source: str | Tables) -> DataFra
                  F.count("billed").alias("paying_subscribers"),
                  F.coalesce(F.sum("billed"), F.lit(0)).cast("decimal(20,2)").alias("billed"),
                  F.coalesce(F.sum("invoices"), F.lit(0)).cast("bigint").alias("invoices")))
+
+
+def creator_refund_exposure(spark: SparkSession, source: str | Tables) -> DataFrame:
+    """Per creator: invoices issued after their subscription had ended
+    (issue day later than the end date) and their totals, to size possible
+    refunds.  Creators without such invoices are absent."""
+    t = Tables.of(spark, source)
+    ends = t.subscriptions.select(F.col("id").alias("subscription_id"), "end_date")
+    return (invoice_creators(t).join(ends, "subscription_id")
+            .filter(F.to_date("issued_at") > F.col("end_date"))
+            .groupBy("creator_id")
+            .agg(F.count(F.lit(1)).alias("invoices"),
+                 F.sum("total").cast("decimal(20,2)").alias("exposure")))
