@@ -336,3 +336,17 @@ def test_natural_keys_chain_and_keep_the_first_failure(spark):
     got = {r.request_id: (r.user_id, r.id, r.reason) for r in step2.collect()}
     assert got == {1: (None, 12, "ambiguous_key"), 2: (3, None, "ambiguous_key"),
                    3: (3, 12, None), 4: (None, 12, "unknown_key")}
+
+
+def test_upgrades_follow_the_next_subscription(spark):
+    from fanledger.operators import billing
+
+    tiers_rows = [{"id": 1, "creator_id": 9, "tier_rank": 1}, {"id": 2, "creator_id": 9, "tier_rank": 2},
+                  {"id": 3, "creator_id": 9, "tier_rank": 3}]
+    subs = [{"id": 10, "user_id": 1, "tier_id": 1, "start_date": d("2026-01-31"), "end_date": d("2026-03-01")},
+            {"id": 11, "user_id": 1, "tier_id": 3, "start_date": d("2026-02-01"), "end_date": d("2026-04-01")},
+            {"id": 12, "user_id": 1, "tier_id": 2, "start_date": d("2026-05-01"), "end_date": d("2026-06-01")},
+            {"id": 13, "user_id": 2, "tier_id": 2, "start_date": d("2026-01-01"), "end_date": d("2026-02-01")},
+            {"id": 14, "user_id": 2, "tier_id": 1, "start_date": d("2026-01-01"), "end_date": d("2026-02-01")}]
+    got = sorted(tuple(r) for r in billing.tier_upgrade_paths(spark, tables(spark, tiers=tiers_rows, subscriptions=subs)).collect())
+    assert got == [(1, 9, 1, 3, 1, 3, 1)]
