@@ -125,3 +125,11 @@ def text_blocks(batches: Iterator[pa.RecordBatch], column: str = "text",
             stop = max(at + 1, int(np.searchsorted(total, total[at] + limit, side="right")) - 1)
             yield batch.slice(at, stop - at)
             at = stop
+
+
+def run_hashes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each run of word hashes from ``starts`` to ``ends``, of any lengths."""
+    up, down = _WINDOWS.upto(len(hashes))
+    sums = np.zeros(len(hashes) + 1, dtype=np.uint64)
+    np.cumsum(hashes * up[:len(hashes)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * down[starts], 1) ^ mix((ends - starts).astype(np.uint64), 2)
