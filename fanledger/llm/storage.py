@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import shutil
 import tempfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,3 +44,21 @@ def map_arrow(df: DataFrame, function: Callable, schema: str) -> DataFrame:
     """``df.mapInArrow`` with this package at hand on the executors."""
     ship_package(df.sparkSession)
     return df.mapInArrow(function, schema)
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str], rows: int = 20_000) -> Iterator[pa.Table]:
+    """Sorted Arrow batches joined and cut so that no group of equal ``keys`` is split; each table
+    has about ``rows`` rows or one larger group."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        for part in (batch.slice(at, rows) for at in range(0, batch.num_rows, rows)):
+            held.append(part)
+            if sum(b.num_rows for b in held) < rows:
+                continue
+            table = pa.Table.from_batches(held).combine_chunks()
+            last = np.flatnonzero(np.logical_or.reduce([np.diff(table.column(k).to_numpy()) != 0 for k in keys]))
+            if len(last):
+                yield table.slice(0, int(last[-1]) + 1)
+                held = table.slice(int(last[-1]) + 1).to_batches()
+    if held:
+        yield pa.Table.from_batches(held).combine_chunks()
