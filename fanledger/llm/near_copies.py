@@ -88,6 +88,8 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _confirm(percent: int):
+    """The components of those pairs whose full sets are similar enough."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack, last, pivot = zstandard.ZstdDecompressor(), None, None
 
@@ -102,7 +104,8 @@ def _confirm(percent: int):
                 x = elements(a)
                 common = len(np.intersect1d(x, pivot, assume_unique=True))
                 same.append(100 * common >= percent * (len(x) + len(pivot) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(same, pa.bool_()))
+            found = batch.select(["component_a", "component_b"]).filter(pa.array(same, pa.bool_()))
+            yield pa.RecordBatch.from_arrays(found.columns, ["a", "b"])
 
     return run
 
@@ -113,29 +116,33 @@ def _linked(docs: DataFrame, buckets: DataFrame, percent: int) -> DataFrame:
     members = keep(buckets.join(shared, "bucket"))
     texts = keep(map_arrow(docs.select("doc_id", "text"), _pack, "node long, packed binary")
                  .join(members.select("node").distinct(), "node", "semi").dropDuplicates(["node"]))
-    known = members.select("node", F.col("node").alias("component")).limit(0)
-    links, pivots = None, 1
+    known = keep(members.select("node", F.col("node").alias("component")).distinct())
+    members, turn = members.withColumn("component", F.col("node")), 0
     while True:
-        placed = (members.join(known, "node", "left")
-                  .withColumn("component", F.coalesce("component", "node")))
-        unsettled = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-        members = keep(placed.join(unsettled.where("low != high").select("bucket"), "bucket"))
+        unsettled = (members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+                     .where("low != high").select("bucket"))
+        members = keep(members.join(unsettled, "bucket"))
         if members.isEmpty():
             return known
-        chosen = keep(members.groupBy("bucket", F.pmod(F.xxhash64("node"), F.lit(pivots)).alias("slot"))
-                      .agg(F.min_by(F.struct("node", "component"), "node").alias("pivot"))
-                      .select("bucket", "pivot.*").withColumnsRenamed({"node": "pivot", "component": "pivot_component"}))
-        pairs = (members.join(chosen, "bucket").where("component != pivot_component")
-                 .select(F.greatest("node", "pivot").alias("a"), F.least("node", "pivot").alias("b")).distinct())
-        confirmed = keep(map_arrow(
+        # Buckets that stay unsettled get more pivots, the same ones in all buckets that share them.
+        slot = F.pmod(F.xxhash64("node"), F.lit(2 ** max(0, turn - 2)))
+        order = F.xxhash64("node", F.lit(turn)) if turn else F.col("node")
+        chosen = keep(members.groupBy("bucket", slot.alias("slot"))
+                      .agg(F.min_by(F.struct("node", "component"), order).alias("pivot"))
+                      .select("bucket", F.col("pivot.node").alias("b"), F.col("pivot.component").alias("component_b")))
+        pairs = (members.withColumnsRenamed({"node": "a", "component": "component_a"}).join(chosen, "bucket")
+                 .where("component_a != component_b").drop("bucket").distinct())
+        linked = keep(map_arrow(
             pairs.join(texts.withColumnsRenamed({"node": "a", "packed": "packed_a"}), "a")
             .join(texts.withColumnsRenamed({"node": "b", "packed": "packed_b"}), "b"),
             _confirm(percent), "a long, b long"))
-        links = confirmed if links is None else links.unionByName(confirmed)
-        known = keep(connected_components(links))
-        members = (members.drop("component").join(
-            chosen.select("bucket", F.col("pivot").alias("node")), ["bucket", "node"], "anti"))
-        pivots *= 4
+        merged = keep(connected_components(linked).select(
+            F.col("node").alias("component"), F.col("component").alias("merged")))
+        update = F.coalesce("merged", "component")
+        known = keep(known.join(merged, "component", "left").select("node", update.alias("component")))
+        members = (members.join(chosen.select("bucket", F.col("b").alias("node")), ["bucket", "node"], "anti")
+                   .join(merged, "component", "left").select("bucket", "node", update.alias("component")))
+        turn += 1
 
 
 def near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
