@@ -158,7 +158,7 @@ def payout_ledger_monthly(spark: SparkSession, source: str | Tables,
     t = Tables.of(spark, source)
     out = out or store_folder(spark, source, "payout_ledger_monthly")
     ledger = payout_ledger(t, fee_rate)
-    write_replace(ledger.repartition("month"), out, partition_by=["month"], only_touched_partitions=True)
+    write_replace(ledger.hint("rebalance", "month"), out, partition_by=["month"], only_touched_partitions=True)
     return read_back(spark, out).select("creator_id", F.col("month").cast("string"),
                                         "billed", "fee", "net")
 

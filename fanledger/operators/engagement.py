@@ -272,3 +272,17 @@ def tag_trend_by_month(spark: SparkSession, source: str | Tables) -> DataFrame:
     return (counts.join(before, ["tag_id", "m"], "left").join(names, "tag_id")
             .select("tag_id", "name_key", label.alias("month"), "posts",
                     (F.col("posts") - F.coalesce("prev", F.lit(0))).alias("change")))
+
+
+def post_reach_by_tier(spark: SparkSession, source: str | Tables) -> DataFrame:
+    """Per post: distinct reacting users by the highest tier rank at which they actively subscribe
+    to its creator, or 'none', to see what paying fans engage with."""
+    t = Tables.of(spark, source)
+    tiers = t.tiers.select(F.col("id").alias("tier_id"), "creator_id", "tier_rank")
+    ranks = (t.subscriptions.filter(F.lower(F.rtrim("status")) == "activa").select("user_id", "tier_id")
+             .join(tiers, "tier_id").groupBy("user_id", "creator_id").agg(F.max("tier_rank").alias("rank")))
+    posts = t.posts.select(F.col("id").alias("post_id"), "creator_id")
+    return (t.reactions.select("post_id", "user_id").distinct().join(posts, "post_id")
+            .join(ranks, ["user_id", "creator_id"], "left")
+            .groupBy("post_id", F.coalesce(F.col("rank").cast("string"), F.lit("none")).alias("audience"))
+            .agg(F.count(F.lit(1)).alias("reactors")))

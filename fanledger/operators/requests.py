@@ -1,4 +1,4 @@
-"""Batch jobs that accept or reject requests: subscribing, publishing,
+"""Batch jobs that accept or reject requests: publishing,
 appending rows by natural key.
 
 Each job validates a whole request batch with joins, records the first
@@ -9,17 +9,15 @@ under a folder named by the batch, so a rerun replaces the same batch.
 
 from __future__ import annotations
 
-import datetime as _dt
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fanledger.functions.rules import AS_OF, canonical_content_type, lit_date, lit_ts, with_tax
-from fanledger.operators.guards import adult_content_decisions
+from fanledger.functions.rules import canonical_content_type
 from fanledger.plans.ids import assign_ids
 from fanledger.plans.tagging import TAG_NAME_LENGTH, canonical_tag_map
-from fanledger.sources.store import read_back, store_folder, write_replace
+from fanledger.sources.store import BatchStore, read_back, store_folder, write_replace
 from fanledger.sources.tables import Tables
 
 
@@ -36,83 +34,6 @@ def _first_failure(checks: list[tuple[F.Column, str]]) -> F.Column:
     return expr.otherwise(F.lit(None).cast("string"))
 
 
-def create_subscriptions(spark: SparkSession, source: str | Tables, requests: DataFrame,
-                         payment_methods: DataFrame, as_of: _dt.datetime = AS_OF,
-                         out: str | None = None) -> DataFrame:
-    """Accept subscription requests (request_id, user_id, tier_id,
-    payment_method_id) and create subscriptions with their first invoices.
-
-    Checks, in order: the tier exists ('unknown_tier'); the user holds no
-    active subscription to any tier of that creator ('already_subscribed');
-    the payment method belongs to the user ('card_not_owned'); the
-    adult-content age gate ('underage', 'unknown_reference').  Among requests
-    otherwise valid for one (user, creator), the lowest request_id wins and
-    the rest are 'duplicate_request'.  A new subscription is active, starts
-    on the request day, renews and ends a month later, and freezes the
-    tier's current price; its invoice follows the billing rule."""
-    t = Tables.of(spark, source)
-    out = out or store_folder(spark, source, "create_subscriptions")
-    day = as_of.date() if isinstance(as_of, _dt.datetime) else as_of
-    tiers = t.tiers.select(F.col("id").alias("tier_id"), "creator_id", F.col("price").alias("tier_price"))
-    active = (t.subscriptions.filter(F.lower(F.rtrim("status")) == "activa")
-              .select("user_id", "tier_id").join(tiers.select("tier_id", "creator_id"), "tier_id")
-              .select("user_id", "creator_id").distinct().withColumn("_held", F.lit(True)))
-    cards = payment_methods.select(F.col("id").alias("payment_method_id"),
-                                   F.col("user_id").alias("_card_user"))
-    req = (requests.join(tiers, "tier_id", "left")
-           .join(active, ["user_id", "creator_id"], "left")
-           .join(cards, "payment_method_id", "left"))
-    proposed = req.select("request_id", "user_id", "tier_id", "creator_id", "tier_price", "_held",
-                          "_card_user", "payment_method_id",
-                          lit_date(day).alias("start_date"))
-    gate = adult_content_decisions(t, proposed.select("request_id", "user_id", "tier_id", "start_date"))
-    checked = (proposed.join(gate.select("request_id", F.col("reason").alias("_age")), "request_id", "left")
-               .withColumn("reason", _first_failure([
-                   (F.col("creator_id").isNull(), "unknown_tier"),
-                   (F.coalesce(F.col("_held"), F.lit(False)), "already_subscribed"),
-                   (F.col("_card_user") != F.col("user_id"), "card_not_owned"),
-                   (F.col("_age").isNotNull() & (F.col("_age") == "underage"), "underage"),
-                   (F.col("_age").isNotNull(), "unknown_reference"),
-               ])))
-    # Rank the otherwise valid requests of each (user, creator): a serial
-    # run would accept the first and find the user subscribed afterwards.
-    w = Window.partitionBy("user_id", "creator_id", F.col("reason").isNull()).orderBy("request_id")
-    ranked = checked.withColumn(
-        "reason", F.when(F.col("reason").isNull() & (F.row_number().over(w) > 1),
-                         F.lit("duplicate_request")).otherwise(F.col("reason")))
-    stamp = day.strftime("%Y%m%d")
-    batch = f"{out}/batch={stamp}"
-    # The checks run once: ids and every write below start from this copy.
-    write_replace(ranked.select("request_id", "user_id", "tier_id", "creator_id", "tier_price",
-                                "payment_method_id", "reason"), f"{batch}/_decided")
-    decided = read_back(spark, f"{batch}/_decided")
-    accepted = decided.filter(F.col("reason").isNull())
-    last_sub, last_invoice = _max_id(t.subscriptions), _max_id(t.invoices)
-    subs = (assign_ids(accepted, "request_id", last_sub, id_col="subscription_id")
-            # Invoices follow the same order, one per new subscription.
-            .withColumn("invoice_id", F.col("subscription_id") + F.lit(last_invoice - last_sub)))
-    tax, total = with_tax("tier_price")
-    code = F.concat_ws("-", F.lit(stamp), *[F.col(c).cast("string") for c in
-                                            ["user_id", "subscription_id", "tier_id", "creator_id"]])
-    staged = subs.select("request_id", "subscription_id", "invoice_id", "user_id", "tier_id", "creator_id",
-                         "tier_price", code.alias("transaction_code"))
-    write_replace(staged, f"{batch}/_assigned")
-    assigned = read_back(spark, f"{batch}/_assigned")
-    write_replace(assigned.select(
-        F.col("subscription_id").alias("id"), "user_id", "tier_id", lit_date(day).alias("start_date"),
-        F.add_months(lit_date(day), 1).alias("renewal_date"), F.add_months(lit_date(day), 1).alias("end_date"),
-        F.lit("Activa").alias("status"), F.col("tier_price").alias("agreed_price")), f"{batch}/subscriptions")
-    write_replace(assigned.select(
-        F.col("invoice_id").alias("id"), "subscription_id", "transaction_code",
-        lit_ts(_dt.datetime(day.year, day.month, day.day)).alias("issued_at"),
-        F.col("tier_price").alias("subtotal"), tax.alias("tax"), total.alias("total")), f"{batch}/invoices")
-    write_replace(decided.filter(F.col("reason").isNotNull())
-                  .select("request_id", "user_id", "tier_id", "payment_method_id", "reason"), f"{batch}/rejected")
-    return (decided.join(assigned.select("request_id", "subscription_id", "invoice_id"), "request_id", "left")
-            .select("request_id", F.col("reason").isNull().alias("accepted"), "reason",
-                    "subscription_id", "invoice_id"))
-
-
 # Required subtype fields per content type.
 SUBTYPE_FIELDS = {
     "VIDEO": ["duration_s", "resolution", "stream_url"],
@@ -155,7 +76,7 @@ def link_tags(t: Tables, posts: DataFrame, new_tags: DataFrame) -> DataFrame:
 
 
 def publish_posts(spark: SparkSession, source: str | Tables, requests: DataFrame,
-                  batch_name: str = "batch", out: str | None = None) -> DataFrame:
+                  batch_name: str, out: str | None = None) -> DataFrame:
     """Accept publish requests and write posts, their subtype rows, new tags
     and tag links.
 
@@ -165,9 +86,12 @@ def publish_posts(spark: SparkSession, source: str | Tables, requests: DataFrame
     ('bad_content_type'), an unknown creator ('unknown_creator') or a
     missing required field of its type ('missing_subtype_field').  Tag
     names not yet in the catalogue (compared ignoring case) become new tags;
-    links are de-duplicated."""
+    links are de-duplicated.  Ids continue those of the tables and of every
+    earlier batch; running a finished batch again changes nothing."""
     t = Tables.of(spark, source)
-    out = out or store_folder(spark, source, "publish_posts")
+    store = BatchStore(spark, out or store_folder(spark, source, "publish_posts"), batch_name)
+    if store.finished():
+        return store.outcomes()
     creators = t.creators.select(F.col("user_id").alias("creator_id"), F.lit(True).alias("_creator")).distinct()
     req = (requests.withColumn("content_type", canonical_content_type("content_type"))
            .join(creators, "creator_id", "left"))
@@ -180,34 +104,33 @@ def publish_posts(spark: SparkSession, source: str | Tables, requests: DataFrame
         (F.col("_creator").isNull(), "unknown_creator"),
         (missing, "missing_subtype_field"),
     ]))
-    folder = f"{out}/{batch_name}"
     # The checks run once: ids and every write below start from this copy.
-    write_replace(checked.drop("_creator"), f"{folder}/_decided")
-    checked = read_back(spark, f"{folder}/_decided")
-    accepted = assign_ids(checked.filter(F.col("reason").isNull()), "request_id", _max_id(t.posts),
-                          id_col="post_id")
-    write_replace(accepted.drop("reason"), f"{folder}/_assigned")
-    posts = read_back(spark, f"{folder}/_assigned")
+    checked = store.write(checked.drop("_creator"), "_decided")
+    accepted = assign_ids(checked.filter(F.col("reason").isNull()), "request_id",
+                          _max_id(store.extended(t.posts, "posts")), id_col="post_id")
+    posts = store.write(accepted.drop("reason"), "_assigned")
     writes = [
         (posts.select(F.col("post_id").alias("id"), "creator_id", "title", "published_at",
                       "is_public", "content_type"), "posts"),
         (posts.filter(F.col("content_type") == "VIDEO")
          .select("post_id", "duration_s", "resolution", "stream_url"), "videos"),
-        (posts.filter(F.col("content_type") == "TEXTO").select("post_id", "html", "free_summary"), "texts"),
+        (posts.filter(F.col("content_type") == "TEXTO")
+         .select("post_id", F.col("html").alias("content_html"), "free_summary"), "texts"),
         (posts.filter(F.col("content_type") == "IMAGEN")
          .select("post_id", "width", "height", "format", "alt_text", "image_url"), "images"),
         (checked.filter(F.col("reason").isNotNull()).select("request_id", "reason"), "rejected"),
     ]
     # Independent writes from the same stored batch run as concurrent jobs.
     with ThreadPoolExecutor(max_workers=len(writes)) as pool:
-        list(pool.map(lambda w: write_replace(w[0], f"{folder}/{w[1]}"), writes))
-    new_tags = upsert_tags(t, posts.select("post_id", "tags_csv"))
-    write_replace(new_tags, f"{folder}/tags")
-    links = link_tags(t, posts.select("post_id", "tags_csv"), read_back(spark, f"{folder}/tags"))
-    write_replace(links, f"{folder}/post_tags")
-    return (checked.select("request_id", "reason")
-            .join(posts.select("request_id", "post_id"), "request_id", "left")
-            .select("request_id", F.col("reason").isNull().alias("accepted"), "reason", "post_id"))
+        list(pool.map(lambda w: store.write(*w), writes))
+    tagged = t.with_table("tags", store.extended(t.tags.select("id", "name"), "tags"))
+    named = posts.select("post_id", "tags_csv")
+    new_tags = store.write(upsert_tags(tagged, named), "tags")
+    store.write(link_tags(tagged, named, new_tags), "post_tags")
+    return store.write(checked.select("request_id", "reason")
+                       .join(posts.select("request_id", "post_id"), "request_id", "left")
+                       .select("request_id", F.col("reason").isNull().alias("accepted"), "reason", "post_id"),
+                       "outcomes")
 
 
 def resolve_natural_key(batch: DataFrame, parent: DataFrame, batch_keys: list[F.Column],
@@ -234,7 +157,7 @@ def resolve_natural_key(batch: DataFrame, parent: DataFrame, batch_keys: list[F.
 
 def append_by_natural_key(spark: SparkSession, batch: DataFrame, parent: DataFrame,
                           batch_keys: list[F.Column], parent_keys: list[F.Column],
-                          parent_id: str, out: str, batch_name: str = "batch") -> DataFrame:
+                          parent_id: str, out: str, batch_name: str) -> DataFrame:
     """Resolve each batch row's parent id from its natural key and append
     the resolved rows to the store at ``out`` (a rerun of the same batch
     replaces it); unresolvable and ambiguous rows are written as rejects.

@@ -58,6 +58,21 @@ SCHEMAS: dict[str, T.StructType] = {
 # The twelve stored tables, in load order (parents before children).
 TABLE_NAMES = list(SCHEMAS)
 
+# Declared as well, but delivered apart from the twelve core tables.
+SCHEMAS |= {
+    "payment_methods": _schema(
+        ("id", T.LongType()), ("user_id", T.LongType()), ("last4", T.StringType()), ("brand", T.StringType()),
+        ("holder", T.StringType()), ("expires_on", T.DateType()), ("is_default", T.BooleanType())),
+    "requests": _schema(
+        ("request_id", T.LongType()), ("user_id", T.LongType()), ("tier_id", T.LongType()),
+        ("payment_method_id", T.LongType()), ("subscription_id", T.LongType())),
+    "texts": _schema(
+        ("post_id", T.LongType()), ("content_html", T.StringType()), ("free_summary", T.StringType())),
+    "images": _schema(
+        ("post_id", T.LongType()), ("width", T.IntegerType()), ("height", T.IntegerType()),
+        ("format", T.StringType()), ("alt_text", T.StringType()), ("image_url", T.StringType())),
+}
+
 # Primary keys of every table, as column lists.
 PRIMARY_KEYS: dict[str, list[str]] = {
     "users": ["id"], "categories": ["id"], "creators": ["user_id"], "tiers": ["id"],

@@ -11,13 +11,15 @@ a rerun after a failure leaves the same result.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from fanledger.session import dataset_key, job_folder
 from fanledger.sources.tables import Tables
 
 
 # Version of the stored layouts; a change of layout starts new stores.
-STORE_LAYOUT = "layout-1"
+STORE_LAYOUT = "layout-2"
 
 
 def store_folder(spark: SparkSession, source: "str | Tables", job: str) -> str:
@@ -64,15 +66,35 @@ def file_system(spark: SparkSession, path: str):
     return p.getFileSystem(conf), p, jvm
 
 
-def input_fingerprint(spark: SparkSession, df: DataFrame) -> str:
-    """A stable identity of a DataFrame's input files (paths, sizes and
-    modification times), used to name a feed batch so that applying the
-    same files again replaces that batch."""
-    import hashlib
+class BatchStore:
+    """Tables that named batches add rows to.
 
-    parts = []
-    for f in sorted(df.inputFiles()):
-        fs, p, _ = file_system(spark, f)
-        st = fs.getFileStatus(p)
-        parts.append(f"{f}|{st.getLen()}|{st.getModificationTime()}")
-    return hashlib.sha1("\n".join(parts).encode()).hexdigest()
+    Every batch owns one folder per table, so batches never replace each other, and a rerun of an
+    unfinished batch replaces only its own rows.  A batch is finished when its ``outcomes`` are
+    written, which therefore come last; running it again then adds nothing.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, batch: str):
+        self.spark, self.path, self.batch = spark, path.rstrip("/"), batch
+
+    def _folder(self, table: str) -> str:
+        return f"{self.path}/{table}/batch={self.batch}"
+
+    def finished(self) -> bool:
+        return exists(self.spark, self._folder("outcomes") + "/_SUCCESS")
+
+    def write(self, df: DataFrame, table: str) -> DataFrame:
+        """Store this batch's rows of a table and return them as stored."""
+        write_replace(df, self._folder(table))
+        return self.spark.read.schema(df.schema).parquet(self._folder(table))
+
+    def outcomes(self) -> DataFrame:
+        return self.spark.read.parquet(self._folder("outcomes"))
+
+    def extended(self, base: DataFrame, table: str, own: bool = False) -> DataFrame:
+        """``base`` with the rows that all batches stored, this one's only if ``own``."""
+        if not exists(self.spark, f"{self.path}/{table}"):
+            return base
+        schema = StructType([*base.schema.fields, StructField("batch", StringType())])
+        rows = self.spark.read.schema(schema).parquet(f"{self.path}/{table}")
+        return base.unionByName((rows if own else rows.where(F.col("batch") != self.batch)).drop("batch"))

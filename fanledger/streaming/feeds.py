@@ -61,7 +61,7 @@ def _hourly_batch(spark: SparkSession, out: str):
                 .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
                 .persist())
         # Replaying this batch overwrites exactly its own (month, batch) folders.
-        (rows.repartition("window_month").write.mode("overwrite")
+        (rows.hint("rebalance", "window_month").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy("window_month", "batch_id").parquet(f"{out}/rows"))
         # The months a batch touches: at most one row per calendar month.
@@ -75,7 +75,7 @@ def _hourly_batch(spark: SparkSession, out: str):
         counts = (staged.dropDuplicates(["post_id", "user_id", "reaction_type_id", "reacted_at"])
                   .groupBy("post_id", "window_start", "window_month")
                   .agg(F.count(F.lit(1)).alias("reactions"), F.countDistinct("user_id").alias("users")))
-        (counts.repartition("window_month").write.mode("overwrite")
+        (counts.hint("rebalance", "window_month").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy("window_month").parquet(f"{out}/counts"))
     return handle
@@ -216,7 +216,7 @@ def _watermarked_batch(spark: SparkSession, out: str, window_minutes: int, delay
                     .filter(F.col("batch_id") < batch_id).select("id", "window_month"))
             rows = rows.join(seen, ["id", "window_month"], "left_anti")
         rows = rows.persist()
-        (rows.repartition("window_month").write.mode("overwrite")
+        (rows.hint("rebalance", "window_month").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy("window_month", "batch_id").parquet(f"{out}/rows"))
         seen_now = batch.agg(F.max("created_at")).first()[0]
@@ -233,7 +233,7 @@ def _watermarked_batch(spark: SparkSession, out: str, window_minutes: int, delay
         counts = (kept.groupBy("post_id", "window_start", "window_month")
                   .agg(F.count(F.lit(1)).alias("comments"))
                   .withColumn("window_end", F.col("window_start") + F.expr(f"INTERVAL {int(window_minutes)} MINUTES")))
-        (counts.repartition("window_month").write.mode("overwrite")
+        (counts.hint("rebalance", "window_month").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy("window_month").parquet(f"{out}/windows"))
     return handle
