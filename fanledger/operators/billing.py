@@ -143,12 +143,13 @@ def payout_ledger(t: Tables, fee_rate: Decimal | str = FEE_RATE) -> DataFrame:
     rate = Decimal(str(fee_rate))
     creators = t.creators.select(F.col("user_id").alias("creator_id"))
     b = F.col("billed")
+    fee = (b * F.lit(rate).cast("decimal(5,4)")).cast("decimal(23,4)")
     return (invoice_creators(t).join(creators, "creator_id", "left_semi")
             .withColumn("month", month_label("issued_at"))
             .groupBy("creator_id", "month").agg(F.sum("total").cast("decimal(20,2)").alias("billed"))
             .select("creator_id", "month", "billed",
-                    (b * F.lit(rate).cast("decimal(3,2)")).cast("decimal(23,4)").alias("fee"),
-                    (b * F.lit(Decimal(1) - rate).cast("decimal(3,2)")).cast("decimal(23,4)").alias("net")))
+                    fee.alias("fee"),
+                    (b - fee).cast("decimal(23,4)").alias("net")))
 
 
 def payout_ledger_monthly(spark: SparkSession, source: str | Tables,
@@ -235,7 +236,7 @@ def renewal_due_subscriptions(spark: SparkSession, source: str | Tables,
                               days: int = 30) -> DataFrame:
     """Per creator: active subscriptions whose renewal date falls in the
     next ``days`` days from ``as_of`` (inclusive start, exclusive end), and
-    the amount the next invoice run will bill for them before tax."""
+    the amount the next invoice run will bill for them, tax included."""
     t = Tables.of(spark, source)
     lo = lit_date(as_of)
     hi = F.date_add(lo, days)
@@ -243,7 +244,7 @@ def renewal_due_subscriptions(spark: SparkSession, source: str | Tables,
             .filter((F.col("renewal_date") >= lo) & (F.col("renewal_date") < hi))
             .groupBy("creator_id")
             .agg(F.count(F.lit(1)).alias("due_subscriptions"),
-                 F.sum("agreed_price").cast("decimal(20,2)").alias("due_amount")))
+                 F.sum(with_tax("agreed_price")[1]).cast("decimal(20,2)").alias("due_amount")))
 
 
 def creator_tier_revenue_mix(spark: SparkSession, source: str | Tables) -> DataFrame:
@@ -363,10 +364,11 @@ def creator_payout_forecast(spark: SparkSession, source: str | Tables,
               .groupBy("creator_id")
               .agg(F.count(F.lit(1)).alias("subscriptions"), F.sum(total).alias("billed")))
     b = F.col("billed").cast("decimal(20,2)")
+    fee = (b * F.lit(rate).cast("decimal(5,4)")).cast("decimal(23,4)")
     return billed.select(
         "creator_id", F.lit(label).alias("month"), "subscriptions", b.alias("billed"),
-        (b * F.lit(rate).cast("decimal(3,2)")).cast("decimal(23,4)").alias("fee"),
-        (b * F.lit(Decimal(1) - rate).cast("decimal(3,2)")).cast("decimal(23,4)").alias("net"))
+        fee.alias("fee"),
+        (b - fee).cast("decimal(23,4)").alias("net"))
 
 
 def tier_upgrade_paths(spark: SparkSession, source: str | Tables) -> DataFrame:

@@ -49,8 +49,8 @@ def churn_features(t: Tables, as_of: _dt.datetime = AS_OF) -> DataFrame:
         "subscription_id", "user_id", "creator_id", "status",
         F.when(F.col("status") == "Cancelada", 1.0).when(F.col("status") == "Vencida", 0.0).alias("label"),
         F.col("tier_rank").cast("double").alias("tier_rank"),
-        F.col("agreed_price").cast("double").alias("agreed_price"),
-        (F.col("price") - F.col("agreed_price")).cast("double").alias("price_gap"),
+        F.coalesce(F.col("agreed_price").cast("double"), F.lit(0.0)).alias("agreed_price"),
+        F.coalesce((F.col("price") - F.col("agreed_price")).cast("double"), F.lit(0.0)).alias("price_gap"),
         F.coalesce("invoices", F.lit(0)).cast("double").alias("invoices"),
         F.coalesce(F.try_divide(F.col("billed"), F.col("invoices")), F.lit(0)).cast("double").alias("billed_per_invoice"),
         F.datediff(F.least("end_date", day), "start_date").cast("double").alias("tenure_days"),

@@ -324,10 +324,11 @@ def creator_payouts(spark: SparkSession, source: str | Tables, as_of: _dt.dateti
     names = _creator_names(t).select("creator_id", "bank_name", "bank_account",
                                      F.col("nickname").alias("payee"))
     b = F.col("billed").cast("decimal(20,2)")
+    fee = (b * F.lit(rate).cast("decimal(5,4)")).cast("decimal(23,4)")
     return (billed.join(names, "creator_id")
             .select("creator_id", "bank_name", "bank_account", "payee", b.alias("billed"),
-                    (b * F.lit(rate).cast("decimal(3,2)")).cast("decimal(23,4)").alias("fee"),
-                    (b * F.lit(Decimal(1) - rate).cast("decimal(3,2)")).cast("decimal(23,4)").alias("net"))
+                    fee.alias("fee"),
+                    (b - fee).cast("decimal(23,4)").alias("net"))
             .orderBy(F.desc("net"), "creator_id"))
 
 

@@ -244,14 +244,14 @@ def test_publish_parses_tag_lists(spark, tmp_path):
                      ("resolution", "string"), ("stream_url", "string"), ("width", "int"), ("height", "int"),
                      ("format", "string"), ("alt_text", "string"), ("image_url", "string")]:
         req = req.withColumn(col, F.lit(None).cast(typ))
-    got = {r.request_id: (r.reason, r.post_id) for r in requests.publish_posts(spark, t, req, out=str(tmp_path)).collect()}
+    got = {r.request_id: (r.reason, r.post_id) for r in requests.publish_posts(spark, t, req, "first", out=str(tmp_path)).collect()}
     assert got == {1: (None, 11), 2: ("bad_content_type", None), 3: ("unknown_creator", None),
                    4: ("missing_subtype_field", None)}
-    new_tags = [(r.id, r.name) for r in spark.read.parquet(f"{tmp_path}/batch/tags").collect()]
+    new_tags = [(r.id, r.name) for r in spark.read.parquet(f"{tmp_path}/tags/batch=first").collect()]
     assert new_tags == [(2, "b")]
-    links = sorted((r.post_id, r.tag_id) for r in spark.read.parquet(f"{tmp_path}/batch/post_tags").collect())
+    links = sorted((r.post_id, r.tag_id) for r in spark.read.parquet(f"{tmp_path}/post_tags/batch=first").collect())
     assert links == [(11, 1), (11, 2)]
-    texts = spark.read.parquet(f"{tmp_path}/batch/texts").collect()
+    texts = spark.read.parquet(f"{tmp_path}/texts/batch=first").collect()
     assert [r.post_id for r in texts] == [11]
 
 
