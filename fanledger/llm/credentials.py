@@ -77,29 +77,31 @@ def train_ratio(samples: DataFrame) -> Column:
     """The log-likelihood ratio of every character step as a constant array.
 
     ``samples`` has token (ASCII) and is_random.  Counts are summed by Spark; at most two tables
-    of 128 x 128 numbers reach the driver.  A half is added to each count, so unseen steps and a
-    class without samples stay finite.
+    of 128 x 128 numbers reach the driver.  Rare steps lean on how often their second character occurs
+    at all, so unseen steps and a class without samples stay finite.
     """
     import numpy as np
 
     rows = (samples.where(F.length("token") > 1)
             .select("is_random", F.explode(_steps(F.col("token"))).alias("step"))
             .where("step between 0 and 16383").groupBy("is_random", "step").count().collect())
-    counts = np.full((2, 128, 128), 0.5)
+    counts = np.zeros((2, 128, 128))
     for r in rows:
         counts[int(r.is_random), r.step // 128, r.step % 128] += r["count"]
-    log = np.log(counts / counts.sum(axis=2, keepdims=True))
+    single = counts.sum(axis=1) + 0.5
+    single /= single.sum(axis=1, keepdims=True)
+    log = np.log((counts + 10 * single[:, None]) / (counts.sum(axis=2, keepdims=True) + 10))
     return F.split(F.lit(",".join(f"{x:.4f}" for x in (log[1] - log[0]).ravel())), ",").cast("array<double>")
 
 
 def labelled_samples(docs: DataFrame, scanned: DataFrame, sample_docs: int = 2000) -> DataFrame:
     """Training tokens: values that the patterns found are random strings; words of eight or more
-    identifier characters from about ``sample_docs`` documents are ordinary."""
+    letters, underscores and hyphens from about ``sample_docs`` documents are ordinary."""
     share = min(1.0, sample_docs / max(scanned.count(), 1))
     some = docs.where(F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
     plain = some.select(F.explode(F.regexp_extract_all(
         F.regexp_replace("text", f"{ASSIGN}|{PATTERNS['access'][0]}|{PATTERNS['hex'][0]}", " "),
-        F.lit(r"[A-Za-z_][A-Za-z_0-9-]{7,}"), F.lit(0))).alias("token"), F.lit(False).alias("is_random"))
+        F.lit(r"(?<![A-Za-z0-9+/_=-])[A-Za-z_-]{8,}(?![A-Za-z0-9+/_=-])"), F.lit(0))).alias("token"), F.lit(False).alias("is_random"))
     return scanned.select(F.explode("secrets").alias("token"), F.lit(True).alias("is_random")).unionByName(plain)
 
 
