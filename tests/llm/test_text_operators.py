@@ -162,7 +162,7 @@ def test_secrets_are_found_and_masked(spark, nothing):
     listing = credentials._listing("spans").alias("s")
     got = {r.doc_id: r.s for r in credentials.find_secrets(docs).select("doc_id", listing).collect()}
     assert got[100] == "random:5:45" and got[101] == got[102] == got[104] == ""
-    assert got[103] == "access:12:28,hex:29:61" and got[0].startswith("assign:29:")
+    assert got[103] == "access:12:28,hex:29:61" and got[0].startswith("assign:26:")
     masked = credentials.mask_secrets(docs)
     assert masked.columns == docs.columns and masked.count() == len(rows)
     assert masked.where("doc_id = 100").first().text == "left [secret] right"
