@@ -10,6 +10,7 @@ add up to 1.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -147,11 +148,19 @@ def count_words(docs: DataFrame) -> tuple[DataFrame, Vocabulary]:
     counts = keep(map_arrow(docs.select("text"), _count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
     texts = docs.count()
     distinct, tokens = counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(LOOKUP).toPandas()
-    hashes = top["word"].to_numpy(np.int64).view(np.uint64)
+    # The most frequent words, from whole levels of frequency, so that nothing has to be sorted.
+    level = F.floor(F.log2("n") * 16)
+    held, least = 0, math.inf
+    for r in sorted(counts.groupBy(level.alias("level")).count().collect(), reverse=True):
+        held += r["count"]
+        if held > LOOKUP:
+            break
+        least = r.level
+    top = counts.where(level >= F.lit(least)).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
+    hashes = top.column("word").to_numpy().view(np.uint64)
     order = np.argsort(hashes)
-    kinds = np.minimum(np.arange(1, len(top) + 1), min(OWN_FACTOR, len(top)) + 1)
-    return counts, Vocabulary(hashes[order], top["n"].to_numpy(np.int64)[order], kinds[order], texts,
+    kinds = np.minimum(np.arange(1, len(hashes) + 1), min(OWN_FACTOR, len(hashes)) + 1)
+    return counts, Vocabulary(hashes[order], top.column("n").to_numpy()[order], kinds[order], texts,
                               tokens + texts, distinct + (texts > 0))
 
 
@@ -164,12 +173,12 @@ def train_states(docs: DataFrame, words: Vocabulary, passes: int = 2, first_text
     """
     shares, rng = words.shares(), np.random.default_rng(7)
     sample = (docs.where("length(text) <= 100000").orderBy(F.xxhash64("doc_id"), "doc_id").limit(first_texts)
-              .select("text").toPandas()["text"])
+              .select("text").toArrow().column("text").combine_chunks())
     factors = rng.gamma(2.0, 0.5, (len(shares), STATES))
     model = Model(np.full(STATES, 1 / STATES), np.full((STATES, STATES), 0.02 / (STATES - 1)), factors / (shares @ factors))
     np.fill_diagonal(model.moves, 0.98)
     if len(sample):
-        kinds, first, _ = _sequences(pa.array(sample, pa.string()), words)
+        kinds, first, _ = _sequences(sample, words)
         for _ in range(first_passes):
             model = improved(*expected_counts(kinds, _stretches(first), model), shares)
     names = [f"s{i}" for i in range(STATES)]
@@ -189,9 +198,9 @@ def train_states(docs: DataFrame, words: Vocabulary, passes: int = 2, first_text
 
     for _ in range(passes):
         sums = (map_arrow(docs.select("text"), expect(model), "row int, " + ", ".join(f"{n} float" for n in names))
-                .groupBy("row").agg(*[F.sum(n).alias(n) for n in names]).toPandas())
+                .groupBy("row").agg(*[F.sum(n).alias(n) for n in names]).toArrow())
         rows = np.zeros((len(shares) + STATES + 1, STATES))
-        rows[sums["row"].to_numpy(int)] = sums[names].to_numpy()
+        rows[sums.column("row").to_numpy()] = np.column_stack([sums.column(n).to_numpy() for n in names])
         model = improved(rows[-1], rows[-1 - STATES:-1], rows[:len(shares)], shares)
     return model
 
