@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import duckdb
 
-from fanledger.sources.schemas import TABLE_NAMES
+from fanledger.sources.schemas import SCHEMAS
 
 
 def _norm(v):
@@ -34,7 +34,7 @@ def _norm(v):
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
-    for name in TABLE_NAMES:
+    for name in SCHEMAS:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
