@@ -8,7 +8,8 @@ bucket are confirmed on their full sets.
 
 Within a bucket the members are compared with a few pivots, which then leave it, until all that
 remain are known to belong together.  That finds the same groups as comparing all pairs, but a
-bucket of many copies costs one comparison each.
+bucket of many copies costs one comparison each.  Pairs that cannot be similar enough are left out
+before their texts are read: a parity bitmap per set tells how many elements differ at least.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fanledger.llm.components import connected_components
@@ -26,6 +27,7 @@ from fanledger.llm.storage import corpus_table, keep, map_arrow
 from fanledger.llm.words import mix, split_words, text_blocks, window_hashes
 
 SHINGLE, BANDS, ROWS = 5, 30, 5
+PARITY_BITS = 512
 
 
 def shingles(words: np.ndarray) -> np.ndarray:
@@ -53,13 +55,27 @@ def similarity_sketch(elements: np.ndarray, bins: int) -> np.ndarray:
     return sketch
 
 
+def parity(elements: np.ndarray) -> np.ndarray:
+    """Bits that tell whether an odd number of elements falls on them.  An element that only one of
+    two sets has flips one bit, so the sets differ in at least as many elements as bits."""
+    odd = np.bincount((mix(elements, 903) % np.uint64(PARITY_BITS)).astype(np.intp), minlength=PARITY_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def _may_link(percent: int) -> Column:
+    """Whether sets of sizes size_a and size_b can reach the similarity by their parity bits."""
+    differ = sum((F.bit_count(F.col("parity_a")[i].bitwiseXOR(F.col("parity_b")[i])) for i in range(PARITY_BITS // 64)),
+                 F.lit(0))
+    return differ * (100 + percent) <= (F.col("size_a") + F.col("size_b")) * (100 - percent)
+
+
 def _sketches(least: int):
     seeds = mix(np.arange(1, ROWS + 1, dtype=np.uint64)) | np.uint64(1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_blocks(batches):
             words = split_words(batch.column("text"), lower=True)
-            sizes, first, second, bands, counts = [], [], [], [], [0]
+            sizes, first, second, bands, counts, bits = [], [], [], [], [0], []
             for i in range(batch.num_rows):
                 x = shingles(words.hashes[words.of(i)])
                 sizes.append(len(x))
@@ -70,12 +86,14 @@ def _sketches(least: int):
                     keys = (mix(rows) * seeds).sum(axis=1, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64)
                     bands.append(mix(keys).view(np.int64))
                 counts.append(len(bands) * BANDS)
+                bits.append(parity(x))
             values = np.concatenate(bands) if bands else np.zeros(0, np.int64)
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id"), pa.array(sizes, pa.int64()),
                 *[pa.array(np.array(s, np.uint64).view(np.int64)) for s in (first, second)],
-                pa.ListArray.from_arrays(pa.array(counts, pa.int32()), pa.array(values))],
-                ["doc_id", "n_shingles", "set_a", "set_b", "bands"])
+                pa.ListArray.from_arrays(pa.array(counts, pa.int32()), pa.array(values)),
+                pa.array(bits, pa.list_(pa.int64()))],
+                ["doc_id", "n_shingles", "set_a", "set_b", "bands", "parity"])
 
     return run
 
@@ -110,10 +128,13 @@ def _confirm(percent: int):
     return run
 
 
-def _linked(docs: DataFrame, buckets: DataFrame, percent: int) -> DataFrame:
-    """(node, component) of the documents that share buckets (bucket, node)."""
-    shared = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    members = keep(buckets.join(shared, "bucket"))
+def _linked(docs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(node, component) of the sets (node, size, parity, bands) that share buckets."""
+    buckets = sets.select(F.explode("bands").alias("bucket"), "node")
+    shared = keep(buckets.join(buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "bucket"))
+    # Documents that meet many others come first as pivots: most of a group links to its original.
+    members = keep(shared.join(shared.groupBy("node").agg(F.sum("n").alias("met")), "node")
+                   .join(sets.select("node", "size", "parity"), "node").drop("n"))
     texts = keep(map_arrow(docs.select("doc_id", "text"), _pack, "node long, packed binary")
                  .join(members.select("node").distinct(), "node", "semi").dropDuplicates(["node"]))
     known = keep(members.select("node", F.col("node").alias("component")).distinct())
@@ -125,13 +146,14 @@ def _linked(docs: DataFrame, buckets: DataFrame, percent: int) -> DataFrame:
         if members.isEmpty():
             return known
         # Buckets that stay unsettled get more pivots, the same ones in all buckets that share them.
-        slot = F.pmod(F.xxhash64("node"), F.lit(2 ** max(0, turn - 2)))
-        order = F.xxhash64("node", F.lit(turn)) if turn else F.col("node")
+        slot = F.pmod(F.xxhash64("node"), F.lit(8 ** max(0, turn - 2)))
         chosen = keep(members.groupBy("bucket", slot.alias("slot"))
-                      .agg(F.min_by(F.struct("node", "component"), order).alias("pivot"))
-                      .select("bucket", F.col("pivot.node").alias("b"), F.col("pivot.component").alias("component_b")))
-        pairs = (members.withColumnsRenamed({"node": "a", "component": "component_a"}).join(chosen, "bucket")
-                 .where("component_a != component_b").drop("bucket").distinct())
+                      .agg(F.max_by(F.struct("node", "component", "size", "parity"), F.struct("met", "node")).alias("pivot"))
+                      .select("bucket", F.col("pivot.node").alias("b"), F.col("pivot.component").alias("component_b"),
+                              F.col("pivot.size").alias("size_b"), F.col("pivot.parity").alias("parity_b")))
+        pairs = (members.withColumnsRenamed({"node": "a", "component": "component_a", "size": "size_a", "parity": "parity_a"})
+                 .join(chosen, "bucket").where((F.col("component_a") != F.col("component_b")) & _may_link(percent))
+                 .select("a", "b", "component_a", "component_b").distinct())
         linked = keep(map_arrow(
             pairs.join(texts.withColumnsRenamed({"node": "a", "packed": "packed_a"}), "a")
             .join(texts.withColumnsRenamed({"node": "b", "packed": "packed_b"}), "b"),
@@ -141,7 +163,7 @@ def _linked(docs: DataFrame, buckets: DataFrame, percent: int) -> DataFrame:
         update = F.coalesce("merged", "component")
         known = keep(known.join(merged, "component", "left").select("node", update.alias("component")))
         members = (members.join(chosen.select("bucket", F.col("b").alias("node")), ["bucket", "node"], "anti")
-                   .join(merged, "component", "left").select("bucket", "node", update.alias("component")))
+                   .join(merged, "component", "left").withColumn("component", update).drop("merged"))
         turn += 1
 
 
@@ -154,13 +176,14 @@ def near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
     """
     least = -(-percent // (100 - percent)) if percent < 100 else 1 << 62  # smaller sets only link to equal ones
     sketched = keep(map_arrow(docs.select("doc_id", "text"), _sketches(least),
-                              "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"))
+                              "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, parity array<long>"))
     sets = keep(sketched.where("n_shingles > 0").groupBy("set_a", "set_b")
-                .agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands")))
-    linked = _linked(docs, sets.select(F.explode("bands").alias("bucket"), "node"), percent)
-    classes = (sets.drop("bands").join(linked, "node", "left")
+                .agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("size"), F.first("bands").alias("bands"),
+                     F.first("parity").alias("parity")))
+    linked = _linked(docs, sets, percent)
+    classes = (sets.join(linked, "node", "left")
                .select("set_a", "set_b", F.coalesce("component", "node").alias("component_id")))
-    return (sketched.drop("bands").join(classes, ["set_a", "set_b"], "left")
+    return (sketched.drop("bands", "parity").join(classes, ["set_a", "set_b"], "left")
             .select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id"))
                     .otherwise(F.col("doc_id")).alias("component_id")))
 

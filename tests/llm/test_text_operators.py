@@ -187,3 +187,12 @@ def test_digests_are_of_the_kept_text(spark, tmp_path):
     spark.createDataFrame([(1, text + " tail"), (2, text)], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
     got = {r.doc_id: r.kept_sha256 for r in repeats.repeated_passages(spark, str(tmp_path)).collect()}
     assert got == {1: hashlib.sha256(b"tail").hexdigest(), 2: hashlib.sha256(b"").hexdigest()}
+
+
+def test_parity_bits_never_overstate_differences():
+    rng = np.random.default_rng(3)
+    for size, changed in [(1, 1), (40, 0), (40, 5), (600, 90), (5000, 4000)]:
+        a = rng.integers(0, 2**64, size, dtype=np.uint64)
+        b = np.concatenate([a[changed:], rng.integers(0, 2**64, changed // 2, dtype=np.uint64)])
+        bits = (near_copies.parity(a) ^ near_copies.parity(b)).view(np.uint8)
+        assert np.unpackbits(bits).sum() <= len(np.setxor1d(a, b))
