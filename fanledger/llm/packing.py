@@ -69,9 +69,9 @@ def token_ids(ranks: bytes) -> TokenIds:
 
 
 class Neighbours:
-    """BM25 index over the words of some texts."""
+    """BM25 index over the words of some texts.  A document asks with all its words."""
 
-    def __init__(self, texts: pa.Array, query_terms: int = 32, k1: float = 1.2, b: float = 0.75):
+    def __init__(self, texts: pa.Array, k1: float = 1.2, b: float = 0.75):
         words = split_words(texts, lower=True)
         self.n = n = len(texts)
         doc = np.repeat(np.arange(n), np.diff(words.first))
@@ -88,19 +88,35 @@ class Neighbours:
         shared = found[term] > 1  # a word of one document leads nowhere
         term, self.doc, self.weight = term[shared], doc[shared], weight[shared]
         self.first = np.searchsorted(term, np.arange(len(found) + 1))
-        # Each document asks with its heaviest words.
-        order = np.lexsort((-self.weight, self.doc))
+        order = np.argsort(self.doc, kind="stable")
         self.asks, self.own = term[order], np.searchsorted(self.doc[order], np.arange(n + 1))
-        self.query_terms = query_terms
+        self.open = n
 
     def scores(self, i: int) -> np.ndarray:
-        terms = self.asks[self.own[i]:min(self.own[i + 1], self.own[i] + self.query_terms)]
+        terms = self.asks[self.own[i]:self.own[i + 1]]
         if not len(terms):
             return np.zeros(self.n)
-        spans = [slice(self.first[t], self.first[t + 1]) for t in terms]
+        spans = [slice(a, b) for a, b in zip(self.first[terms].tolist(), self.first[terms + 1].tolist())]
         return np.bincount(np.concatenate([self.doc[s] for s in spans]),
                            np.concatenate([self.weight[s] for s in spans]), minlength=self.n)
 
+    def ranked(self, i: int, open_: np.ndarray) -> Iterator[int]:
+        """The open documents that share words with document ``i``, best first."""
+        left = np.count_nonzero(open_)
+        if left < 0.9 * self.open:  # closed documents leave the lists, so that later sums are shorter
+            stay = open_[self.doc]
+            self.first = np.concatenate([[0], np.cumsum(stay)])[self.first]
+            self.doc, self.weight, self.open = self.doc[stay], self.weight[stay], left
+        scores = self.scores(i)
+        best = np.flatnonzero((scores > 0) & open_)
+        for most in (50, len(best)):  # few are needed as a rule
+            if len(best) > most:
+                top = scores[best] >= np.partition(scores[best], -most)[-most]
+                some, best = best[top], best[~top]
+            else:
+                some, best = best, best[:0]
+            yield from some[np.argsort(-scores[some], kind="stable")].tolist()
+
 
 def fill_sequences(lengths: np.ndarray, index: Neighbours, size: int) -> Iterator[tuple[int, int, int, int, int]]:
     """(document, start, length, sequence, offset) of pieces that cover all documents."""
@@ -127,9 +143,7 @@ def fill_sequences(lengths: np.ndarray, index: Neighbours, size: int) -> Iterato
             if not room:
                 break
             if ranked is None:
-                scores = index.scores(first)
-                best = np.flatnonzero((scores > 0) & open_)
-                ranked = iter(best[np.argsort(-scores[best], kind="stable")].tolist())
+                ranked = index.ranked(first, open_.copy())
             current = next(ranked, None)
             if current is None:  # no relative is left: go on in order
                 rest = np.flatnonzero(open_[seed:])

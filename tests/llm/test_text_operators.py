@@ -8,6 +8,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -130,6 +131,14 @@ def test_packing_covers_every_token_once(docs, rows, nothing):
     assert packing.pack_documents(nothing, packing.default_ranks()).count() == 0
 
 
+def test_neighbours_are_ranked_by_all_shared_words():
+    own = [f"own{i}" for i in range(60)]
+    texts = [" ".join(own + ["far", "near"]), *[" ".join(own)] * 2, *["far and wide"] * 20, "near", *["else"] * 90]
+    index = packing.Neighbours(pa.array(texts))
+    for open_ in (np.arange(len(texts)) > 0, np.arange(len(texts)) > 10):  # also after documents were closed
+        assert list(index.ranked(0, open_)) == [i for i in (1, 2, 23, *range(3, 23)) if open_[i]]
+
+
 def test_word_cache_agrees_on_odd_spacing():
     with open(packing.default_ranks(), "rb") as file:
         coder = packing.TokenIds(file.read(), most=3)
