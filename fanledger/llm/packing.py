@@ -1,6 +1,6 @@
 """Packing documents into training sequences with their lexical neighbours.
 
-Documents are dealt into shards of bounded size.  Each shard holds a BM25 inverted index of its
+Documents are dealt into shards of bounded size, relatives to the same one.  Each shard holds a BM25 inverted index of its
 documents.  A sequence starts with a document not used yet and is filled with the unused
 documents that score best against it; the last one is cut where the sequence is full, and its
 rest starts the next sequence.  So only the last sequence of a shard has room left.
@@ -20,6 +20,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fanledger.llm.relatives import deal_relatives
 from fanledger.llm.storage import corpus_table, ship_package
 from fanledger.llm.words import split_words
 
@@ -166,7 +167,6 @@ def pack_documents(docs: DataFrame, ranks_file: str, size: int = 2048, end_id: i
     with open(ranks_file, "rb") as file:
         ranks = file.read()
     chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
-    shards = chars // shard_chars + 1
 
     def pack(shard: pa.Table) -> pa.Table:
         shard = shard.combine_chunks().sort_by("doc_id")
@@ -183,8 +183,9 @@ def pack_documents(docs: DataFrame, ranks_file: str, size: int = 2048, end_id: i
             "ids": pa.array([ids[d][4 * s:4 * (s + n)] for d, s, n, _, _ in pieces], pa.binary()),
             "doc_tokens": lengths[doc], "sequence_id": base + sequence, "offset": offset})
 
-    return (docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(shards)).alias("shard"))
-            .groupBy("shard").applyInArrow(pack, PIECES))
+    docs = docs.select("doc_id", "text")
+    dealt = docs.withColumn("shard", F.lit(0).cast("bigint")) if chars < shard_chars else deal_relatives(docs, shard_chars)
+    return dealt.groupBy("shard").applyInArrow(pack, PIECES)
 
 
 def default_ranks() -> str:

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from fanledger.llm import credentials, language_model, mixing, near_copies, packing, quality, repeats
+from fanledger.llm import credentials, language_model, mixing, near_copies, packing, quality, relatives, repeats
 
 SCHEMA = "doc_id long, text string, source string, row string, size string"
 
@@ -139,6 +139,21 @@ def test_neighbours_are_ranked_by_all_shared_words():
         assert list(index.ranked(0, open_)) == [i for i in (1, 2, 23, *range(3, 23)) if open_[i]]
 
 
+def test_relatives_are_packed_from_the_same_shard(spark):
+    rng = random.Random(8)
+    texts = [" ".join(f"w{rng.randrange(3000)}" for _ in range(150)) for _ in range(400)]
+    pairs = [(2 * i + j, f"{t} end{j}") for i, t in enumerate(texts) for j in range(2)]
+    pairs += [(None, None), (None, ""), (5000, "two words"), (5000, "two words")]
+    docs = spark.createDataFrame(pairs, "doc_id long, text string").repartition(3)
+    dealt = relatives.deal_relatives(docs, 60_000).collect()
+    assert len(dealt) == len(pairs)
+    shard, sizes = {r.doc_id: r.shard for r in dealt}, Counter()
+    for r in dealt:
+        sizes[r.shard] += len(r.text or "")
+    assert sum(shard[2 * i] == shard[2 * i + 1] for i in range(400)) >= 396
+    assert len(sizes) >= 8 and max(sizes.values()) <= 120_000
+
+
 def test_word_cache_agrees_on_odd_spacing():
     with open(packing.default_ranks(), "rb") as file:
         coder = packing.TokenIds(file.read(), most=3)
