@@ -125,9 +125,11 @@ def find_secrets(docs: DataFrame, least_ratio: float = 0.7) -> DataFrame:
 
 def mask_secrets(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
     """The documents with every found span replaced by ``mask``; overlapping spans get one mask.
-    Documents without secrets, null texts among them, stay as they are."""
-    spans = find_secrets(docs).where("size(spans) > 0").select(
-        F.col("doc_id").alias("found_id"), "spans").dropDuplicates(["found_id"])
+    Documents without secrets, null texts among them, stay as they are.  Spans return to the texts
+    they were found in by a digest of the text, so missing and repeated ids do no harm."""
+    digest = F.sha2(F.col("text"), 256)
+    spans = find_secrets(docs.select(digest.alias("doc_id"), "text")).where("size(spans) > 0").select(
+        F.col("doc_id").alias("found_in"), "spans").dropDuplicates(["found_in"])
 
     def step(state: Column, span: Column) -> Column:
         gap = F.substring(F.col("row.text"), state["at"] + 1, span["start"] - state["at"])
@@ -137,7 +139,7 @@ def mask_secrets(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
 
     text = F.aggregate("spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step,
                        lambda s: F.concat(s["out"], F.substring(F.col("row.text"), s["at"] + 1, F.length("row.text"))))
-    joined = docs.select(F.struct("*").alias("row")).join(spans, F.col("row.doc_id") == F.col("found_id"), "left")
+    joined = docs.select(F.struct("*").alias("row"), digest.alias("digest")).join(spans, F.col("digest") == F.col("found_in"), "left")
     return joined.select(*[F.when(F.col("spans").isNull(), F.col("row.text")).otherwise(text).alias(c)
                            if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
 

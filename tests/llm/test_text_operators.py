@@ -191,6 +191,12 @@ def test_secrets_are_found_and_masked(spark, nothing):
     assert masked.columns == docs.columns and masked.count() == len(rows)
     assert masked.where("doc_id = 100").first().text == "left [secret] right"
     assert credentials.find_secrets(nothing).count() == 0
+    # Made-up secrets in rows without an id and in different texts of one id.
+    texts = [(None, f"password = {draw(24)} a"), (None, "plain b"), (7, f"some words, then token = {draw(24)} c"),
+             (7, f"secret: {draw(24)} and the other words d"), (7, "plain words that have to stay as they are e")]
+    masked = credentials.mask_secrets(spark.createDataFrame(texts, "doc_id long, text string"))
+    assert sorted(r.text for r in masked.collect()) == sorted([
+        "[secret] a", "plain b", "some words, then [secret] c", "[secret] and the other words d", texts[4][1]])
 
 
 def test_mix_meets_its_targets(docs, nothing):
