@@ -189,9 +189,15 @@ def near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
 
 
 def drop_near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
-    """One document of each group of near copies: that with the smallest doc_id."""
-    others = near_copies(docs, percent).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "anti").select(docs.columns)
+    """One row of each group of near copies, repeated rows among them: that with the smallest doc_id,
+    rows without one last.  Rows have a stored key of their own, as ids may be missing or shared."""
+    rows = keep(docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("key")))
+    groups = near_copies(rows.select(F.col("key").alias("doc_id"), "row.text"), percent)
+    ids = rows.select("key", F.col("row.doc_id").alias("id"))
+    first = F.min(F.struct(F.col("id").isNull().alias("missing"), "id", "key"))["key"]
+    kept = (groups.select(F.col("doc_id").alias("key"), "component_id").join(ids, "key")
+            .groupBy("component_id").agg(first.alias("key")).select("key"))
+    return rows.join(kept, "key", "semi").select("row.*")
 
 
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -84,6 +84,13 @@ def test_near_copies_equal_all_pairs(docs, rows, nothing):
     assert near_copies.near_copies(nothing).count() == 0
 
 
+def test_one_row_of_each_group_of_copies_stays(spark):
+    text, other = (" ".join(f"{w}{i}" for i in range(60)) for w in ("a", "b"))
+    rows = [(1, text), (1, text), (2, text + " more"), (2, other), (None, other), (None, other), (None, "alone"), (1, "clean")]
+    kept = near_copies.drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {tuple(r) for r in kept.collect()} == {(1, text), (2, other), (None, "alone"), (1, "clean")} and kept.count() == 4
+
+
 def test_unigram_scores_are_exact_and_states_help_unseen_texts(spark, docs, rows, nothing):
     trained = F.col("doc_id") % 2 == 0
     scores, _ = language_model.language_scores(docs, trained)
