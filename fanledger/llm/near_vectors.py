@@ -74,12 +74,24 @@ def buckets(chosen: np.ndarray) -> np.ndarray:
     return np.concatenate([own, own - first + second], axis=2).view(np.int64)
 
 
+def bucket_keys(x: np.ndarray, lengths: np.ndarray, tables: int, rotations: int) -> np.ndarray:
+    """Bucket keys of vectors that are filled with zeros from their lengths on.  Each is rotated at
+    the width that its own length needs, so it meets its copies whatever vectors are beside it."""
+    widths = 1 << np.maximum(1, np.ceil(np.log2(lengths)).astype(np.int64))
+    keys = np.empty((len(x), tables, 1 + rotations), dtype=np.int64)
+    for width in np.unique(widths):
+        rows = widths == width
+        keys[rows] = buckets(choices(x[rows, :width], tables, rotations))
+    return keys
+
+
 def _spread(tables: int, rotations: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 2000):
                 part = batch.slice(at, 2000)
-                keys = buckets(choices(matrix(part.column("vector")), tables, rotations))
+                vectors = part.column("vector")
+                keys = bucket_keys(matrix(vectors), np.asarray(vectors.value_lengths()), tables, rotations)
                 n, each = len(keys), tables * (1 + rotations)
                 rows = np.repeat(np.arange(n), each)
                 yield pa.RecordBatch.from_arrays(
@@ -144,7 +156,7 @@ def _compare(least: float, tables: int, rotations: int):
             linked = np.unique(name[np.concatenate([a, b])])
             keys = np.zeros((len(nodes), tables, 1 + rotations), dtype=np.int64)
             if len(linked):
-                keys[linked] = buckets(choices(x[index[linked]], tables, rotations))
+                keys[linked] = bucket_keys(x[index[linked]], widths[index[linked]], tables, rotations)
             i, j, first = name[a], name[b], np.ones(len(a), dtype=bool)
             for t in range(tables):
                 meet = (keys[i, t, :1] == keys[j, t]).any(axis=1) | (keys[j, t, :1] == keys[i, t]).any(axis=1)

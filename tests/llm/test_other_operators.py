@@ -3,6 +3,7 @@
 import hashlib
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from fanledger.llm import archives, inner_products, near_vectors
@@ -33,6 +34,17 @@ def test_near_vectors_find_nearly_all_links(spark, monkeypatch):
     assert near_vectors.near_vectors(vectors(spark, x).limit(0)).count() == 0
 
 
+def test_longer_vectors_leave_the_buckets_of_others_alone():
+    x = np.random.default_rng(4).normal(size=(5, 16)).tolist()
+    spread = near_vectors._spread(tables=4, rotations=2)
+
+    def buckets(vectors):
+        batch = pa.record_batch({"node": pa.array(range(len(vectors))), "vector": pa.array(vectors)})
+        return [(r["node"], r["bucket"]) for b in spread(iter([batch])) for r in b.to_pylist() if r["node"] < 5]
+
+    assert buckets(x) == buckets([*x, [1.0] * 17])
+
+
 def test_largest_products_are_exact_with_ties(spark):
     x = np.random.default_rng(2).integers(-3, 4, (300, 16))
     x[:30] *= 4
