@@ -1,9 +1,9 @@
 """A hidden Markov language model over the words of a corpus.
 
 Every word has a smoothed unigram probability, learned from its count in all training texts.  In
-a hidden state the frequent words, the end of a text, and all other words together are more or
-less likely than that by a factor; the factors and the moves between states are trained with
-Baum-Welch.  A text's probability is the exact sum over all state sequences, by the scaled
+a hidden state each word and the end of a text are more or less likely than that by a factor; the
+factors and the moves between states are trained with Baum-Welch.  Tasks hold the factors of the
+most frequent words; those of all others are rows of a table that meet their texts in a join.  A text's probability is the exact sum over all state sequences, by the scaled
 forward recursion.  In every state the probabilities of all words, one unknown word and the end
 add up to 1.
 """
@@ -18,13 +18,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from fanledger.llm.quality import in_fold
 from fanledger.llm.storage import corpus_table, keep, map_arrow
 from fanledger.llm.words import split_words, text_blocks
 
-STATES, OWN_FACTOR, LOOKUP = 6, 1 << 16, 1 << 18  # bounds of what the tasks are sent
+STATES, HELD = 6, 1 << 18  # states, and most words that tasks are sent
+NAMES = [f"s{i}" for i in range(STATES)]
 STRETCH = 512
 END = 0
 
@@ -35,7 +35,7 @@ class Vocabulary:
 
     hashes: np.ndarray
     counts: np.ndarray
-    kinds: np.ndarray  # 1 to n for words with factors of their own, n + 1 for others
+    kinds: np.ndarray  # 1 to n for the words held, n + 1 for others
     texts: int
     tokens: int
     distinct: int
@@ -45,11 +45,10 @@ class Vocabulary:
         return self.tokens + 0.5 * (self.distinct + 1)
 
     def shares(self) -> np.ndarray:
-        """Unigram probability of the end, of each word with its own factors, and of the rest."""
-        out = np.zeros(self.kinds.max(initial=1) + 1)
+        """Unigram probability of the end, of each word held, and of the rest."""
+        out = np.zeros(len(self.kinds) + 2)
         out[END] = (self.texts + 0.5) / self.total
-        own = self.kinds < len(out) - 1
-        out[self.kinds[own]] = (self.counts[own] + 0.5) / self.total
+        out[self.kinds] = (self.counts + 0.5) / self.total
         out[-1] = max(1 - out[:-1].sum(), 0.5 / self.total)
         return out
 
@@ -59,7 +58,7 @@ class Vocabulary:
             return np.zeros(len(hashes), np.int64), np.ones(len(hashes), np.int64)
         at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
         held = self.hashes[at] == hashes
-        return np.where(held, self.counts[at], 0), np.where(held, self.kinds[at], self.kinds.max())
+        return np.where(held, self.counts[at], 0), np.where(held, self.kinds[at], self.kinds.max() + 1)
 
 
 @dataclass
@@ -133,6 +132,42 @@ def _sequences(texts: pa.Array, words: Vocabulary) -> tuple[np.ndarray, np.ndarr
     return (np.insert(kinds, ends, END), split.first + np.arange(len(split.first)), np.insert(counts, ends, words.texts))
 
 
+def _with_rare(batch: pa.RecordBatch, words: Vocabulary, model: Model) -> tuple:
+    """As ``_sequences``, and the block's words that are not held, with a model that has a row for
+    each of them after its own: the factors listed with the texts, or those of unknown words."""
+    split = split_words(batch.column("text"), lower=True)
+    counts, kinds = words.find(split.hashes)
+    others = counts == 0
+    rare, name = np.unique(split.hashes[others], return_inverse=True)
+    found, factors = np.zeros(len(rare), dtype=np.int64), np.repeat(model.factors[-1:], len(rare), axis=0)
+    if "rare" in batch.schema.names:
+        listed = batch.column("rare").flatten()
+        at = np.searchsorted(rare, listed.field("word").to_numpy().view(np.uint64))
+        found[at] = listed.field("n").to_numpy()
+        factors[at] = np.column_stack([listed.field(s).to_numpy() for s in NAMES])
+    counts[others], kinds[others] = found[name], len(model.factors) + name
+    ends = split.first[1:]
+    return (np.insert(kinds, ends, END), split.first + np.arange(len(split.first)), np.insert(counts, ends, words.texts),
+            rare, Model(model.start, model.moves, np.concatenate([model.factors, factors])))
+
+
+def list_rare(docs: DataFrame, words: Vocabulary, rare: DataFrame) -> DataFrame:
+    """``docs`` with the counts and factors of each text's words that tasks do not hold."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_blocks(batches):
+            split = split_words(batch.column("text"), lower=True)
+            others = np.flatnonzero(words.find(split.hashes)[0] == 0)
+            owner = np.searchsorted(split.first, others, side="right") - 1
+            yield pa.RecordBatch.from_arrays([batch.column("text_hash").take(pa.array(owner)),
+                                              pa.array(split.hashes[others].view(np.int64))], ["h", "word"])
+
+    hashed = docs.withColumn("text_hash", F.xxhash64("text"))
+    lists = (map_arrow(hashed.select("text_hash", "text"), run, "h long, word long").distinct().join(rare, "word")
+             .groupBy("h").agg(F.collect_list(F.struct("word", "n", *NAMES)).alias("rare")))
+    return hashed.join(lists, F.col("text_hash") == F.col("h"), "left").drop("h", "text_hash")
+
+
 def _stretches(first: np.ndarray) -> np.ndarray:
     return np.unique(np.concatenate([first, *[np.arange(a, b, STRETCH) for a, b in zip(first[:-1], first[1:])]]))
 
@@ -143,8 +178,8 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], ["word", "n"])
 
 
-def count_words(docs: DataFrame) -> tuple[DataFrame, Vocabulary]:
-    """Counts of all words (as hashes), and the part of them that tasks hold in memory."""
+def count_words(docs: DataFrame) -> Vocabulary:
+    """Totals of all words, and counts of the part of them that tasks hold in memory."""
     counts = keep(map_arrow(docs.select("text"), _count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
     texts = docs.count()
     distinct, tokens = counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
@@ -153,20 +188,35 @@ def count_words(docs: DataFrame) -> tuple[DataFrame, Vocabulary]:
     held, least = 0, math.inf
     for r in sorted(counts.groupBy(level.alias("level")).count().collect(), reverse=True):
         held += r["count"]
-        if held > LOOKUP:
+        if held > HELD:
             break
         least = r.level
     top = counts.where(level >= F.lit(least)).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
     hashes = top.column("word").to_numpy().view(np.uint64)
     order = np.argsort(hashes)
-    kinds = np.minimum(np.arange(1, len(hashes) + 1), min(OWN_FACTOR, len(hashes)) + 1)
-    return counts, Vocabulary(hashes[order], top.column("n").to_numpy()[order], kinds[order], texts,
-                              tokens + texts, distinct + (texts > 0))
+    kinds = np.arange(1, len(hashes) + 1)
+    return Vocabulary(hashes[order], top.column("n").to_numpy()[order], kinds[order], texts,
+                      tokens + texts, distinct + (texts > 0))
+
+
+def rare_factors(sums: DataFrame, words: Vocabulary, model: Model, part: np.ndarray) -> tuple[Model, DataFrame]:
+    """Factors of the words that tasks do not hold, from their expected counts ``sums``, smoothed
+    towards what such words have in common; and the model scaled so that all words add up to 1.
+    A word's expected counts add up to its count."""
+    own = F.lit(0.0) + sum((F.col(s) for s in NAMES), F.lit(0.0))
+    raw = sums.select("word", F.round(own).cast("bigint").alias("n"), *[
+        ((F.col(s) + float(2 * p * c)) / ((own + 2) * float(p))).alias(s) for s, p, c in zip(NAMES, part, model.factors[-1])])
+    total = raw.agg(*[F.coalesce(F.sum((F.col("n") + 0.5) / words.total * F.col(s)), F.lit(0.0)) for s in NAMES]).first()
+    shares = words.shares()
+    scale = shares[:-1] @ model.factors[:-1] + np.array(total) + 0.5 / words.total * model.factors[-1]
+    return (Model(model.start, model.moves, model.factors / scale),
+            raw.select("word", "n", *[(F.col(s) / float(z)).alias(s) for s, z in zip(NAMES, scale)]))
 
 
 def train_states(docs: DataFrame, words: Vocabulary, passes: int = 2, first_texts: int = 2000,
-                 first_passes: int = 15) -> Model:
-    """Baum-Welch over all texts, ``passes`` times.
+                 first_passes: int = 15) -> tuple[Model, DataFrame]:
+    """Baum-Welch over all texts, ``passes`` times: the model, and a table of the factors of all
+    words that tasks do not hold.
 
     It starts from a model fitted to about ``first_texts`` texts of up to 100,000 characters,
     chosen by hash.  For training, long texts are cut into stretches of 512 tokens.
@@ -181,65 +231,55 @@ def train_states(docs: DataFrame, words: Vocabulary, passes: int = 2, first_text
         kinds, first, _ = _sequences(sample, words)
         for _ in range(first_passes):
             model = improved(*expected_counts(kinds, _stretches(first), model), shares)
-    names = [f"s{i}" for i in range(STATES)]
 
     def expect(current: Model):
+        def rows(numbers: np.ndarray, hashes: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([
+                pa.array(numbers.astype(np.int32)), pa.array(hashes.view(np.int64)),
+                *[pa.array(np.ascontiguousarray(sums[:, s], dtype=np.float32)) for s in range(STATES)]], ["row", "word", *NAMES])
+
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            start, moves, emitted = np.zeros(STATES), np.zeros((STATES, STATES)), np.zeros((len(shares), STATES))
+            total = np.zeros((len(shares) + STATES + 1, STATES))
             for batch in text_blocks(batches, limit=2 << 20):
-                kinds, first, _ = _sequences(batch.column("text"), words)
-                for total, part in zip((start, moves, emitted), expected_counts(kinds, _stretches(first), current)):
-                    total += part
-            rows = np.concatenate([emitted, moves, start[None]])
-            some = np.flatnonzero(rows.any(axis=1))
-            yield pa.RecordBatch.from_arrays([pa.array(some.astype(np.int32)), *[
-                pa.array(rows[some, s].astype(np.float32)) for s in range(STATES)]], ["row", *names])
+                kinds, first, _, rare, model = _with_rare(batch, words, current)
+                start, moves, emitted = expected_counts(kinds, _stretches(first), model)
+                own, others = emitted[:len(shares)], emitted[len(shares):]
+                own[-1] += others.sum(axis=0)
+                total += np.concatenate([own, moves, start[None]])
+                yield rows(np.full(len(rare), -1), rare, others)
+            some = np.flatnonzero(total.any(axis=1))
+            yield rows(some, np.zeros(len(some), np.int64), total[some])
         return run
 
+    rare = None
     for _ in range(passes):
-        sums = (map_arrow(docs.select("text"), expect(model), "row int, " + ", ".join(f"{n} float" for n in names))
-                .groupBy("row").agg(*[F.sum(n).alias(n) for n in names]).toArrow())
+        texts = docs.select("text") if rare is None else list_rare(docs.select("text"), words, rare)
+        sums = keep(map_arrow(texts, expect(model), "row int, word long, " + ", ".join(f"{n} float" for n in NAMES))
+                    .groupBy("row", "word").agg(*[F.sum(n).alias(n) for n in NAMES]))
+        held = sums.where("row >= 0").toArrow()
         rows = np.zeros((len(shares) + STATES + 1, STATES))
-        rows[sums.column("row").to_numpy()] = np.column_stack([sums.column(n).to_numpy() for n in names])
-        model = improved(rows[-1], rows[-1 - STATES:-1], rows[:len(shares)], shares)
-    return model
+        rows[held.column("row").to_numpy()] = np.column_stack([held.column(n).to_numpy() for n in NAMES])
+        emitted = rows[:len(shares)]
+        model = improved(rows[-1], rows[-1 - STATES:-1], emitted, shares)
+        size = emitted.sum(axis=0) + 1e-9
+        model, rare = rare_factors(sums.where("row < 0").drop("row"), words, model, size / size.sum())
+    return model, rare
 
 
-def score_texts(docs: DataFrame, counts: DataFrame, words: Vocabulary, model: Model) -> DataFrame:
-    """doc_id, n_tokens, n_known, base_score (unigram) and score: log10 probabilities of whole
-    texts.  Words that tasks do not hold in memory meet their counts in a join."""
-    total = words.total
+def score_texts(docs: DataFrame, words: Vocabulary, model: Model, rare: DataFrame) -> DataFrame:
+    """doc_id, n_tokens, n_known, base_score (unigram) and score: log10 probabilities of whole texts."""
 
-    def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_blocks(batches):
-            kinds, first, counts = _sequences(batch.column("text"), words)
-            held = counts > 0
-            log = np.where(held, np.log10((counts + 0.5) / total), 0.0)
+            kinds, first, counts, _, block_model = _with_rare(batch, words, model)
+            base = np.add.reduceat(np.log10((counts + 0.5) / words.total), first[:-1])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(np.diff(first)), pa.array(np.add.reduceat(held.astype(np.int64), first[:-1])),
-                 pa.array(np.add.reduceat(log, first[:-1])), pa.array(forward(kinds, first, model) / np.log(10))],
-                ["doc_id", "n_tokens", "held", "held_score", "gain"])
+                [batch.column("doc_id"), pa.array(np.diff(first)), pa.array(np.add.reduceat((counts > 0).astype(np.int64), first[:-1])),
+                 pa.array(base), pa.array(base + forward(kinds, first, block_model) / np.log(10))],
+                ["doc_id", "n_tokens", "n_known", "base_score", "score"])
 
-    def others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_blocks(batches):
-            split = split_words(batch.column("text"), lower=True)
-            rare = np.flatnonzero(words.find(split.hashes)[0] == 0)
-            owner = np.searchsorted(split.first, rare, side="right") - 1
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(owner)),
-                                              pa.array(split.hashes[rare].view(np.int64))], ["id", "word"])
-
-    scored = map_arrow(docs, known, "doc_id long, n_tokens long, held long, held_score double, gain double")
-    rare = (map_arrow(docs, others, "id long, word long").join(counts, "word", "left").groupBy("id")
-            .agg(F.count("n").alias("n_rare"),
-                 F.sum(F.log10((F.coalesce("n", F.lit(0)) + 0.5) / total)).alias("rare_score")))
-    # Equal rows share an id, and with it the sums of their rare words.
-    copies = F.count("*").over(Window.partitionBy("doc_id"))
-    zero = F.lit(0.0)
-    base = F.col("held_score") + F.coalesce(F.col("rare_score") / F.col("copies"), zero)
-    return (scored.withColumn("copies", copies).join(rare, F.col("doc_id") == F.col("id"), "left")
-            .select("doc_id", "n_tokens",
-                    (F.col("held") + F.coalesce(F.col("n_rare") / F.col("copies"), zero)).cast("bigint").alias("n_known"),
-                    base.alias("base_score"), (base + F.col("gain")).alias("score")))
+    return map_arrow(list_rare(docs, words, rare), run,
+                     "doc_id long, n_tokens long, n_known long, base_score double, score double")
 
 
 def language_scores(docs: DataFrame, training: Column) -> tuple[DataFrame, Vocabulary]:
@@ -250,8 +290,8 @@ def language_scores(docs: DataFrame, training: Column) -> tuple[DataFrame, Vocab
     """
     docs = docs.select("doc_id", "text")
     learned = docs.where(training)
-    counts, words = count_words(learned)
-    return score_texts(docs, counts, words, train_states(learned, words)), words
+    words = count_words(learned)
+    return score_texts(docs, words, *train_states(learned, words)), words
 
 
 def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:

@@ -108,6 +108,32 @@ def test_unigram_scores_are_exact_and_states_help_unseen_texts(spark, docs, rows
     assert language_model.language_scores(nothing, trained)[0].count() == 0
 
 
+def test_words_that_tasks_do_not_hold_learn_their_states(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "HELD", 10)
+    rng = random.Random(2)
+    rows = []
+    for i in range(400):  # few frequent words tell the two kinds of training text apart, none the others
+        kind = "ab"[i // 2 % 2]
+        often = [] if i % 2 else rng.choices([f"{kind}{j}" for j in range(3)], k=40)
+        text = often + [f"{kind}rare{rng.randrange(60)}" for _ in range(30)]
+        rng.shuffle(text)
+        rows.append((i, " ".join(text)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    trained = F.col("doc_id") % 2 == 0
+    learned = docs.where(trained)
+    words = language_model.count_words(learned)
+    assert 0 < len(words.hashes) <= 10
+    model, rare = language_model.train_states(learned, words)
+    assert rare.count() + len(words.hashes) == words.distinct - 1 == 126
+    count = Counter(w for i, t in rows if i % 2 == 0 for w in t.split())
+    assert sum(r.n for r in rare.collect()) + words.counts.sum() == sum(count.values())
+    shares = [(r.n + 0.5) / words.total * np.array([r[s] for s in language_model.NAMES]) for r in rare.collect()]
+    whole = words.shares()[:-1] @ model.factors[:-1] + sum(shares) + 0.5 / words.total * model.factors[-1]
+    assert whole == pytest.approx(np.ones(language_model.STATES))
+    gain = language_model.score_texts(docs, words, model, rare).where(~trained).agg(F.avg(F.col("score") - F.col("base_score"))).first()[0]
+    assert gain > 5
+
+
 def test_state_probabilities_add_up_to_one():
     shares = np.array([0.1, 0.5, 0.3, 0.1])
     rng = np.random.default_rng(0)
