@@ -36,15 +36,19 @@ def phrase_counts(docs: DataFrame, longest: int, least: int) -> DataFrame:
     """lang, phrase and f for all phrases of up to ``longest`` words found ``least`` times or more,
     and with an empty phrase the number of words of each language."""
     names = [f"w{i + 1}" for i in range(longest)]
-    windows = word_windows(docs, longest).groupBy("lang", *names).agg(F.count("*").alias("f"))
-    shorter = (windows.rollup("lang", *names[:-1]).agg(F.sum("f").alias("f"))
-               .where("lang is not null"))
+    # Windows meet as one string each, in order, since that takes the least room in the shuffle.
+    joined = word_windows(docs, longest).select("lang", F.concat_ws(" ", *names).alias("window"))
+    counted = joined.sortWithinPartitions("lang", "window").groupBy("lang", "window").agg(F.count("*").alias("f"))
+    word = F.split("window", " ")
+    windows = counted.select("lang", "window", "f", *[word[i].alias(name) for i, name in enumerate(names)])
+    shorter = windows.rollup("lang", *names[:-1]).agg(F.sum("f").alias("f")).where("lang is not null")
     # A phrase ends where summing begins; rows that end in padding repeat a shorter phrase.
     last = F.coalesce(*reversed([F.col(n) for n in names[:-1]]), F.lit("all"))
     shorter = shorter.where((last != "") & ((F.col("f") >= least) | F.col("w1").isNull()))
-    top = windows.where((F.col(names[-1]) != "") & (F.col("f") >= least))
+    # Asking for both at once keeps the count itself the same for both uses, so it is made once.
+    full = windows.where(F.when(~F.col("window").endswith(" "), F.col("f")) >= least)
     return (shorter.select("lang", F.concat_ws(" ", *names[:-1]).alias("phrase"), "f")
-            .unionByName(top.select("lang", F.concat_ws(" ", *names).alias("phrase"), "f")))
+            .unionByName(full.select("lang", F.col("window").alias("phrase"), "f")))
 
 
 def _parts(words: Column, longest: int) -> Column:
