@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fanledger.functions.rules import (
-    FEE_RATE, is_active_status, lit_date, month_label, status_is, with_tax,
+    AS_OF, FEE_RATE, is_active_status, lit_date, month_label, status_is, with_tax,
 )
 from fanledger.plans.marts import invoice_creators, subscription_tiers
 from fanledger.sources.store import read_back, store_folder, write_replace
@@ -422,3 +422,16 @@ def creator_refund_exposure(spark: SparkSession, source: str | Tables) -> DataFr
             .groupBy("creator_id")
             .agg(F.count(F.lit(1)).alias("invoices"),
                  F.sum("total").cast("decimal(20,2)").alias("exposure")))
+
+
+def payments_at_risk(spark: SparkSession, source: str | Tables, as_of: _dt.datetime = AS_OF) -> DataFrame:
+    """Per creator: active subscriptions, those whose subscriber has no card valid at the next monthly
+    billing (a month after ``as_of``), those with no card at all, and what the former owe with tax."""
+    t = Tables.of(spark, source)
+    cards = t.payment_methods.groupBy("user_id").agg(F.max("expires_on").alias("valid_until"), F.lit(True).alias("has_card"))
+    active = subscription_tiers(t).where("active").select("user_id", "creator_id", with_tax("agreed_price")[1].alias("due"))
+    at_risk = F.col("valid_until").isNull() | (F.col("valid_until") < F.add_months(lit_date(as_of), 1))
+    return (active.join(cards, "user_id", "left").groupBy("creator_id")
+            .agg(F.count(F.lit(1)).alias("active_subscriptions"), F.count_if(at_risk).alias("at_risk"),
+                 F.count_if(F.col("has_card").isNull()).alias("without_card"),
+                 F.coalesce(F.sum(F.when(at_risk, F.col("due"))), F.lit(0)).cast("decimal(20,2)").alias("amount_at_risk")))

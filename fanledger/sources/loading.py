@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from fanledger.functions.rules import (
     AS_OF, canonical_content_type, canonical_resolution, canonical_status, email_is_valid, lit_ts,
 )
-from fanledger.sources.schemas import ENUMS, NON_NEGATIVE, SCHEMAS
-from fanledger.sources.tables import read_table
+from fanledger.sources.schemas import CONTENT_LENGTHS, CONTENT_PARENTS, ENUMS, NON_NEGATIVE, SCHEMAS
+from fanledger.sources.tables import Tables, read_table
 
 # Columns that may be null on load (registered_at defaults to the load time).
 LOAD_NULLABLE = {"subscriptions": {"renewal_date"}, "comments": {"parent_id"},
-                 "users": {"registered_at"}}
+                 "users": {"registered_at"}, "images": {"alt_text"}}
 _CANONICAL = {"status": canonical_status, "content_type": canonical_content_type,
               "resolution": canonical_resolution}
 
@@ -57,3 +57,15 @@ def load_table(spark: SparkSession, folder: str, name: str,
     (canonical enums; a missing registration time set to ``as_of``), plus
     the name of the first load rule each row breaks, null for clean rows."""
     return typed_rows(read_table(spark, folder, name), name, as_of)
+
+
+def content_rows(t: Tables, table: str) -> DataFrame:
+    """Rows of payment methods, texts or images with ``quarantine_rule``: the first rule a row breaks
+    (a required column is null, a text is too long, or its user or post is missing), else null."""
+    column, parent = CONTENT_PARENTS[table]
+    parents = t[parent].select(F.col("id").alias(column), F.lit(True).alias("_known")).where(f"{column} is not null").distinct()
+    rule = load_rule(table)
+    for name, most in CONTENT_LENGTHS[table].items():
+        rule = F.coalesce(rule, F.when(F.length(name) > most, F.lit(f"length:{name}")))
+    rule = F.coalesce(rule, F.when(F.col("_known").isNull(), F.lit(f"missing:{parent}")))
+    return t[table].join(parents, column, "left").select(*t[table].columns, rule.alias("quarantine_rule"))

@@ -100,6 +100,16 @@ MAX_LENGTHS: dict[str, dict[str, int]] = {
     "tags": {"name": 30},
 }
 
+# The same for payment methods and post content, whose load checks lengths and parents as well.
+CONTENT_LENGTHS: dict[str, dict[str, int]] = {
+    "payment_methods": {"last4": 4, "brand": 30, "holder": 30},
+    "texts": {"free_summary": 500},
+    "images": {"format": 30, "alt_text": 255, "image_url": 100},
+}
+CONTENT_PARENTS: dict[str, tuple[str, str]] = {  # column -> parent table with that id
+    "payment_methods": ("user_id", "users"), "texts": ("post_id", "posts"), "images": ("post_id", "posts"),
+}
+
 # Money columns that must not be negative.
 NON_NEGATIVE: dict[str, list[str]] = {
     "tiers": ["price"],
