@@ -19,7 +19,7 @@ from fanledger.sources.tables import Tables
 
 
 # Version of the stored layouts; a change of layout starts new stores.
-STORE_LAYOUT = "layout-2"
+STORE_LAYOUT = "layout-3"
 
 
 def store_folder(spark: SparkSession, source: "str | Tables", job: str) -> str:
