@@ -262,18 +262,21 @@ def creator_tier_revenue_mix(spark: SparkSession, source: str | Tables) -> DataF
 
 
 def billing_delays(spark: SparkSession, source: str | Tables, late_days: int = 7) -> DataFrame:
-    """Per creator: invoices issued more than ``late_days`` days after their
-    scheduled date, where the k-th invoice of a subscription (by issue time)
-    is due k-1 calendar months after its start date.  Counts invoices,
-    late ones and the mean delay in days over the late ones.
+    """Per creator: invoices issued more than ``late_days`` days after they were
+    due.  Counts invoices, late ones and the mean delay in days over the late ones.
+
+    An invoice is due on the date its transaction code starts with.  Codes in
+    an older form have none; there the k-th invoice of a subscription (by issue
+    time) is taken as due k-1 calendar months after its start date.
 
     The numbering window holds one subscription's invoices, which the
     monthly billing bounds by the subscription's age in months."""
     t = Tables.of(spark, source)
-    inv = invoice_creators(t)
+    inv = invoice_creators(t, extra=["transaction_code"])
     starts = t.subscriptions.select(F.col("id").alias("subscription_id"), "start_date")
+    coded = F.try_to_timestamp(F.regexp_extract("transaction_code", r"^(\d{8})-", 1), F.lit("yyyyMMdd")).cast("date")
     w = Window.partitionBy("subscription_id").orderBy("issued_at", "id")
-    due = F.add_months("start_date", F.row_number().over(w) - 1)
+    due = F.coalesce(coded, F.add_months("start_date", F.row_number().over(w) - 1))
     delays = (inv.join(starts, "subscription_id")
               .withColumn("delay_days", F.datediff(F.to_date("issued_at"), due)))
     return (delays.groupBy("creator_id")

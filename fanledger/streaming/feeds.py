@@ -9,12 +9,9 @@ available input (``availableNow``) and returns its result table read back.
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fanledger.functions.rules import lit_ts
 from fanledger.sources.schemas import SCHEMAS
 from fanledger.sources.store import exists, read_back, store_folder
 from fanledger.sources.tables import Tables
@@ -187,77 +184,62 @@ def stream_post_engagement_totals(spark: SparkSession, source: str | Tables,
 
 # --- watermarked ten-minute comment counts ----------------------------------
 
-_COMMENT_ROWS = ("id bigint, post_id bigint, created_at timestamp_ntz, window_start timestamp_ntz, "
-                 "window_month string, batch_id bigint")
-_PROGRESS = "batch_id bigint, max_seen timestamp_ntz"
-
-
-def _watermarked_batch(spark: SparkSession, out: str, window_minutes: int, delay_seconds: int):
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        # Watermark: the newest comment time seen in earlier batches, less
-        # the allowed delay.  Only earlier batches count, so a replay of
-        # this batch sees the same watermark.
-        earlier = None
-        if exists(spark, f"{out}/progress"):
-            earlier = (spark.read.schema(_PROGRESS).parquet(f"{out}/progress")
-                       .filter(F.col("batch_id") < batch_id).agg(F.max("max_seen")).first()[0])
-        rows = batch.select("id", "post_id", "created_at").filter(F.col("id").isNotNull())
-        if earlier is not None:
-            limit = earlier - _dt.timedelta(seconds=delay_seconds)
-            rows = rows.filter(F.col("created_at") >= lit_ts(limit))
-        width = f"{int(window_minutes)} minutes"
-        rows = (rows.dropDuplicates(["id"])
-                .withColumn("window_start", F.window("created_at", width).start.cast("timestamp_ntz"))
-                .withColumn("window_month", F.date_format("window_start", "yyyy-MM"))
-                .withColumn("batch_id", F.lit(batch_id).cast("bigint")))
-        if exists(spark, f"{out}/rows"):
-            # Repeated deliveries already kept by an earlier batch.
-            seen = (spark.read.schema(_COMMENT_ROWS).parquet(f"{out}/rows")
-                    .filter(F.col("batch_id") < batch_id).select("id", "window_month"))
-            rows = rows.join(seen, ["id", "window_month"], "left_anti")
-        rows = rows.persist()
-        (rows.hint("rebalance", "window_month").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy("window_month", "batch_id").parquet(f"{out}/rows"))
-        seen_now = batch.agg(F.max("created_at")).first()[0]
-        newest = max([x for x in [earlier, seen_now] if x is not None], default=None)
-        (spark.createDataFrame([(batch_id, newest)], _PROGRESS).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{out}/progress"))
-        # The months a batch touches: at most one row per calendar month.
-        months = [r[0] for r in rows.select("window_month").distinct().collect()]
-        rows.unpersist()
-        if not months:
-            return
-        kept = (spark.read.schema(_COMMENT_ROWS).parquet(f"{out}/rows")
-                .filter(F.col("window_month").isin(months)))
-        counts = (kept.groupBy("post_id", "window_start", "window_month")
-                  .agg(F.count(F.lit(1)).alias("comments"))
-                  .withColumn("window_end", F.col("window_start") + F.expr(f"INTERVAL {int(window_minutes)} MINUTES")))
-        (counts.hint("rebalance", "window_month").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy("window_month").parquet(f"{out}/windows"))
-    return handle
-
-
 def stream_comments_watermarked(spark: SparkSession, source: str | Tables,
                                 window_minutes: int = 10, watermark_seconds: int = 86400,
                                 out: str | None = None,
                                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Per-post comment counts in ten-minute windows from the comment
-    stream, discarding comments that arrive more than a day behind.
-
-    The watermark of a micro-batch is the newest created_at of the earlier
-    batches less one day; comments older than it are discarded, so a late
-    delivery never reopens an old window.  Repeated deliveries of an id are
-    counted once.  Kept comments are staged by (window month, batch) and the
-    touched months recounted, so a micro-batch replayed after a restart
-    rewrites its own rows and sees the same watermark."""
+    stream, discarding comments that arrive too late.
+
+    Spark's watermark trails the newest created_at by ``watermark_seconds``.
+    Comments within the delay are always counted, once per id; older ones are
+    dropped once the watermark has passed them, and so is the state of their
+    windows.  Each micro-batch appends the windows it changed."""
     folder = _folder(source)
     out = out or store_folder(spark, source, "stream_comments_watermarked")
-    feed = read_feed(spark, folder, "comments", max_files_per_trigger)
-    _run(feed.writeStream.foreachBatch(_watermarked_batch(spark, out, window_minutes, watermark_seconds)),
+    counts = (read_feed(spark, folder, "comments", max_files_per_trigger)
+              .select("id", "post_id", F.col("created_at").cast("timestamp").alias("at"))
+              .withWatermark("at", f"{int(watermark_seconds)} seconds").dropDuplicatesWithinWatermark(["id"])
+              .groupBy("post_id", F.window("at", f"{int(window_minutes)} minutes").alias("w")).count())
+    columns = ["post_id", F.col("w.start").cast("timestamp_ntz").alias("window_start"),
+               F.col("w.end").cast("timestamp_ntz").alias("window_end"), F.col("count").alias("comments")]
+    _run(counts.writeStream.outputMode("update").foreachBatch(_append_updates(f"{out}/updates", columns)),
          f"{out}/_checkpoint")
-    if not exists(spark, f"{out}/windows"):
-        return spark.createDataFrame(
-            [], "post_id bigint, window_start timestamp_ntz, window_end timestamp_ntz, comments bigint")
-    return read_back(spark, f"{out}/windows").select("post_id", "window_start", "window_end", "comments")
+    schema = "post_id bigint, window_start timestamp_ntz, window_end timestamp_ntz, comments bigint"
+    if not exists(spark, f"{out}/updates"):
+        return spark.createDataFrame([], schema)
+    # A window's count only grows, so its latest count is its largest.
+    return (spark.read.schema(schema + ", batch_id bigint").parquet(f"{out}/updates")
+            .groupBy("post_id", "window_start", "window_end").agg(F.max("comments").alias("comments")))
+
+
+# --- quick replies ------------------------------------------------------------
+
+def stream_quick_replies(spark: SparkSession, source: str | Tables, within_hours: int = 24,
+                         late_by: str | None = None, out: str | None = None,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Replies written within a day of the comment they answer, found while
+    comments stream in, to show where conversations are alive.
+
+    Two readings of the feed meet in a stream-to-stream join on the parent and
+    the time between the two comments, so a reply may arrive before its parent.
+    By default nothing is dropped for lateness and Spark keeps all comments as
+    state.  With ``late_by`` (for example "10 days") comments may arrive that
+    much late, and older ones leave the state."""
+    folder = _folder(source)
+    out = out or store_folder(spark, source, "stream_quick_replies")
+
+    def comments(at: str) -> DataFrame:
+        feed = (read_feed(spark, folder, "comments", max_files_per_trigger)
+                .select("id", "parent_id", "post_id", F.col("created_at").cast("timestamp").alias(at)))
+        return feed.withWatermark(at, late_by) if late_by else feed
+
+    replies = comments("replied").where("parent_id is not null and parent_id != id").withColumnRenamed("id", "reply_id")
+    parents = comments("answered").select(F.col("id").alias("parent_key"), "answered")
+    found = replies.join(parents, (F.col("parent_id") == F.col("parent_key")) & (F.col("replied") >= F.col("answered"))
+                         & (F.col("replied") <= F.col("answered") + F.expr(f"INTERVAL {int(within_hours)} HOURS")))
+    rows = found.select("reply_id", "parent_id", "post_id", F.col("answered").cast("timestamp_ntz").alias("parent_at"),
+                        F.col("replied").cast("timestamp_ntz").alias("replied_at"))
+    _run(rows.writeStream.outputMode("append").format("parquet").option("path", f"{out}/replies"), f"{out}/_checkpoint")
+    # Copies of a comment join as often as they are delivered.
+    return spark.read.schema(rows.schema).parquet(f"{out}/replies").dropDuplicates(["reply_id"])

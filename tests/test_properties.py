@@ -9,7 +9,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from fanledger.operators import billing, churn, engagement, ingest, sketches, threads
+from fanledger.operators import billing, churn, engagement, ingest, reach, sketches, threads
 from fanledger.plans.ids import assign_ids
 from fanledger.sources.tables import Tables
 from fanledger.streaming import feeds
@@ -253,22 +253,77 @@ def test_threads_resolve_long_chains(spark):
     assert len(got) == 301
 
 
+def comment_feed(spark, folder, *deliveries):
+    """Made-up comments (id, time, parent), one file per delivery."""
+    for rows in deliveries:
+        frame(spark, "comments", [{"id": i, "user_id": i, "post_id": 7, "parent_id": parent, "created_at": dt.datetime.fromisoformat(at)}
+                                  for i, at, parent in rows]).coalesce(1).write.mode("append").parquet(f"{folder}/comments.parquet")
+    return str(folder)
+
+
 def test_watermark_discards_comments_a_day_late(spark, tmp_path):
-    # Made-up comment feed in two deliveries; the second carries one comment
-    # two days older than the newest comment already seen.
-    first = frame(spark, "comments", [
-        {"id": 1, "user_id": 1, "post_id": 7, "created_at": dt.datetime(2026, 3, 10, 12, 1)},
-        {"id": 2, "user_id": 2, "post_id": 7, "created_at": dt.datetime(2026, 3, 10, 12, 4)}])
-    second = frame(spark, "comments", [
-        {"id": 3, "user_id": 3, "post_id": 7, "created_at": dt.datetime(2026, 3, 8, 9, 0)},
-        {"id": 4, "user_id": 4, "post_id": 7, "created_at": dt.datetime(2026, 3, 10, 12, 8)},
-        {"id": 2, "user_id": 2, "post_id": 7, "created_at": dt.datetime(2026, 3, 10, 12, 4)}])
-    feed = tmp_path / "feed"
-    first.coalesce(1).write.parquet(str(feed / "comments.parquet"))
-    second.coalesce(1).write.mode("append").parquet(str(feed / "comments.parquet"))
-    got = feeds.stream_comments_watermarked(spark, str(feed), out=str(tmp_path / "w"), max_files_per_trigger=1)
+    # The watermark that the first delivery sets applies from the third on.
+    feed = comment_feed(
+        spark, tmp_path / "feed",
+        [(1, "2026-03-10 12:01", None), (2, "2026-03-10 12:04", None)],
+        [(4, "2026-03-10 12:08", None), (2, "2026-03-10 12:04", None), (5, "2026-03-09 13:00", None)],
+        [(3, "2026-03-08 09:00", None), (6, "2026-03-09 13:05", None)])
+    got = feeds.stream_comments_watermarked(spark, feed, out=str(tmp_path / "w"), max_files_per_trigger=1)
     rows = sorted((r.window_start, r.comments) for r in got.collect())
-    assert rows == [(dt.datetime(2026, 3, 10, 12, 0), 3)]
+    assert rows == [(dt.datetime(2026, 3, 9, 13, 0), 2), (dt.datetime(2026, 3, 10, 12, 0), 3)]
+
+
+def test_quick_replies_arrive_in_any_order(spark, tmp_path):
+    deliveries = [[(2, "2026-03-02 10:00", 1), (3, "2026-03-02 10:00:01", 1), (4, "2026-03-01 09:59", 1), (9, "2026-03-01 10:00", 9)],
+                  [(1, "2026-03-01 10:00", None), (5, "2026-03-01 10:00", 1), (6, "2026-03-02 08:00", 99)],
+                  [(1, "2026-03-01 10:00", None), (7, "2026-03-02 11:00", 2), (2, "2026-03-02 10:00", 1)]]
+    for name, order in (("a", deliveries), ("b", deliveries[::-1])):
+        feed = comment_feed(spark, tmp_path / name, *order)
+        for _ in range(2):  # the second run finds nothing new
+            got = feeds.stream_quick_replies(spark, feed, out=str(tmp_path / f"out_{name}"), max_files_per_trigger=1)
+            assert sorted((r.reply_id, r.parent_id) for r in got.collect()) == [(2, 1), (5, 1), (7, 2)]
+
+
+def test_quick_replies_forget_old_comments_when_told_to(spark, tmp_path):
+    feed = comment_feed(spark, tmp_path / "feed", [(1, "2026-03-01 10:00", None)],
+                        [(2, "2026-04-01 10:00", None), (3, "2026-04-01 11:00", 2)], [(5, "2026-04-01 12:00", None)],
+                        [(4, "2026-03-01 11:00", 1)])
+    kept = {late_by: {r.reply_id for r in feeds.stream_quick_replies(
+        spark, feed, late_by=late_by, out=str(tmp_path / f"o{late_by}"), max_files_per_trigger=1).collect()} for late_by in (None, "2 days")}
+    assert kept == {None: {3, 4}, "2 days": {3}}
+
+
+def test_an_invoice_over_a_month_late_is_not_taken_for_the_next(spark):
+    codes = ["20260101-1-1-1-7", "20260201-1-1-1-7", "20260301-1-1-1-7", "old form"]
+    issued = ["2026-01-01", "2026-03-20", "2026-03-01", "2026-04-01"]
+    t = tables(spark, tiers=[dict(id=1, creator_id=7)], subscriptions=[dict(id=1, user_id=1, tier_id=1, start_date=dt.date(2026, 1, 1))],
+               invoices=[dict(id=i, subscription_id=1, transaction_code=c, issued_at=dt.datetime.fromisoformat(at))
+                         for i, (c, at) in enumerate(zip(codes, issued))])
+    assert [tuple(r) for r in billing.billing_delays(spark, t).collect()] == [(7, 4, 1, 47.0)]
+
+
+def test_reach_of_any_range_is_close_and_late_rows_count(spark, data_root, tmp_path):
+    t, out = Tables.of(spark, os.path.join(data_root, "sf0.1")), str(tmp_path / "reach")
+    ranges = [*reach.RANGES, (dt.date(2022, 1, 1), dt.date(2026, 7, 15))]
+    touches = (t.comments.select("user_id", "post_id", F.to_date("created_at").alias("day"))
+               .unionByName(t.reactions.select("user_id", "post_id", F.to_date("reacted_at").alias("day")))
+               .join(t.posts.select(F.col("id").alias("post_id"), "creator_id"), "post_id").distinct().cache())
+    exact = {}
+    for a, b in ranges:
+        rows = touches.where(F.col("day").between(a, b)).groupBy("creator_id").agg(F.countDistinct("user_id").alias("n")).collect()
+        exact |= {(a, b, r.creator_id): r.n for r in rows}
+    got = {(r.start_date, r.end_date, r.creator_id): r.reach for r in reach.creator_reach_by_dates(spark, t, ranges, out).collect()}
+    assert got.keys() == exact.keys()
+    close = [abs(got[k] - n) <= (5 if n < 100 else 0.05 * n) for k, n in exact.items()]
+    assert sum(close) >= 0.95 * len(close) and max(exact.values()) > 3000
+    creator = next(iter(exact))[2]
+    post = t.posts.where(F.col("creator_id") == creator).first().id
+    late = t.with_table("comments", frame(spark, "comments", [{"id": -u, "user_id": -u, "post_id": post, "created_at": dt.datetime(2021, 5, 1)}
+                                                              for u in (1, 2, 2)]))
+    day = [(dt.date(2021, 5, 1), dt.date(2021, 5, 1))]
+    assert [tuple(r)[2:] for r in reach.creator_reach_by_dates(spark, late, day, out).collect()] == [(creator, 2)]
+    stored = reach.daily_reach(spark, out)
+    assert len(stored.parts()) == 1 and stored.read().groupBy("creator_id", "day").count().where("count > 1").isEmpty()
 
 
 def test_streams_over_several_deliveries_equal_the_batch_answer(spark, tmp_path):
