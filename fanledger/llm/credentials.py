@@ -113,8 +113,10 @@ def find_secrets(docs: DataFrame, least_ratio: float = 0.7) -> DataFrame:
     and empty texts have no spans; repeated rows are scanned each.
     """
     scanned = keep(scan_patterns(docs))
-    ratio = train_ratio(labelled_samples(docs, scanned))
+    return _with_likely(scanned, train_ratio(labelled_samples(docs, scanned)), least_ratio)
 
+
+def _with_likely(scanned: DataFrame, ratio: Column, least_ratio: float) -> DataFrame:
     def likely(t: Column) -> Column:
         total = F.aggregate(_steps(t["token"]), F.lit(0.0), lambda s, i: s + ratio[i])
         return total >= least_ratio * (F.length(t["token"]) - 1)
@@ -123,13 +125,13 @@ def find_secrets(docs: DataFrame, least_ratio: float = 0.7) -> DataFrame:
     return scanned.select("doc_id", "base", F.array_sort(F.concat("base", added)).alias("spans"))
 
 
-def mask_secrets(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
+def mask_secrets(docs: DataFrame, mask: str = "[secret]", least_ratio: float = 0.7) -> DataFrame:
     """The documents with every found span replaced by ``mask``; overlapping spans get one mask.
-    Documents without secrets, null texts among them, stay as they are.  Spans return to the texts
-    they were found in by a digest of the text, so missing and repeated ids do no harm."""
-    digest = F.sha2(F.col("text"), 256)
-    spans = find_secrets(docs.select(digest.alias("doc_id"), "text")).where("size(spans) > 0").select(
-        F.col("doc_id").alias("found_in"), "spans").dropDuplicates(["found_in"])
+    Documents without secrets, null texts among them, stay as they are.  Every row is scanned twice,
+    to train the models and to mask it, which is cheaper than moving its text to spans found before."""
+    ratio = train_ratio(labelled_samples(docs, scan_patterns(docs)))
+    rows = scan_patterns(docs.select(F.struct("*").alias("doc_id"), "text"))
+    found = _with_likely(rows, ratio, least_ratio).select(F.col("doc_id").alias("row"), "spans")
 
     def step(state: Column, span: Column) -> Column:
         gap = F.substring(F.col("row.text"), state["at"] + 1, span["start"] - state["at"])
@@ -139,9 +141,8 @@ def mask_secrets(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
 
     text = F.aggregate("spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step,
                        lambda s: F.concat(s["out"], F.substring(F.col("row.text"), s["at"] + 1, F.length("row.text"))))
-    joined = docs.select(F.struct("*").alias("row"), digest.alias("digest")).join(spans, F.col("digest") == F.col("found_in"), "left")
-    return joined.select(*[F.when(F.col("spans").isNull(), F.col("row.text")).otherwise(text).alias(c)
-                           if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
+    return found.select(*[F.when(F.size("spans") == 0, F.col("row.text")).otherwise(text).alias(c)
+                          if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def _listing(spans: str) -> Column:

@@ -67,7 +67,7 @@ def mixture_plan(sized: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most_
     for level in range(LEVELS):
         below = LEVEL_BITS * (LEVELS - 1 - level)
         docs = sized.select(F.col("source").alias("s"), "size", _hash("doc_id").alias("h"))
-        edge = (docs.join(edge, F.col("s").eqNullSafe(F.col("source")))
+        edge = (docs.join(F.broadcast(edge), F.col("s").eqNullSafe(F.col("source")))
                 .where(F.shiftright("h", below + LEVEL_BITS) == F.col("prefix"))
                 .groupBy("source", "rest", F.shiftright("h", below).alias("bucket"))
                 .agg(F.sum("size").alias("n"))
@@ -82,13 +82,13 @@ def mixture_plan(sized: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most_
 
 def apply_mixture(sized: DataFrame, plan: DataFrame) -> DataFrame:
     """``sized`` with source_size, target and taken: the words the mix takes of each document,
-    repeats counted.  The document at the threshold gives only the words still missing."""
+    repeats counted.  The document at the threshold is taken whole if that comes nearer to the target."""
     p = plan.withColumnRenamed("source", "plan_source")
     once_more = (F.when(F.col("h") < F.col("threshold"), F.col("size"))
-                 .when(F.col("h") == F.col("threshold"), F.round(F.col("size") * F.col("part")).cast("bigint"))
+                 .when(F.col("h") == F.col("threshold"), F.when(F.col("part") >= 0.5, F.col("size")).otherwise(0))
                  .otherwise(0))
     return (sized.withColumn("h", _hash("doc_id"))
-            .join(p, F.col("source").eqNullSafe(F.col("plan_source")))
+            .join(F.broadcast(p), F.col("source").eqNullSafe(F.col("plan_source")))
             .withColumn("taken", (F.col("passes") * F.col("size") + once_more).cast("bigint"))
             .drop("h", "plan_source", "passes", "threshold", "part"))
 
@@ -96,21 +96,15 @@ def apply_mixture(sized: DataFrame, plan: DataFrame) -> DataFrame:
 def mix_documents(docs: DataFrame, **options) -> DataFrame:
     """The mixed corpus: every document as often as the mix takes it, with its own columns.
 
-    A document taken in part keeps its first words, joined by single spaces.  Documents without words, null texts
-    included, carry no weight and appear once if their source is taken at all.
+    Documents without words, null texts included, carry no weight and appear once if their source is
+    taken at all.
     """
     sized = docs.select("doc_id", "source", word_count("text").alias("size"))
     plan = keep(mixture_plan(keep(sized), **options))
     rows = docs.select("doc_id", "source", word_count("text").alias("size"), F.struct("*").alias("row"))
-    copies = apply_mixture(rows, plan).withColumn(
-        "left", F.when(F.col("size") == 0, F.array(F.lit(0)))
-        .otherwise(F.transform(F.sequence(F.lit(0), F.floor((F.col("taken") - 1) / F.col("size"))),
-                               lambda i: F.least(F.col("taken") - i * F.col("size"), F.col("size")))))
-    copies = (copies.where("(size = 0 and target > 0) or taken > 0")
-              .select("row", "size", F.explode("left").alias("words")))
-    first = F.array_join(F.slice(F.regexp_extract_all("row.text", F.lit(WORD), F.lit(0)), 1, F.col("words").cast("int")), " ")
-    text = F.when(F.col("words") < F.col("size"), first).otherwise(F.col("row.text"))
-    return copies.select(*[text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
+    times = F.when(F.col("size") == 0, (F.col("target") > 0).cast("int")).otherwise((F.col("taken") / F.col("size")).cast("int"))
+    copies = apply_mixture(rows, plan).select("row", F.explode(F.array_repeat(F.lit(0), times)))
+    return copies.select("row.*")
 
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:

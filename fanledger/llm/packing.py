@@ -20,7 +20,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fanledger.llm.relatives import deal_relatives
+from fanledger.llm.relatives import deal_relatives, row_size
 from fanledger.llm.storage import corpus_table, ship_package
 from fanledger.llm.words import split_words
 
@@ -166,7 +166,7 @@ def pack_documents(docs: DataFrame, ranks_file: str, size: int = 2048, end_id: i
     ship_package(docs.sparkSession)
     with open(ranks_file, "rb") as file:
         ranks = file.read()
-    chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
+    chars = docs.agg(F.sum(row_size())).first()[0] or 0
 
     def pack(shard: pa.Table) -> pa.Table:
         shard = shard.combine_chunks().sort_by("doc_id")

@@ -113,6 +113,11 @@ def _sample(docs: DataFrame, texts: int = 2000) -> tuple[np.ndarray, np.ndarray,
     return *np.unique(word_counts(some)[1], return_counts=True), len(some)
 
 
+def row_size() -> Column:
+    """What a row adds to its group: the length of its text, and a little for itself."""
+    return F.coalesce(F.length("text"), F.lit(0)).cast("bigint") + ROW_CHARS
+
+
 def deal_relatives(docs: DataFrame, most_chars: int, name: str = "shard") -> DataFrame:
     """``docs`` (with doc_id and text) and the number of each row's group, from 0.
 
@@ -133,8 +138,7 @@ def deal_relatives(docs: DataFrame, most_chars: int, name: str = "shard") -> Dat
                 pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(each)), pa.int32()), pa.array(keys.ravel()))],
                 ["h", "size", "vector", "keys"])
 
-    size = F.coalesce(F.length("text"), F.lit(0)).cast("bigint") + ROW_CHARS
-    sketched = keep(map_arrow(docs.select("text", F.xxhash64("text").alias("h"), size.alias("size")), sketch,
+    sketched = keep(map_arrow(docs.select("text", F.xxhash64("text").alias("h"), row_size().alias("size")), sketch,
                               "h long, size long, vector binary, keys array<long>"))
     rows, weight = sketched.agg(F.count("*"), F.sum("size")).first()
     share = min(1.0, 32 * (weight / most_chars + 1) / rows)

@@ -172,6 +172,12 @@ def test_neighbours_are_ranked_by_all_shared_words():
         assert list(index.ranked(0, open_)) == [i for i in (1, 2, 23, *range(3, 23)) if open_[i]]
 
 
+def test_texts_without_characters_spread_over_shards(spark):
+    empty = spark.range(20_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 2 == 0, "").alias("text"))
+    packed = packing.pack_documents(empty, packing.default_ranks(), shard_chars=100_000)
+    assert packed.count() == 20_000 and packed.select(F.shiftright("sequence_id", 32)).distinct().count() >= 4
+
+
 def test_relatives_are_packed_from_the_same_shard(spark):
     rng = random.Random(8)
     texts = [" ".join(f"w{rng.randrange(3000)}" for _ in range(150)) for _ in range(400)]
@@ -237,11 +243,16 @@ def test_mix_meets_its_targets(docs, nothing):
     sized = docs.select("doc_id", "source", mixing.word_count("text").alias("size"))
     mixed = mixing.apply_mixture(sized, mixing.mixture_plan(sized)).cache()
     assert mixed.where("taken > 3 * size").count() == 0 and mixed.count() == docs.count()
-    for r in mixed.groupBy("source").agg(F.sum("taken").alias("taken"), F.first("target").alias("target")).collect():
-        assert abs(r.taken - r.target) <= 1
+    # Documents are taken whole, so a source may miss its target by half of one document.
+    assert mixed.where("size > 0 and taken % size != 0").count() == 0
+    for r in mixed.groupBy("source").agg(F.sum("taken").alias("taken"), F.first("target").alias("target"),
+                                         F.max("size").alias("most")).collect():
+        assert abs(r.taken - r.target) <= r.most / 2 + 1
     corpus = mixing.mix_documents(docs)
     assert corpus.columns == docs.columns
     assert corpus.agg(F.sum(mixing.word_count("text"))).first()[0] == mixed.agg(F.sum("taken")).first()[0]
+    texts = {r.text for r in docs.collect()}
+    assert all(r.text in texts for r in corpus.collect())
     assert mixing.mix_documents(nothing).count() == 0
 
 
