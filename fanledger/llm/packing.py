@@ -38,7 +38,7 @@ class TokenIds(dict):
 
     blocked = re.compile(r" (?<=\s )(?=\s|\Z)")
 
-    def __init__(self, ranks: bytes, most: int = 400_000):
+    def __init__(self, ranks: bytes, most: int = 100_000):
         super().__init__()
         pairs = (line.split() for line in ranks.splitlines() if line)
         self.coder = tiktoken.Encoding("ranks", pat_str=SPLIT, special_tokens={},
@@ -73,17 +73,22 @@ class Neighbours:
     """BM25 index over the words of some texts.  A document asks with all its words."""
 
     def __init__(self, texts: pa.Array, k1: float = 1.2, b: float = 0.75):
-        words = split_words(texts, lower=True)
         self.n = n = len(texts)
-        doc = np.repeat(np.arange(n), np.diff(words.first))
-        order = np.lexsort((doc, words.hashes))
-        term, doc = words.hashes[order], doc[order]
-        new = np.ones(len(term), dtype=bool)
-        new[1:] = (term[1:] != term[:-1]) | (doc[1:] != doc[:-1])
-        at = np.flatnonzero(new)
-        count, term, doc = np.diff(np.append(at, len(new))), term[at], doc[at]
-        _, term, found = np.unique(term, return_inverse=True, return_counts=True)
-        length = np.diff(words.first)
+        # A shard has millions of words, so texts are split a few at a time and arrays go once used.
+        lengths, hashes = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+        for at in range(0, n, 100):
+            words = split_words(texts.slice(at, 100), lower=True)
+            lengths.append(np.diff(words.first))
+            hashes.append(words.hashes)
+        length, term = np.concatenate(lengths), np.concatenate(hashes)
+        del hashes
+        term = np.unique(term, return_inverse=True)[1]
+        term *= n
+        term += np.repeat(np.arange(n), length)
+        pair, count = np.unique(term, return_counts=True)
+        term, doc = np.divmod(pair, max(n, 1))
+        del pair
+        found = np.bincount(term)
         norm = k1 * (1 - b + b * length / max(length.mean(), 1)) if n else length
         weight = np.log1p((n - found[term] + 0.5) / (found[term] + 0.5)) * count * (k1 + 1) / (count + norm[doc])
         shared = found[term] > 1  # a word of one document leads nowhere
@@ -173,7 +178,7 @@ def pack_documents(docs: DataFrame, ranks_file: str, size: int = 2048, end_id: i
         coder = token_ids(ranks)
         texts = shard.column("text").combine_chunks()
         end = np.array([end_id], dtype="<u4").tobytes()
-        ids = [coder.encode(t or "") + end for t in texts.to_pylist()]
+        ids = [coder.encode(t.as_py() or "") + end for t in texts]
         lengths = np.array([len(x) // 4 for x in ids], dtype=np.int64)
         pieces = list(fill_sequences(lengths, Neighbours(texts), size))
         doc, start, length, sequence, offset = (np.array(c, dtype=np.int64) for c in zip(*pieces))
