@@ -113,6 +113,43 @@ def bill_requested_subscriptions(spark: SparkSession, source: str | Tables, as_o
     return store.write(outcomes, "outcomes")
 
 
+def renew_subscriptions(spark: SparkSession, source: str | Tables, as_of: _dt.datetime = AS_OF,
+                        out: str | None = None) -> DataFrame:
+    """Renew the active subscriptions whose period ends by ``as_of``, or let them expire.
+
+    One renews if its tier exists and its user has a card that is still valid: it runs for a month from
+    ``as_of`` and gets one invoice, however long it was overdue.  Each day stores all subscriptions as
+    they are afterwards, and the next day starts from those, with any that only the source has.  Days
+    run in order; running a finished day again changes nothing."""
+    t = Tables.of(spark, source)
+    store = BatchStore(spark, out or store_folder(spark, source, "renew_subscriptions"), f"{as_of:%Y%m%d}-renewals")
+    if store.finished():
+        return store.outcomes()
+    known, before = store.extended(t.subscriptions, "subscriptions"), store.latest("all_subscriptions")
+    if before and before > store.batch:
+        raise ValueError(f"renewals of a later day are stored already: {before}")
+    if before:
+        stored = BatchStore(spark, store.path, before).read("all_subscriptions", known.schema)
+        known = stored.unionByName(known.join(stored.select("id"), "id", "left_anti"))
+    tiers = t.tiers.select(F.col("id").alias("tier_id"), "creator_id", F.lit(True).alias("tier"))
+    cards = t.payment_methods.where(F.col("expires_on") >= lit_date(as_of)).select("user_id", F.lit(True).alias("card")).distinct()
+    due = known.where(_is_active() & (F.col("end_date") <= lit_date(as_of))).withColumnRenamed("id", "subscription_id")
+    decided = store.write(due.join(tiers, "tier_id", "left").join(cards, "user_id", "left").select(
+        *due.columns, "creator_id", (F.col("tier") & F.col("card")).isNotNull().alias("renews")), "_decided")
+    new = assign_ids(decided.where("renews"), "subscription_id", _last_id(store.extended(t.invoices, "invoices")))
+    store.write(invoice_rows(new, as_of), "invoices")
+    end = F.add_months(lit_date(as_of), 1)
+    after = decided.select(
+        "subscription_id", F.when(F.col("renews"), "Activa").otherwise("Vencida").alias("status"),
+        *[F.when(F.col("renews"), end).otherwise(F.col(c)).alias(c) for c in ("renewal_date", "end_date")],
+        F.when(F.col("renews"), with_tax("agreed_price")[1]).alias("invoice_total"))
+    changed = after.select(F.col("subscription_id").alias("id"), F.struct("status", "renewal_date", "end_date").alias("now"))
+    store.write(known.join(changed, "id", "left").select(*[
+        F.when(F.col("now").isNotNull(), F.col("now")[c]).otherwise(F.col(c)).alias(c)
+        if c in ("status", "renewal_date", "end_date") else F.col(c) for c in known.columns]), "all_subscriptions")
+    return store.write(after, "outcomes")
+
+
 def close_billing_day(spark: SparkSession, source: str | Tables, as_of: _dt.datetime = AS_OF,
                       out: str | None = None) -> DataFrame:
     """Serve the day's requests of both kinds, add the new rows to the stored tables, and report every

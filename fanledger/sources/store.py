@@ -83,10 +83,20 @@ class BatchStore:
     def finished(self) -> bool:
         return exists(self.spark, self._folder("outcomes") + "/_SUCCESS")
 
+    def latest(self, table: str) -> str | None:
+        """The finished batch with the last name among those that stored ``table``."""
+        fs, folder, _ = file_system(self.spark, f"{self.path}/{table}")
+        names = [s.getPath().getName().removeprefix("batch=") for s in fs.listStatus(folder)] if fs.exists(folder) else []
+        return max((n for n in names if BatchStore(self.spark, self.path, n).finished()), default=None)
+
     def write(self, df: DataFrame, table: str) -> DataFrame:
         """Store this batch's rows of a table and return them as stored."""
         write_replace(df, self._folder(table))
-        return self.spark.read.schema(df.schema).parquet(self._folder(table))
+        return self.read(table, df.schema)
+
+    def read(self, table: str, schema: StructType) -> DataFrame:
+        """This batch's rows of a table."""
+        return self.spark.read.schema(schema).parquet(self._folder(table))
 
     def outcomes(self) -> DataFrame:
         return self.spark.read.parquet(self._folder("outcomes"))
