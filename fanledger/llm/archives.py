@@ -27,7 +27,8 @@ def write_archive(pages: DataFrame, path: str, least_bytes: int = 100, date: str
     """Write one record per page (page_id, url, html) into gzip files under the new folder ``path``.
 
     Of pages with equal payloads of ``least_bytes`` or more, the one with the smallest page_id is
-    stored; the others are revisit records that name it.  A null html is an empty payload.
+    stored; the others are revisit records that name it.  A null html is an empty payload.  Pages
+    without page_id, and rows that repeat the smallest page_id, are stored as well.
     """
     payload = F.coalesce("html", F.lit(""))
     rows = pages.select("page_id", F.regexp_replace(F.coalesce("url", F.lit("")), r"[\r\n]", "").alias("url"),
@@ -134,15 +135,23 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     return records.where("whole").select(columns).unionByName(_parsed(joined).select(columns))
 
 
+def described_pages(records: DataFrame) -> DataFrame:
+    """page_id, payload_bytes, payload_digest, record_type and refers_to of records read back; revisit
+    records get size and digest from the stored record they name, so both are of the full payload.
+
+    Only revisits are joined, and to a written table, so that many revisits of one page can be split."""
+    columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+    revisits = records.where("record_type = 'revisit'")
+    stored = keep(records.where("record_type = 'response'").join(
+        revisits.select(F.col("refers_to").alias("page_id")).distinct(), "page_id", "left_semi").select(
+        F.col("page_id").alias("refers_to"), F.col("payload_digest").alias("stated_digest"), "payload_bytes",
+        "payload_digest").distinct())
+    full = revisits.drop("payload_bytes", "payload_digest").join(stored, ["refers_to", "stated_digest"], "left")
+    return records.where("not record_type <=> 'revisit'").select(columns).unionByName(full.select(columns))
+
+
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Write all pages as web archives, read them back, and describe each page's record."""
     path = job_folder(spark, "archives", uuid.uuid4().hex)
     write_archive(corpus_table(spark, folder, "pages"), path)
-    records = keep(read_archive(spark, path))
-    stored = records.where("record_type = 'response'").groupBy(F.col("page_id").alias("refers_to")).agg(
-        F.first("payload_bytes").alias("stored_bytes"), F.first("payload_digest").alias("stored_digest"))
-    revisit = F.col("record_type") == "revisit"
-    return records.join(stored, "refers_to", "left").select(
-        "page_id", F.when(revisit, F.col("stored_bytes")).otherwise(F.col("payload_bytes")).alias("payload_bytes"),
-        F.when(revisit, F.col("stored_digest")).otherwise(F.col("payload_digest")).alias("payload_digest"),
-        "record_type", "refers_to")
+    return described_pages(keep(read_archive(spark, path)))

@@ -90,11 +90,12 @@ def largest_products(vectors: DataFrame, is_query: Column, k: int = 20, rows_per
     products, ties to the smaller vec_id; all of them if there are fewer.
 
     ``vectors`` has vec_id and vector.  Null or empty vectors and those with null or non-finite
-    components take no part; of vectors of different lengths the shorter counts as padded with
+    components take no part, nor do rows without vec_id.  A query that comes again is asked once, with
+    its smallest vector; other rows are listed as often as they come.  Of vectors of different lengths the shorter counts as padded with
     zeros.  Scores are exact while they stay below 2**53 for whole numbers.
     """
-    rows = keep(vectors.where(usable("vector")).select("vec_id", F.col("vector").cast("array<double>").alias("vector")))
-    queries = rows.where(is_query)
+    rows = keep(vectors.where(usable("vector")).where("vec_id is not null").select("vec_id", F.col("vector").cast("array<double>").alias("vector")))
+    queries = rows.where(is_query).groupBy("vec_id").agg(F.min("vector").alias("vector"))
     n, width = rows.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(1))).first()
     axes = principal_axes(rows, width)
     squared = F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x)

@@ -62,6 +62,27 @@ def test_largest_products_are_exact_with_ties(spark):
     assert inner_products.largest_products(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_repeated_queries_are_asked_once_and_rows_without_id_left_out(spark):
+    table = spark.createDataFrame([(1, [1.0, 2.0]), (1, [1.0, 2.0]), (1, [3.0, 0.0]), (2, [1.0, 1.0]), (3, [2.0, 0.0]), (None, [9.0, 9.0])],
+                                  "vec_id long, vector array<double>")
+    got = inner_products.largest_products(table, F.col("vec_id") == 1, k=3)
+    assert sorted(map(tuple, got.collect())) == [(1, 1, 2, 3.0), (1, 2, 3, 2.0)]
+
+
+def test_revisits_are_described_by_the_page_they_name(spark, tmp_path):
+    html = {5: "a" * 150, 3: "a" * 150, 9: "a" * 150, 4: "b" * 99, 6: "b" * 99}
+    rows = [(i, "u", h) for i, h in html.items()] + [(None, "u", "a" * 150), (3, "u", "c" * 120), (7, "u", "c" * 120)]
+    archives.write_archive(spark.createDataFrame(rows, "page_id long, url string, html string"), f"{tmp_path}/warc")
+    got = archives.described_pages(archives.read_archive(spark, f"{tmp_path}/warc")).collect()
+
+    def page(i, text, first=None):
+        return (i, len(text), hashlib.sha256(text.encode()).hexdigest(), "response" if first is None else "revisit", first)
+
+    expected = [page(3, "a" * 150), page(5, "a" * 150, 3), page(9, "a" * 150, 3), page(None, "a" * 150), page(4, "b" * 99),
+                page(6, "b" * 99), page(3, "c" * 120), page(7, "c" * 120, 3)]
+    assert sorted(map(tuple, got), key=str) == sorted(expected, key=str)
+
+
 def test_archives_survive_record_marks_in_payloads(spark, tmp_path):
     fake = "WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:page:99>\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"
     html = ["x" * 200, fake * 3 + "tail", "WARC/1.0\r\n", None, "x" * 200, "WARC/1.0\r\nContent-Length: 1000000\r\n\r\n" + fake,
