@@ -236,11 +236,10 @@ def fan_reactivation_candidates(spark: SparkSession, source: str | Tables,
               .filter((F.col("active") == 0) & (F.col("last_end") <= day)
                       & (F.col("last_end") >= F.date_sub(day, within_days)))
               .select("user_id", "last_end"))
-    comments = (t.comments.select("id", "user_id", F.col("created_at").alias("ts")).dropDuplicates(["id"])
-                .join(lapsed, "user_id").filter(F.to_date("ts") > F.col("last_end"))
+    comments = (t.comments.select("id", "user_id", F.col("created_at").alias("ts"))
+                .join(lapsed, "user_id").filter(F.to_date("ts") > F.col("last_end")).dropDuplicates(["id"])
                 .groupBy("user_id").agg(F.count(F.lit(1)).alias("comments_since")))
-    reactions = (t.reactions.distinct().select("user_id", F.col("reacted_at").alias("ts"))
-                 .join(lapsed, "user_id").filter(F.to_date("ts") > F.col("last_end"))
+    reactions = (t.reactions.join(lapsed, "user_id").filter(F.to_date("reacted_at") > F.col("last_end")).distinct()
                  .groupBy("user_id").agg(F.count(F.lit(1)).alias("reactions_since")))
     subs = t.subscriptions.select(F.col("id").alias("subscription_id"), "user_id")
     spend = (unique_invoices(t, ["total"]).join(subs, "subscription_id")

@@ -255,8 +255,8 @@ def lurkers(spark: SparkSession, source: str | Tables) -> DataFrame:
     active = (t.subscriptions.filter(is_active_status("status"))
               .select(F.col("id").alias("subscription_id"), "user_id", "start_date", "renewal_date"))
     silent = (active
-              .join(t.comments.select("user_id"), "user_id", "left_anti")
-              .join(t.reactions.select("user_id"), "user_id", "left_anti"))
+              .join(t.comments.select("user_id").distinct(), "user_id", "left_anti")
+              .join(t.reactions.select("user_id").distinct(), "user_id", "left_anti"))
     per_user = (silent.groupBy("user_id")
                 .agg(F.coalesce(F.max("renewal_date"), F.max("start_date")).alias("last_subscription")))
     spent = (unique_invoices(t, ["total"])

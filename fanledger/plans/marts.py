@@ -107,18 +107,6 @@ def post_reaction_counts(t: Tables) -> DataFrame:
             .groupBy("post_id").agg(F.countDistinct("user_id").alias("reactions")))
 
 
-def post_interactions(t: Tables) -> DataFrame:
-    """Every post with its all-time comment and reaction counts (0 if none)."""
-    posts = t.posts
-    return (posts
-            .join(post_comment_counts(t), posts["id"] == F.col("post_id"), "left")
-            .drop("post_id")
-            .join(post_reaction_counts(t), posts["id"] == F.col("post_id"), "left")
-            .drop("post_id")
-            .withColumn("comments", F.coalesce("comments", F.lit(0)))
-            .withColumn("reactions", F.coalesce("reactions", F.lit(0))))
-
-
 def user_activity_counts(t: Tables) -> DataFrame:
     """user_id, comments (distinct ids written), reactions (distinct posts
     reacted to) for every user with any activity."""
