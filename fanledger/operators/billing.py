@@ -349,21 +349,19 @@ def creator_churn_drivers(spark: SparkSession, source: str | Tables) -> DataFram
 def creator_payout_forecast(spark: SparkSession, source: str | Tables,
                             as_of: _dt.datetime | _dt.date = _dt.date(2026, 7, 15),
                             fee_rate: Decimal | str = FEE_RATE) -> DataFrame:
-    """Next calendar month's expected payout per creator, from the active
-    subscriptions that will be billed in it: a subscription bills on its
-    start day each month, so it bills in the month when that day falls
-    before its end date.  Each bill is the agreed price plus 16% tax; the
-    fee and net split the total exactly."""
+    """Next calendar month's expected payout per creator.  Every active
+    subscription that has started by then is billed once, as invoices are
+    issued whatever its end date, which renewals move on.  Each bill is the
+    agreed price plus 16% tax; the fee and net split the total exactly."""
     t = Tables.of(spark, source)
     day = as_of.date() if isinstance(as_of, _dt.datetime) else as_of
     month_index = (day.year * 12 + day.month - 1) + 1
     label = f"{month_index // 12:04d}-{month_index % 12 + 1:02d}"
     rate = Decimal(str(fee_rate))
-    k = F.lit(month_index) - (F.year("start_date") * 12 + F.month("start_date") - 1)
-    bill_day = F.add_months("start_date", k)
+    start_month = F.year("start_date") * 12 + F.month("start_date") - 1
     _, total = with_tax("agreed_price")
     billed = (subscription_tiers(t).filter("active")
-              .filter((k >= 0) & (bill_day < F.col("end_date")))
+              .filter(start_month <= month_index)
               .groupBy("creator_id")
               .agg(F.count(F.lit(1)).alias("subscriptions"), F.sum(total).alias("billed")))
     b = F.col("billed").cast("decimal(20,2)")

@@ -1,8 +1,6 @@
-WITH a AS (SELECT t.creator_id, s.start_date, s.end_date, s.agreed_price,
-                  (2026 * 12 + 7) - (year(s.start_date) * 12 + month(s.start_date) - 1) AS k
-           FROM subscriptions s JOIN tiers t ON t.id = s.tier_id WHERE lower(rtrim(s.status)) = 'activa'),
-b AS (SELECT creator_id, count(*) AS subscriptions,
+WITH b AS (SELECT t.creator_id, count(*) AS subscriptions,
              sum(agreed_price + CAST(round(agreed_price * 0.16, 2) AS DECIMAL(10,2))) AS billed
-      FROM a WHERE k >= 0 AND CAST(start_date + to_months(CAST(k AS INTEGER)) AS DATE) < end_date GROUP BY 1)
+      FROM subscriptions s JOIN tiers t ON t.id = s.tier_id
+      WHERE lower(rtrim(s.status)) = 'activa' AND s.start_date < DATE '2026-09-01' GROUP BY 1)
 SELECT creator_id, '2026-08' AS month, subscriptions, billed,
        CAST(billed * 0.20 AS DECIMAL(23,4)) AS fee, CAST(billed * 0.80 AS DECIMAL(23,4)) AS net FROM b

@@ -258,19 +258,25 @@ def fan_reactivation_candidates(spark: SparkSession, source: str | Tables,
 
 def tag_trend_by_month(spark: SparkSession, source: str | Tables) -> DataFrame:
     """Posts per canonical tag and calendar month of publication, with the
-    change from the previous calendar month (0 posts when the tag had none
-    then), to follow topics over time."""
+    change from the previous calendar month, to follow topics over time.  A
+    month without posts is listed when the month before had some, up to the
+    last month in which anything was published."""
     t = Tables.of(spark, source)
-    posts = t.posts.select(F.col("id").alias("post_id"),
-                           (F.year("published_at") * 12 + F.month("published_at") - 1).alias("m"))
+    posts = t.posts.where("published_at is not null").select(
+        F.col("id").alias("post_id"), (F.year("published_at") * 12 + F.month("published_at") - 1).alias("m"))
     counts = (canonical_post_tags(t).join(posts, "post_id")
-              .groupBy("tag_id", "m").agg(F.count(F.lit(1)).alias("posts")))
-    before = counts.select("tag_id", (F.col("m") + 1).alias("m"), F.col("posts").alias("prev"))
+              .groupBy("tag_id", "m").agg(F.count(F.lit(1)).alias("n")))
+    # Every count also stands as the previous month's count in the month after.
+    none = F.lit(0).cast("bigint")
+    both = F.array(*[F.struct(m.alias("m"), now.alias("posts"), before.alias("before")) for m, now, before in (
+        (F.col("m"), F.col("n"), none), (F.col("m") + 1, none, F.col("n")))])
+    months = (counts.select("tag_id", F.inline(both)).groupBy("tag_id", "m")
+              .agg(F.sum("posts").alias("posts"), F.sum("before").alias("before")))
+    last = posts.agg(F.max("m").alias("last"))
     names = canonical_tag_map(t).select("tag_id", "name_key")
     label = F.format_string("%04d-%02d", F.floor(F.col("m") / 12).cast("int"), (F.col("m") % 12 + 1).cast("int"))
-    return (counts.join(before, ["tag_id", "m"], "left").join(names, "tag_id")
-            .select("tag_id", "name_key", label.alias("month"), "posts",
-                    (F.col("posts") - F.coalesce("prev", F.lit(0))).alias("change")))
+    return (months.join(F.broadcast(last), F.col("m") <= F.col("last")).join(names, "tag_id")
+            .select("tag_id", "name_key", label.alias("month"), "posts", (F.col("posts") - F.col("before")).alias("change")))
 
 
 def post_reach_by_tier(spark: SparkSession, source: str | Tables) -> DataFrame:
