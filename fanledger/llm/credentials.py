@@ -59,7 +59,7 @@ def scan_patterns(docs: DataFrame) -> DataFrame:
     spans = found.select("doc_id", *[
         _spans(name, pattern, rank, least).alias(name)
         for rank, (name, (pattern, _, least)) in enumerate(patterns.items())],
-        F.concat(*[F.filter(f"{name}_value", lambda v, n=least: F.length(v) >= n)
+        F.concat(*[F.filter(f"{name}_value", lambda v: F.length(v) >= least)
                    for name, (_, _, least) in PATTERNS.items()]).alias("secrets"), "long_all")
     free = F.filter(F.arrays_zip(F.col("long").alias("span"), F.col("long_all").alias("token")), lambda t: ~F.exists(
         "base", lambda b: (b["start"] < t["span"]["end"]) & (t["span"]["start"] < b["end"])))
@@ -154,7 +154,7 @@ def _listing(spans: str) -> Column:
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets of every document: counts by pattern, a digest of the patterns' spans, all spans."""
     found = find_secrets(corpus_table(spark, folder, "documents"))
-    counts = [F.size(F.filter("base", lambda s, r=rank: s["rank"] == r)).cast("bigint").alias(f"n_{kind}")
+    counts = [F.size(F.filter("base", lambda s: s["rank"] == rank)).cast("bigint").alias(f"n_{kind}")
               for rank, kind in enumerate(PATTERNS)]
     return found.select("doc_id", *counts, F.sha2(_listing("base"), 256).alias("base_sha256"),
                         _listing("spans").alias("spans"))

@@ -238,6 +238,17 @@ def test_secrets_are_found_and_masked(spark, nothing):
         "[secret] a", "plain b", "some words, then [secret] c", "[secret] and the other words d", texts[4][1]])
 
 
+def test_secrets_are_counted_by_pattern(spark, tmp_path):
+    # Made-up credentials, several of a kind in one text.
+    texts = ["token = abcdefgh1 password: abcdefgh2 secret=short", "0a" * 16 + " AKIA" + "Q" * 12 + " " + "1b" * 16, "plain", None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r.doc_id: r for r in credentials.secret_spans(spark, str(tmp_path)).collect()}
+    assert [(found[i].n_assign, found[i].n_access, found[i].n_hex) for i in range(4)] == [(2, 0, 0), (0, 1, 2), (0, 0, 0), (0, 0, 0)]
+    assert found[0].base_sha256 == hashlib.sha256(b"assign:0:17,assign:18:37").hexdigest()
+    values = credentials.scan_patterns(spark.read.parquet(f"{tmp_path}/documents.parquet")).where("doc_id = 0").first().secrets
+    assert values == ["abcdefgh1", "abcdefgh2"]
+
+
 def test_mix_meets_its_targets(docs, nothing):
     assert mixing.source_targets([100, 100, 10], [1, 2, 3], 3) == [60, 120, 30]
     sized = docs.select("doc_id", "source", mixing.word_count("text").alias("size"))
