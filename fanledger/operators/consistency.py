@@ -18,6 +18,7 @@ from fanledger.sources.tables import Tables
 # Feeds in which a key may come again, with the columns whose largest values win.
 FEEDS = {"invoices": (["id"], []), "comments": (["id"], []), "post_tags": (["post_id", "tag_id"], []),
          "reactions": (["user_id", "post_id"], ["reacted_at", "reaction_type_id"])}
+ROWS_PER_TASK = 100_000
 
 
 def _first_of_nickname(users: DataFrame) -> DataFrame:
@@ -43,14 +44,16 @@ def orphaned_replies(comments: DataFrame) -> DataFrame:
     return groups.join(lost, "component", "left_semi").select(F.col("node").alias("id"))
 
 
-def _one_per_key(rows: DataFrame, key: list[str], largest: list[str]) -> DataFrame:
+def _one_per_key(rows: DataFrame, key: list[str], largest: list[str], tasks: int) -> DataFrame:
     """Keeps one fine row per key and counts the others as repeats.  Equal rows are first brought
-    together as one with their number, so a row delivered very often doesn't fill a task."""
+    together as one with their number, so a row delivered very often doesn't fill a task.  Whole
+    rows are then put in order by ``tasks`` tasks."""
     columns = [c for c in rows.columns if c != "rows"]
     apart = F.when(F.col("load_status") != "stored", F.xxhash64(*columns))
-    order = Window.partitionBy(*key, apart).orderBy(*[F.desc(c) for c in largest], *columns)
+    order = Window.partitionBy(*key, "apart").orderBy(*[F.desc(c) for c in largest], *columns)
     chosen = (F.col("load_status") == "stored") & (F.row_number().over(order) == 1)
-    rows = rows.groupBy(*columns).agg(F.count(F.lit(1)).alias("rows")).withColumn("chosen", chosen)
+    rows = (rows.groupBy(*columns).agg(F.count(F.lit(1)).alias("rows")).withColumn("apart", apart)
+            .repartition(tasks, *key, "apart").withColumn("chosen", chosen))
     again = F.col("rows") - F.col("chosen").cast("bigint")
     stored = F.col("load_status") == "stored"
     parts = F.array(*[F.struct(status.alias("load_status"), reason.alias("reason"), n.alias("rows")) for status, reason, n in (
@@ -98,7 +101,7 @@ def load_consistent_platform(spark: SparkSession, source: str | Tables, as_of: _
             rows = without(rows.join(lost, "id", "left"), F.col("lost"), "parent_id").drop("lost")
         rows = rows.select(*SCHEMAS[name].names, "reason", "load_status", F.lit(1).cast("bigint").alias("rows"))
         if name in FEEDS:
-            rows = _one_per_key(rows, *FEEDS[name])
+            rows = _one_per_key(rows, *FEEDS[name], 1 + t[name].count() // ROWS_PER_TASK)
         write_replace(rows, f"{out}/{name}", partition_by=["load_status"])
         loaded = read_back(spark, f"{out}/{name}", rows.schema)
         if name in parents:

@@ -6,7 +6,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from fanledger.operators import accounts, audience, billing, catalog, ingest
+from fanledger.operators import accounts, audience, billing, catalog, consistency, ingest
 from fanledger.plans.components import connected_components
 from tests.helpers import d, money, tables, ts
 
@@ -104,6 +104,16 @@ def test_recommendations_respect_age_ties_and_own_creators(spark, tmp_path):
                    13: [(2, fifth), (3, fifth), (11, fifth)], 99: []}
 
 
+def test_feed_rows_are_ordered_by_as_many_tasks_as_asked(spark):
+    rows = spark.createDataFrame([(1, "a", None, "stored"), (1, "a", None, "stored"), (1, "b", None, "stored"), (None, "c", "r", "refused")],
+                                 "id long, content string, reason string, load_status string").withColumn("rows", F.lit(1))
+    kept = consistency._one_per_key(rows, ["id"], [], 7)
+    assert re.search(r"RepartitionByExpression \[id#\w+, apart#\w+\], 7\b", kept._jdf.queryExecution().optimizedPlan().toString())
+    assert kept._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+    assert {(r.id, r.content, r.load_status, r.rows) for r in kept.collect()} == {
+        (1, "a", "stored", 1), (1, "a", "repeat", 1), (1, "b", "repeat", 1), (None, "c", "refused", 1)}
+
+
 def test_a_row_with_two_faults_is_quarantined_once(spark, tmp_path):
     image = dict(width=1, height=1, format="image/png", image_url="u")
     t = tables(spark, posts=[dict(id=1)], images=[dict(image, post_id=1), dict(image, post_id=2, format="f" * 31), dict(image, post_id=1, width=None)])
