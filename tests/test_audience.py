@@ -6,7 +6,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from fanledger.operators import accounts, audience, billing, catalog, consistency, ingest
+from fanledger.operators import accounts, audience, billing, catalog, consistency, ingest, sketches
 from fanledger.plans.components import connected_components
 from tests.helpers import d, money, tables, ts
 
@@ -114,6 +114,19 @@ def test_feed_rows_are_ordered_by_as_many_tasks_as_asked(spark):
         (1, "a", "stored", 1), (1, "a", "repeat", 1), (1, "b", "repeat", 1), (None, "c", "refused", 1)}
 
 
+def test_sketches_of_reactors_grow_with_the_audience(spark):
+    seen = [(1, u) for u in range(20_000)] + [(2, u) for u in range(30)] + [(3, None)]
+    reactions = spark.createDataFrame(seen, "post_id long, user_id long")
+    t = tables(spark)
+    t.reactions = reactions.repartition(5)
+    first = sketches.approx_distinct_reactors_per_post(spark, t)
+    assert "ObjectHashAggregate" in first._jdf.queryExecution().executedPlan().toString()
+    t.reactions = reactions.orderBy(F.desc("user_id")).coalesce(1)
+    got = dict(first.collect())
+    assert got == dict(sketches.approx_distinct_reactors_per_post(spark, t).collect())  # in another order
+    assert abs(got[1] - 20_000) <= 1000 and (got[2], got[3]) == (30, 0)
+
+
 def test_a_row_with_two_faults_is_quarantined_once(spark, tmp_path):
     image = dict(width=1, height=1, format="image/png", image_url="u")
     t = tables(spark, posts=[dict(id=1)], images=[dict(image, post_id=1), dict(image, post_id=2, format="f" * 31), dict(image, post_id=1, width=None)])
