@@ -62,6 +62,9 @@ def subscription_attribution(spark: SparkSession, source: str | Tables, out: str
 
 # --- recommendations -----------------------------------------------------------
 
+CANDIDATES_PER_TASK = 250_000
+
+
 def creator_neighbours(t: Tables, audience: DataFrame, most: int) -> DataFrame:
     """creator_id, candidate, jaccard and is_nsfw: the ``most`` creators whose audiences are most
     like a creator's.  is_nsfw is null for a candidate without a creators row."""
@@ -83,7 +86,7 @@ def recommend_creators(spark: SparkSession, source: str | Tables, as_of: _dt.dat
     those of the creators the user follows.  Users under 18 get no adult creators.
 
     Each creator's ``neighbours`` are written once; a user's candidates come from these bounded
-    lists only."""
+    lists only.  They are dealt by user to as many tasks as keep each one's share small."""
     t = Tables.of(spark, source)
     out = out or store_folder(spark, source, "recommend_creators")
     audience = creator_active_audience(t)
@@ -93,11 +96,12 @@ def recommend_creators(spark: SparkSession, source: str | Tables, as_of: _dt.dat
                            F.coalesce(F.col("birth_date") > F.add_months(lit_date(as_of), -12 * 18), F.lit(False)).alias("minor"))
     fans = audience.join(users, "user_id")
     offered = (fans.join(near, "creator_id").where("candidate != user_id and not (minor and is_nsfw)")
-               .select("user_id", "candidate", "jaccard", F.lit(False).alias("own")))
-    own = fans.select("user_id", F.col("creator_id").alias("candidate"), F.lit(0).cast("decimal(20,6)").alias("jaccard"),
+               .select("user_id", "candidate", F.col("jaccard").cast("decimal(7,6)").alias("jaccard"), F.lit(False).alias("own")))
+    own = fans.select("user_id", F.col("creator_id").alias("candidate"), F.lit(0).cast("decimal(7,6)").alias("jaccard"),
                       F.lit(True).alias("own"))
     position = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("score"), "candidate"))
-    return (offered.unionByName(own).groupBy("user_id", "candidate")
+    tasks = 1 + t.subscriptions.count() * neighbours // CANDIDATES_PER_TASK
+    return (offered.unionByName(own).repartition(tasks, "user_id").groupBy("user_id", "candidate")
             .agg(F.sum("jaccard").cast("decimal(20,6)").alias("score"), F.max("own").alias("own")).where("not own")
             .withColumn("position", position).where(F.col("position") <= most)
             .select("user_id", "position", F.col("candidate").alias("creator_id"), "score"))

@@ -104,6 +104,16 @@ def test_recommendations_respect_age_ties_and_own_creators(spark, tmp_path):
                    13: [(2, fifth), (3, fifth), (11, fifth)], 99: []}
 
 
+def test_more_subscriptions_are_dealt_to_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(audience, "CANDIDATES_PER_TASK", 100)
+    t = tables(spark, tiers=[dict(id=c, creator_id=c) for c in range(4)], creators=[dict(user_id=c) for c in range(4)],
+               users=[dict(id=u) for u in range(10, 20)],
+               subscriptions=followers(*[(u, c, "Activa") for u in range(10, 20) for c in (u % 4, (u + 1) % 4)]))
+    rows = audience.recommend_creators(spark, t, out=str(tmp_path / "r"))
+    assert re.search(r"RepartitionByExpression \[user_id#\w+\], 11\b", rows._jdf.queryExecution().optimizedPlan().toString())
+    assert rows.count() == 20
+
+
 def test_feed_rows_are_ordered_by_as_many_tasks_as_asked(spark):
     rows = spark.createDataFrame([(1, "a", None, "stored"), (1, "a", None, "stored"), (1, "b", None, "stored"), (None, "c", "r", "refused")],
                                  "id long, content string, reason string, load_status string").withColumn("rows", F.lit(1))
