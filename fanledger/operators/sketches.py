@@ -1,33 +1,40 @@
 """Approximate and heavy-hitter summaries over the whole feeds.
 
-Distinct counts use HyperLogLog sketches and quantiles the Greenwald-Khanna
+Distinct counts use HyperLogLog++ and quantiles the Greenwald-Khanna
 summary Spark ships; both merge partial sketches map-side, so memory per
-group is bounded however large the group is.
+group is fixed however large the group is.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fanledger.plans.components import HOT_SHARE
 from fanledger.plans.marts import invoice_creators
 from fanledger.sources.tables import Tables
 
+REACTIONS_PER_TASK = 50_000
+
 
 def approx_distinct_reactors_per_post(spark: SparkSession, source: str | Tables,
                                       rsd: float = 0.02) -> DataFrame:
     """Estimated distinct reacting users per post (relative standard
-    deviation ``rsd``); the set of posts is exact.  At 2% a post's sketch has
-    up to 4,096 registers, whatever its audience, and about 99% of estimates
-    fall within 5% of the true count.  Sketches of small audiences only hold
-    what they have seen, so many posts fit into a task."""
-    t = Tables.of(spark, source)
-    registers = min(max(math.ceil(2 * math.log2(1.04 / rsd)), 4), 21)  # as a power of two
-    sketches = t.reactions.groupBy("post_id").agg(F.hll_sketch_agg("user_id", registers).alias("seen"))
-    # A sketch merged with itself is estimated from its registers alone, not from the order of arrival.
-    return sketches.select("post_id", F.hll_sketch_estimate(F.hll_union("seen", "seen")).alias("reactors"))
+    deviation ``rsd``); the set of posts is exact.  At 2% a post's sketch is
+    4,096 registers, whatever its audience, and about 99% of estimates fall
+    within 5% of the true count.
+
+    Posts are dealt to as many tasks as keep the sketches of each few.  Only the
+    posts with the most reactions, whose number is bounded, are sketched where
+    their rows are and merged."""
+    reactions = Tables.of(spark, source).reactions.select("post_id", "user_id")
+    total = reactions.count()
+    hot = F.broadcast(reactions.groupBy("post_id").agg(F.count(F.lit(1)).alias("n"))
+                      .where(F.col("n") > total * HOT_SHARE).select("post_id"))
+    rest = reactions.join(hot, "post_id", "left_anti").repartition(1 + total // REACTIONS_PER_TASK, "post_id")
+    reactors = F.approx_count_distinct("user_id", rsd).cast("bigint").alias("reactors")
+    return (reactions.join(hot, "post_id", "left_semi").groupBy("post_id").agg(reactors)
+            .unionByName(rest.groupBy("post_id").agg(reactors)))
 
 
 def approx_invoice_total_quantiles(spark: SparkSession, source: str | Tables,

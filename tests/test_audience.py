@@ -124,17 +124,16 @@ def test_feed_rows_are_ordered_by_as_many_tasks_as_asked(spark):
         (1, "a", "stored", 1), (1, "a", "repeat", 1), (1, "b", "repeat", 1), (None, "c", "refused", 1)}
 
 
-def test_sketches_of_reactors_grow_with_the_audience(spark):
-    seen = [(1, u) for u in range(20_000)] + [(2, u) for u in range(30)] + [(3, None)]
-    reactions = spark.createDataFrame(seen, "post_id long, user_id long")
+def test_posts_are_sketched_by_more_tasks_when_there_are_more(spark, monkeypatch):
+    monkeypatch.setattr(sketches, "REACTIONS_PER_TASK", 1000)
+    seen = [(1, u) for u in range(5000)] + [(p, u) for p in range(2, 1500) for u in range(p % 4)] + [(3000, None), (None, 1)]
     t = tables(spark)
-    t.reactions = reactions.repartition(5)
-    first = sketches.approx_distinct_reactors_per_post(spark, t)
-    assert "ObjectHashAggregate" in first._jdf.queryExecution().executedPlan().toString()
-    t.reactions = reactions.orderBy(F.desc("user_id")).coalesce(1)
-    got = dict(first.collect())
-    assert got == dict(sketches.approx_distinct_reactors_per_post(spark, t).collect())  # in another order
-    assert abs(got[1] - 20_000) <= 1000 and (got[2], got[3]) == (30, 0)
+    t.reactions = spark.createDataFrame(seen, "post_id long, user_id long").repartition(5)
+    got = sketches.approx_distinct_reactors_per_post(spark, t)
+    tasks = 1 + len(seen) // 1000
+    assert re.search(rf"RepartitionByExpression \[post_id#\w+\], {tasks}\b", got._jdf.queryExecution().optimizedPlan().toString())
+    plain = t.reactions.groupBy("post_id").agg(F.approx_count_distinct("user_id", 0.02))
+    assert sorted(map(str, got.collect())) == sorted(map(str, plain.toDF("post_id", "reactors").collect()))
 
 
 def test_a_row_with_two_faults_is_quarantined_once(spark, tmp_path):
