@@ -5,6 +5,7 @@ import hashlib
 import random
 import re
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -55,6 +56,24 @@ def test_repeated_bytes_are_removed(docs, rows, window):
     assert byte_repeats.remove_byte_repeats(docs.where("false")).count() == 0
 
 
+def stored_bytes(spark):
+    """What shuffles and checkpoints of the session hold on disk."""
+    files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+    folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    return sum(files.apply(i).length() for i in range(files.size())) + sum(f.stat().st_size for f in folder.rglob("*") if f.is_file())
+
+
+def test_repeated_bytes_take_little_disk(spark):
+    rng = random.Random(5)
+    words = ["".join(rng.choices("abcdefghijklmnop", k=rng.randrange(2, 9))) for _ in range(3000)]
+    passages = [" ".join(rng.choices(words, k=80)) for _ in range(300)]
+    texts = [" ".join([*rng.choices(words, k=150), passages[i % 300], *rng.choices(words, k=150)]) for i in range(1500)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    before = stored_bytes(spark)
+    assert byte_repeats.remove_byte_repeats(docs).where("n_removed >= 300").count() == len(texts)
+    assert stored_bytes(spark) - before < 2.5 * sum(map(len, texts))
+
+
 def test_index_levels_find_what_arrives_twice_and_stay_few():
     rng, family, seen = np.random.default_rng(3), byte_repeats.IndexFamily(), Counter()
     for _ in range(200):
