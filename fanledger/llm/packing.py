@@ -20,9 +20,8 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fanledger.llm.relatives import deal_relatives, row_size
+from fanledger.llm.relatives import deal_relatives, row_size, word_counts
 from fanledger.llm.storage import corpus_table, ship_package
-from fanledger.llm.words import split_words
 
 # How the vocabulary splits text before merging bytes; part of the tokenizer's definition.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -41,9 +40,11 @@ class TokenIds(dict):
     def __init__(self, ranks: bytes, most: int = 100_000):
         super().__init__()
         pairs = (line.split() for line in ranks.splitlines() if line)
-        self.coder = tiktoken.Encoding("ranks", pat_str=SPLIT, special_tokens={},
-                                       mergeable_ranks={base64.b64decode(a): int(b) for a, b in pairs})
+        tokens = {base64.b64decode(a): int(b) for a, b in pairs}
+        self.coder = tiktoken.Encoding("ranks", pat_str=SPLIT, special_tokens={}, mergeable_ranks=tokens)
         self.most = most
+        self.spaced = np.zeros(max(tokens.values()) + 1, dtype=bool)
+        self.spaced[[i for token, i in tokens.items() if token[:1] == b" "]] = True
 
     def plain(self, text: str) -> bytes:
         return np.array(self.coder.encode_ordinary(text), dtype="<u4").tobytes()
@@ -62,6 +63,19 @@ class TokenIds(dict):
         first, *words = text.split(" ")
         return self.plain(first) + b"".join(map(self.__getitem__, words))
 
+    def learn(self, texts: list[str]) -> None:
+        """Remember the words of some texts, encoding all new ones at once."""
+        words = {w for w in set().union(*(t.split(" ") for t in texts)) if len(w) <= 40 and w and w == w.strip()}
+        new = [w for w in words if w not in self]
+        if len(self) + len(new) > self.most:
+            self.clear()
+            new = list(words)[:self.most]
+        ids = np.array(self.coder.encode_ordinary("".join(" " + w for w in new)), dtype="<u4")
+        # Only the first token of a word begins with a space.
+        cuts = [*(4 * np.flatnonzero(self.spaced[ids])).tolist(), 4 * len(ids)]
+        data = ids.tobytes()
+        self.update(zip(new, (data[a:b] for a, b in zip(cuts, cuts[1:]))))
+
 
 @lru_cache(maxsize=1)
 def token_ids(ranks: bytes) -> TokenIds:
@@ -74,25 +88,23 @@ class Neighbours:
 
     def __init__(self, texts: pa.Array, k1: float = 1.2, b: float = 0.75):
         self.n = n = len(texts)
-        # A shard has millions of words, so texts are split a few at a time and arrays go once used.
-        lengths, hashes = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
-        for at in range(0, n, 100):
-            words = split_words(texts.slice(at, 100), lower=True)
-            lengths.append(np.diff(words.first))
-            hashes.append(words.hashes)
-        length, term = np.concatenate(lengths), np.concatenate(hashes)
-        del hashes
-        term = np.unique(term, return_inverse=True)[1]
-        term *= n
-        term += np.repeat(np.arange(n), length)
-        pair, count = np.unique(term, return_counts=True)
-        term, doc = np.divmod(pair, max(n, 1))
-        del pair
+        # A shard has millions of words, so they are counted a few texts at a time.
+        parts = [(np.zeros(0, np.int32), np.zeros(0, np.uint64), np.zeros(0, np.int32), np.zeros(0, np.int64))]
+        for at in range(0, n, 128):
+            doc, word, count, length = word_counts(texts.slice(at, 128), bits=8)
+            parts.append(((doc + at).astype(np.int32), word, count.astype(np.int32), length))
+        doc, word, count, length = map(np.concatenate, zip(*parts))
+        del parts
+        order = np.argsort(word, kind="stable")
+        word, doc, count = word[order], doc[order], count[order]
+        del order
+        term = np.cumsum(np.diff(word, prepend=word[:1]) != 0)
+        del word
         found = np.bincount(term)
         norm = k1 * (1 - b + b * length / max(length.mean(), 1)) if n else length
-        weight = np.log1p((n - found[term] + 0.5) / (found[term] + 0.5)) * count * (k1 + 1) / (count + norm[doc])
+        weight = np.log1p((n - found + 0.5) / (found + 0.5))[term] * count * (k1 + 1) / (count + norm[doc])
         shared = found[term] > 1  # a word of one document leads nowhere
-        term, self.doc, self.weight = term[shared], doc[shared], weight[shared]
+        term, self.doc, self.weight = term[shared], doc[shared].astype(np.int64), weight[shared]
         self.first = np.searchsorted(term, np.arange(len(found) + 1))
         order = np.argsort(self.doc, kind="stable")
         self.asks, self.own = term[order], np.searchsorted(self.doc[order], np.arange(n + 1))
@@ -175,12 +187,17 @@ def pack_documents(docs: DataFrame, ranks_file: str, size: int = 2048, end_id: i
 
     def pack(shard: pa.Table) -> pa.Table:
         shard = shard.combine_chunks().sort_by("doc_id")
-        coder = token_ids(ranks)
         texts = shard.column("text").combine_chunks()
+        index, coder = Neighbours(texts), token_ids(ranks)
         end = np.array([end_id], dtype="<u4").tobytes()
-        ids = [coder.encode(t.as_py() or "") + end for t in texts]
+        ids = []
+        for at in range(0, len(texts), 200):
+            some = [t or "" for t in texts.slice(at, 200).to_pylist()]
+            coder.learn(some)
+            ids += [coder.encode(t) + end for t in some]
+        coder.clear()  # words take more memory than time to learn again
         lengths = np.array([len(x) // 4 for x in ids], dtype=np.int64)
-        pieces = list(fill_sequences(lengths, Neighbours(texts), size))
+        pieces = list(fill_sequences(lengths, index, size))
         doc, start, length, sequence, offset = (np.array(c, dtype=np.int64) for c in zip(*pieces))
         base = shard.column("shard")[0].as_py() << 32
         return pa.table({

@@ -1,8 +1,9 @@
 """Dealing documents to groups of bounded size so that lexical relatives stay together.
 
-Documents become short vectors of their weighted words.  A tree of centroids, grown from a sample,
-puts related vectors in one leaf, and neighbouring leaves share a group.  Near copies, found by
-common pairs of least shingle hashes, go where the first of them goes.
+Documents become short vectors of their words, weighted by how many documents have them.  All
+vectors are summed up in cells, and a tree of centroids, grown from the cells, puts related vectors
+in one leaf; neighbouring leaves share a group.  Near copies, found by common pairs of least shingle
+hashes, go where the first of them goes.
 """
 
 from __future__ import annotations
@@ -21,34 +22,49 @@ from fanledger.llm.words import mix, split_words, text_blocks, window_hashes
 
 WIDTH, BRANCHES = 256, 16
 SHINGLE, KEYS = 5, 6
+BUCKETS = 1 << 16  # in which words are counted; rare words share them
 ROW_CHARS = 32  # what a row weighs besides its text
 
 
-def word_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct words of every text: text, hash and count."""
+def word_counts(texts: pa.Array, bits: int = 24) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct words of every text (fewer than 2**bits): text, hash and count; and each text's length.
+    The text's number takes the low bits of the hash, so that one plain sort brings equal words together."""
     words = split_words(texts, lower=True)
-    owner = np.repeat(np.arange(len(texts)), np.diff(words.first))
-    order = np.lexsort((words.hashes, owner))
-    owner, word = owner[order], words.hashes[order]
-    new = np.ones(len(word), dtype=bool)
-    new[1:] = (word[1:] != word[:-1]) | (owner[1:] != owner[:-1])
-    at = np.flatnonzero(new)
-    return owner[at], word[at], np.diff(np.append(at, len(word)))
+    lengths = np.diff(words.first)
+    owner = np.repeat(np.arange(len(texts), dtype=np.uint64), lengths)
+    pair, count = np.unique(words.hashes >> np.uint64(bits) << np.uint64(bits) | owner, return_counts=True)
+    return (pair & np.uint64((1 << bits) - 1)).astype(np.int64), pair >> np.uint64(bits), count, lengths
 
 
-def text_vectors(texts: pa.Array, known: np.ndarray, found: np.ndarray, sampled: int) -> np.ndarray:
+def _bucket_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    found = np.zeros(BUCKETS, dtype=np.int64)
+    for batch in text_blocks(batches):
+        words = split_words(batch.column("text"), lower=True)
+        bucket = ((words.hashes >> np.uint64(24)) % np.uint64(BUCKETS)).astype(np.int64)  # hashes as from word_counts
+        for a, b in zip(words.first[:-1].tolist(), words.first[1:].tolist()):
+            found[bucket[a:b]] += 1  # once for each bucket, however often it is named
+    some = np.flatnonzero(found)
+    yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(found[some])], ["bucket", "n"])
+
+
+def bucket_counts(docs: DataFrame) -> np.ndarray:
+    """In how many of all texts the words of each bucket occur."""
+    counts = map_arrow(docs.select("text"), _bucket_counts, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
+    table, found = counts.toArrow(), np.zeros(BUCKETS, dtype=np.int64)
+    found[table.column("bucket").to_numpy()] = table.column("n").to_numpy()
+    return found
+
+
+def text_vectors(texts: pa.Array, found: np.ndarray, total: int) -> np.ndarray:
     """Signed sums of word weights, scaled to whole numbers up to 127.  ``found`` tells in how many
-    of the ``sampled`` texts each of the ``known`` words occurs."""
-    owner, word, count = word_counts(texts)
-    often = np.zeros(len(word))
-    if len(known):
-        at = np.minimum(np.searchsorted(known, word), len(known) - 1)
-        often = np.where(known[at] == word, found[at], 0)
-    weight = np.log1p((sampled - often + 0.5) / (often + 0.5)) * count / (count + 1.2)
+    of the ``total`` texts the words of each bucket occur."""
+    owner, word, count, _ = word_counts(texts)
+    often = found[(word % np.uint64(BUCKETS)).astype(np.int64)]
+    weight = np.log1p((total - often + 0.5) / (often + 0.5)) * count / (count + 1.2)
     place = mix(word, 77)
     out = np.bincount(owner * WIDTH + (place % np.uint64(WIDTH)).astype(np.int64),
                       np.where(place >> np.uint64(63), weight, -weight), len(texts) * WIDTH).reshape(-1, WIDTH)
-    return np.rint(127 * out / np.maximum(np.abs(out).max(axis=1, keepdims=True), 1e-9)).astype(np.int8)
+    return _scaled(out)
 
 
 def copy_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -106,11 +122,28 @@ def leaves(x: np.ndarray, tree: tuple | None) -> np.ndarray:
     return out
 
 
-def _sample(docs: DataFrame, texts: int = 2000) -> tuple[np.ndarray, np.ndarray, int]:
-    """Words of some texts, and in how many of them each occurs."""
-    some = (docs.where("length(text) <= 100000").select("text", F.xxhash64("text").alias("h"))
-            .orderBy("h").limit(texts).select("text").toArrow().column("text").combine_chunks())
-    return *np.unique(word_counts(some)[1], return_counts=True), len(some)
+def _scaled(x: np.ndarray) -> np.ndarray:
+    return np.rint(127 * x / np.maximum(np.abs(x).max(axis=1, keepdims=True), 1e-9)).astype(np.int8)
+
+
+def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Size and mean direction of each cell's vectors; all rows of a cell arrive in one task."""
+    cells, sizes, sums = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((0, WIDTH), np.float32)
+    for batch in batches:
+        size = batch.column("size").to_numpy()
+        x = _unit(_vectors(batch)) * size[:, None].astype(np.float32)
+        cells, own = np.unique(np.concatenate([cells, batch.column("cell").to_numpy()]), return_inverse=True)
+        order = np.argsort(own, kind="stable")
+        first = np.searchsorted(own[order], np.arange(len(cells)))
+        sums = np.add.reduceat(np.concatenate([sums, x])[order], first) if len(cells) else sums
+        sizes = np.add.reduceat(np.concatenate([sizes, size])[order], first) if len(cells) else sizes
+    yield pa.RecordBatch.from_arrays(
+        [pa.array(cells), pa.array(sizes), pa.array([v.tobytes() for v in _scaled(sums)] if len(sums) else [], pa.binary())],
+        ["cell", "size", "vector"])
+
+
+def _vectors(table: pa.RecordBatch | pa.Table) -> np.ndarray:
+    return np.frombuffer(b"".join(table.column("vector").to_pylist()), np.int8).reshape(-1, WIDTH)
 
 
 def row_size() -> Column:
@@ -124,7 +157,7 @@ def deal_relatives(docs: DataFrame, most_chars: int, name: str = "shard") -> Dat
     Groups hold about ``most_chars`` characters.  Rows of equal text are dealt apart only when
     they fill more than a group.  The driver holds about 8 kB a group.
     """
-    known = _sample(docs)
+    found, total = bucket_counts(docs), docs.count()
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_blocks(batches):
@@ -132,7 +165,7 @@ def deal_relatives(docs: DataFrame, most_chars: int, name: str = "shard") -> Dat
             long_, keys = copy_keys(texts)
             each = np.zeros(batch.num_rows, dtype=np.int64)
             each[long_] = KEYS
-            vectors = text_vectors(texts, *known)
+            vectors = text_vectors(texts, found, total)
             yield pa.RecordBatch.from_arrays([
                 batch.column("h"), batch.column("size"), pa.array([v.tobytes() for v in vectors], pa.binary()),
                 pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(each)), pa.int32()), pa.array(keys.ravel()))],
@@ -140,18 +173,22 @@ def deal_relatives(docs: DataFrame, most_chars: int, name: str = "shard") -> Dat
 
     sketched = keep(map_arrow(docs.select("text", F.xxhash64("text").alias("h"), row_size().alias("size")), sketch,
                               "h long, size long, vector binary, keys array<long>"))
-    rows, weight = sketched.agg(F.count("*"), F.sum("size")).first()
-    share = min(1.0, 32 * (weight / most_chars + 1) / rows)
-    some = (sketched.where(F.pmod(F.xxhash64(F.lit("tree"), "h"), F.lit(1 << 30)) < int(share * (1 << 30)))
-            .select("h", "vector", "size").toArrow().sort_by("h"))
-    vectors = np.frombuffer(b"".join(some.column("vector").to_pylist()), np.int8).reshape(-1, WIDTH)
-    sizes = some.column("size").to_numpy().astype(float)
-    tree = grow(_unit(vectors), sizes * weight / max(sizes.sum(), 1), most_chars / 4, np.random.default_rng(7))
+    weight = sketched.agg(F.sum("size")).first()[0]
+    bits = min(math.ceil(math.log2(32 * (weight / most_chars + 1))), 32)
+
+    def cell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            signs = _vectors(batch)[:, :bits] > 0
+            yield pa.RecordBatch.from_arrays([pa.array(signs @ (1 << np.arange(bits))), *batch.columns], ["cell", "size", "vector"])
+
+    celled = map_arrow(sketched.select("size", "vector"), cell, "cell long, size long, vector binary")
+    cells = map_arrow(celled.repartition("cell"), _cells, "cell long, size long, vector binary").toArrow().sort_by("cell")
+    tree = grow(_unit(_vectors(cells)), cells.column("size").to_numpy().astype(float), most_chars / 4, np.random.default_rng(7))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x = np.frombuffer(b"".join(batch.column("vector").to_pylist()), np.int8).reshape(-1, WIDTH)
-            yield pa.RecordBatch.from_arrays([batch.column("h"), batch.column("size"), pa.array(leaves(_unit(x), tree))],
+            leaf = leaves(_unit(_vectors(batch)), tree)
+            yield pa.RecordBatch.from_arrays([batch.column("h"), batch.column("size"), pa.array(leaf)],
                                              ["h", "size", "leaf"])
 
     texts = keep(map_arrow(sketched.select("h", "size", "vector"), place, "h long, size long, leaf long")

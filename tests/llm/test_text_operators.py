@@ -193,11 +193,21 @@ def test_relatives_are_packed_from_the_same_shard(spark):
     assert len(sizes) >= 8 and max(sizes.values()) <= 120_000
 
 
+def test_word_weights_count_every_text(spark):
+    texts = [None, *[f"Common common w{i}" for i in range(2500)], "common " * 20_000]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string").repartition(3)
+    found = relatives.bucket_counts(docs)
+    word = relatives.word_counts(pa.array(["common"]))[1]
+    assert found[word % relatives.BUCKETS].tolist() == [2501] == [found.max()]
+
+
 def test_word_cache_agrees_on_odd_spacing():
     with open(packing.default_ranks(), "rb") as file:
         coder = packing.TokenIds(file.read(), most=3)
     for text in ("a  b", "a\n  b", " x ", "a \n b  ", "  ", "\n ", "don't 's", "a   b  c ", "  a", "a　  b"):
         assert coder.encode(text) == coder.plain(text)
+        coder.learn([text])
+        assert coder.encode(text) == coder.plain(text)
 
 
 def test_quality_learns_from_labels(spark, nothing):
