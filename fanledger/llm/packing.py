@@ -10,71 +10,97 @@ from __future__ import annotations
 
 import base64
 import os
-import re
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fanledger.llm.relatives import deal_relatives, row_size, word_counts
 from fanledger.llm.storage import corpus_table, ship_package
+from fanledger.llm.words import text_blocks
 
 # How the vocabulary splits text before merging bytes; part of the tokenizer's definition.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
-class TokenIds(dict):
-    """Token ids of texts as little-endian 32-bit numbers, remembering those of frequent words.
+class TokenIds:
+    """Token ids of texts as little-endian 32-bit numbers, each distinct word encoded once.
 
     Text may be cut before a space without changing its tokens unless the space stands between
     other white space; texts with such a place are encoded in one go.
     """
 
-    blocked = re.compile(r" (?<=\s )(?=\s|\Z)")
-
-    def __init__(self, ranks: bytes, most: int = 100_000):
-        super().__init__()
+    def __init__(self, ranks: bytes, most: int = 300_000):
         pairs = (line.split() for line in ranks.splitlines() if line)
         tokens = {base64.b64decode(a): int(b) for a, b in pairs}
         self.coder = tiktoken.Encoding("ranks", pat_str=SPLIT, special_tokens={}, mergeable_ranks=tokens)
         self.most = most
         self.spaced = np.zeros(max(tokens.values()) + 1, dtype=bool)
         self.spaced[[i for token, i in tokens.items() if token[:1] == b" "]] = True
+        self.forget()
+
+    def forget(self) -> None:
+        # Word i, after a space, has the ids from first[i] to first[i + 1]; it is edged if white space may touch the next.
+        self.words, self.ids = pa.array([], pa.large_string()), np.zeros(0, "<u4")
+        self.first, self.edged = np.zeros(1, np.int64), np.zeros(0, bool)
 
     def plain(self, text: str) -> bytes:
         return np.array(self.coder.encode_ordinary(text), dtype="<u4").tobytes()
 
-    def __missing__(self, word: str) -> bytes:
-        ids = self.plain(" " + word)
-        if len(word) <= 40:
-            if len(self) >= self.most:
-                self.clear()
-            self[word] = ids
-        return ids
+    def learn(self, texts: list[str] | pa.Array) -> None:
+        """Remember the words of some texts, encoding all new ones at once.  Earlier words are
+        forgotten when there would be more than ``most``."""
+        texts = texts if isinstance(texts, pa.Array) else pa.array(texts, pa.large_string())
+        words = pc.split_pattern(texts, " ").flatten().unique()
+        new = words.filter(pc.invert(pc.is_in(words, self.words)))
+        if len(self.words) + len(new) > self.most:
+            self.forget()
+            new = words
+        listed = new.to_numpy(zero_copy_only=False).tolist()
+        edged = np.array([not w or w != w.strip() for w in listed], dtype=bool)
+        inner = np.flatnonzero(~edged)
+        # The coder's own lists are large, so it gets some words at a time.
+        ids = np.frombuffer(b"".join(self.plain("".join([" " + listed[i] for i in inner[at:at + 20_000].tolist()]))
+                                     for at in range(0, len(inner), 20_000)), "<u4")
+        # Only the first token of a word begins with a space.
+        counts = np.zeros(len(listed), dtype=np.int64)
+        counts[inner] = np.diff(np.flatnonzero(self.spaced[ids]), append=len(ids))
+        others = [self.plain(" " + listed[i]) for i in np.flatnonzero(edged).tolist()]
+        counts[edged] = [len(x) // 4 for x in others]
+        order = pa.concat_arrays([new.take(pa.array(inner)), new.filter(pa.array(edged))])
+        counts = np.concatenate([counts[inner], counts[edged]])
+        self.words = pa.concat_arrays([self.words, order])
+        self.ids = np.concatenate([self.ids, ids, np.frombuffer(b"".join(others), "<u4")])
+        self.first = np.concatenate([self.first, self.first[-1] + np.cumsum(counts)])
+        self.edged = np.concatenate([self.edged, np.sort(edged)])
+
+    def encode_all(self, texts: pa.Array) -> list[bytes]:
+        """The ids of every text; a null text has none."""
+        texts = texts.cast(pa.large_string()).fill_null("")
+        lists = pc.split_pattern(texts, " ")
+        first, words = lists.offsets.to_numpy(), lists.flatten().dictionary_encode()
+        self.learn(words.dictionary)
+        word = pc.index_in(words.dictionary, self.words).to_numpy()[words.indices.to_numpy()]
+        edged, out = self.edged[word], []
+        for i, (a, b) in enumerate(zip(first[:-1].tolist(), first[1:].tolist())):
+            if (edged[a:b - 1] & edged[a + 1:b]).any():
+                out.append(self.plain(texts[i].as_py()))
+                continue
+            begin = self.first[word[a + 1:b]]
+            count = self.first[word[a + 1:b] + 1] - begin
+            before = np.cumsum(count) - count
+            ids = self.ids[np.repeat(begin - before, count) + np.arange(count.sum())]
+            out.append(self.plain(words.dictionary[words.indices[a].as_py()].as_py()) + ids.tobytes())
+        return out
 
     def encode(self, text: str) -> bytes:
-        if self.blocked.search(text):
-            return self.plain(text)
-        first, *words = text.split(" ")
-        return self.plain(first) + b"".join(map(self.__getitem__, words))
-
-    def learn(self, texts: list[str]) -> None:
-        """Remember the words of some texts, encoding all new ones at once."""
-        words = {w for w in set().union(*(t.split(" ") for t in texts)) if len(w) <= 40 and w and w == w.strip()}
-        new = [w for w in words if w not in self]
-        if len(self) + len(new) > self.most:
-            self.clear()
-            new = list(words)[:self.most]
-        ids = np.array(self.coder.encode_ordinary("".join(" " + w for w in new)), dtype="<u4")
-        # Only the first token of a word begins with a space.
-        cuts = [*(4 * np.flatnonzero(self.spaced[ids])).tolist(), 4 * len(ids)]
-        data = ids.tobytes()
-        self.update(zip(new, (data[a:b] for a, b in zip(cuts, cuts[1:]))))
+        return self.encode_all(pa.array([text]))[0]
 
 
 @lru_cache(maxsize=1)
@@ -95,45 +121,59 @@ class Neighbours:
             parts.append(((doc + at).astype(np.int32), word, count.astype(np.int32), length))
         doc, word, count, length = map(np.concatenate, zip(*parts))
         del parts
-        order = np.argsort(word, kind="stable")
+        order = np.argsort(word, kind="stable").astype(np.int32)
         word, doc, count = word[order], doc[order], count[order]
         del order
-        term = np.cumsum(np.diff(word, prepend=word[:1]) != 0)
+        term = np.cumsum(np.diff(word, prepend=word[:1]) != 0, dtype=np.int32)
         del word
         found = np.bincount(term)
         norm = k1 * (1 - b + b * length / max(length.mean(), 1)) if n else length
-        weight = np.log1p((n - found + 0.5) / (found + 0.5))[term] * count * (k1 + 1) / (count + norm[doc])
         shared = found[term] > 1  # a word of one document leads nowhere
-        term, self.doc, self.weight = term[shared], doc[shared].astype(np.int64), weight[shared]
-        self.first = np.searchsorted(term, np.arange(len(found) + 1))
-        order = np.argsort(self.doc, kind="stable")
-        self.asks, self.own = term[order], np.searchsorted(self.doc[order], np.arange(n + 1))
-        self.open = n
+        term, doc, count = term[shared], doc[shared], count[shared]
+        weight = np.log1p((n - found + 0.5) / (found + 0.5))[term] * count * (k1 + 1) / (count + norm[doc])
+        del count, shared
+        order = np.argsort(doc, kind="stable")
+        self.asks, self.own = term[order], np.searchsorted(doc[order], np.arange(n + 1))
+        # Common words have a row of weights for all documents, others a list.  Weights are rounded so that
+        # 32-bit sums are exact, and equal texts score the same.
+        common = found >= max(n / 10, 2)
+        self.row = np.where(common, np.cumsum(common) - 1, -1)
+        self.rows = np.zeros((np.count_nonzero(common), n), dtype=np.float32)
+        dense = common[term]
+        self.rows[self.row[term[dense]], doc[dense]] = np.rint(weight[dense] * 4096) / 4096
+        self.doc, self.weight = doc[~dense].astype(np.int64), weight[~dense]
+        self.first = np.searchsorted(term[~dense], np.arange(len(found) + 1))
+        self.left = np.arange(n)  # the documents still listed, which rows and lists number from 0
 
     def scores(self, i: int) -> np.ndarray:
+        """How well each document still listed matches document ``i``."""
         terms = self.asks[self.own[i]:self.own[i + 1]]
-        if not len(terms):
-            return np.zeros(self.n)
-        spans = [slice(a, b) for a, b in zip(self.first[terms].tolist(), self.first[terms + 1].tolist())]
-        return np.bincount(np.concatenate([self.doc[s] for s in spans]),
-                           np.concatenate([self.weight[s] for s in spans]), minlength=self.n)
+        row = self.row[terms]
+        asked = np.zeros(len(self.rows), dtype=np.float32)
+        asked[row[row >= 0]] = 1
+        begin = self.first[terms]
+        count = self.first[terms + 1] - begin
+        before = np.cumsum(count) - count
+        at = np.repeat(begin - before, count) + np.arange(count.sum())
+        return np.bincount(self.doc[at], self.weight[at], minlength=len(self.left)) + asked @ self.rows
 
     def ranked(self, i: int, open_: np.ndarray) -> Iterator[int]:
         """The open documents that share words with document ``i``, best first."""
-        left = np.count_nonzero(open_)
-        if left < 0.9 * self.open:  # closed documents leave the lists, so that later sums are shorter
-            stay = open_[self.doc]
-            self.first = np.concatenate([[0], np.cumsum(stay)])[self.first]
-            self.doc, self.weight, self.open = self.doc[stay], self.weight[stay], left
+        stay = open_[self.left]
+        if np.count_nonzero(stay) < 0.9 * len(stay):  # closed documents leave the lists, so that later sums are shorter
+            listed = stay[self.doc]
+            self.first = np.concatenate([[0], np.cumsum(listed)])[self.first]
+            self.doc, self.weight = (np.cumsum(stay) - 1)[self.doc[listed]], self.weight[listed]
+            self.rows, self.left, stay = self.rows[:, stay], self.left[stay], stay[stay]
         scores = self.scores(i)
-        best = np.flatnonzero((scores > 0) & open_)
+        best = np.flatnonzero((scores > 0) & stay)
         for most in (50, len(best)):  # few are needed as a rule
             if len(best) > most:
                 top = scores[best] >= np.partition(scores[best], -most)[-most]
                 some, best = best[top], best[~top]
             else:
                 some, best = best, best[:0]
-            yield from some[np.argsort(-scores[some], kind="stable")].tolist()
+            yield from self.left[some[np.argsort(-scores[some], kind="stable")]].tolist()
 
 
 def fill_sequences(lengths: np.ndarray, index: Neighbours, size: int) -> Iterator[tuple[int, int, int, int, int]]:
@@ -188,14 +228,12 @@ def pack_documents(docs: DataFrame, ranks_file: str, size: int = 2048, end_id: i
     def pack(shard: pa.Table) -> pa.Table:
         shard = shard.combine_chunks().sort_by("doc_id")
         texts = shard.column("text").combine_chunks()
-        index, coder = Neighbours(texts), token_ids(ranks)
         end = np.array([end_id], dtype="<u4").tobytes()
-        ids = []
-        for at in range(0, len(texts), 200):
-            some = [t or "" for t in texts.slice(at, 200).to_pylist()]
-            coder.learn(some)
-            ids += [coder.encode(t) + end for t in some]
-        coder.clear()  # words take more memory than time to learn again
+        index, coder = Neighbours(texts), token_ids(ranks)
+        ids = [x + end for block in text_blocks(shard.select(["text"]).to_batches())
+               for x in coder.encode_all(block.column("text"))]
+        coder.forget()  # words take more memory than time to learn again
+        pa.default_memory_pool().release_unused()
         lengths = np.array([len(x) // 4 for x in ids], dtype=np.int64)
         pieces = list(fill_sequences(lengths, index, size))
         doc, start, length, sequence, offset = (np.array(c, dtype=np.int64) for c in zip(*pieces))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from fanledger.llm.components import connected_components
 from fanledger.llm.storage import keep, map_arrow
-from fanledger.llm.words import mix, split_words, text_blocks, window_hashes
+from fanledger.llm.words import Words, mix, split_words, text_blocks, window_hashes
 
 WIDTH, BRANCHES = 256, 16
 SHINGLE, KEYS = 5, 6
@@ -29,9 +29,12 @@ ROW_CHARS = 32  # what a row weighs besides its text
 def word_counts(texts: pa.Array, bits: int = 24) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Distinct words of every text (fewer than 2**bits): text, hash and count; and each text's length.
     The text's number takes the low bits of the hash, so that one plain sort brings equal words together."""
-    words = split_words(texts, lower=True)
+    return _distinct(split_words(texts, lower=True), bits)
+
+
+def _distinct(words: Words, bits: int = 24) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     lengths = np.diff(words.first)
-    owner = np.repeat(np.arange(len(texts), dtype=np.uint64), lengths)
+    owner = np.repeat(np.arange(len(lengths), dtype=np.uint64), lengths)
     pair, count = np.unique(words.hashes >> np.uint64(bits) << np.uint64(bits) | owner, return_counts=True)
     return (pair & np.uint64((1 << bits) - 1)).astype(np.int64), pair >> np.uint64(bits), count, lengths
 
@@ -55,21 +58,20 @@ def bucket_counts(docs: DataFrame) -> np.ndarray:
     return found
 
 
-def text_vectors(texts: pa.Array, found: np.ndarray, total: int) -> np.ndarray:
+def text_vectors(words: Words, found: np.ndarray, total: int) -> np.ndarray:
     """Signed sums of word weights, scaled to whole numbers up to 127.  ``found`` tells in how many
     of the ``total`` texts the words of each bucket occur."""
-    owner, word, count, _ = word_counts(texts)
+    owner, word, count, lengths = _distinct(words)
     often = found[(word % np.uint64(BUCKETS)).astype(np.int64)]
     weight = np.log1p((total - often + 0.5) / (often + 0.5)) * count / (count + 1.2)
     place = mix(word, 77)
     out = np.bincount(owner * WIDTH + (place % np.uint64(WIDTH)).astype(np.int64),
-                      np.where(place >> np.uint64(63), weight, -weight), len(texts) * WIDTH).reshape(-1, WIDTH)
+                      np.where(place >> np.uint64(63), weight, -weight), len(lengths) * WIDTH).reshape(-1, WIDTH)
     return _scaled(out)
 
 
-def copy_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def copy_keys(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """Texts of at least a shingle, and their keys; near copies have one in common."""
-    words = split_words(texts, lower=True)
     shingles = window_hashes(words.hashes, SHINGLE)
     long_ = np.flatnonzero(np.diff(words.first) >= SHINGLE)
     if not len(long_):
@@ -161,11 +163,11 @@ def deal_relatives(docs: DataFrame, most_chars: int, name: str = "shard") -> Dat
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_blocks(batches):
-            texts = batch.column("text")
-            long_, keys = copy_keys(texts)
+            words = split_words(batch.column("text"), lower=True)
+            long_, keys = copy_keys(words)
             each = np.zeros(batch.num_rows, dtype=np.int64)
             each[long_] = KEYS
-            vectors = text_vectors(texts, found, total)
+            vectors = text_vectors(words, found, total)
             yield pa.RecordBatch.from_arrays([
                 batch.column("h"), batch.column("size"), pa.array([v.tobytes() for v in vectors], pa.binary()),
                 pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(each)), pa.int32()), pa.array(keys.ravel()))],
