@@ -1,54 +1,127 @@
-"""Phrases whose words stand together more often than chance, from one count of word windows.
+"""Phrases whose words stand together more often than chance.
 
-Every word starts a window of the longest length, padded where its piece of text ends.  Only these
-windows are counted.  A phrase of k words occurs where a window begins with it, so ROLLUP adds the
-windows up to the counts of all shorter phrases, single words and the whole language.
+Most phrases of a corpus occur a few times only, and their text would fill the shuffle.  So hashes
+of all phrases are counted first, in a fixed number of buckets.  A phrase in a bucket that holds too
+few cannot be frequent; the texts of all others are then counted exactly.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fanledger.llm.storage import corpus_table, keep
-
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-BREAK = r"[.,;:!?\x0A-\x0D]+"
-SPACE = r"[\x20\x09]+"
-
-
-def word_windows(docs: DataFrame, longest: int) -> DataFrame:
-    """lang and w1 to w``longest``: every word with those that follow it in its piece, then ''."""
-    names = [f"w{i + 1}" for i in range(longest)]
-    # A line feed stands for a break; no word contains one.
-    marked = F.regexp_replace(F.translate("text", UPPER, LOWER), BREAK, " \n ")
-    words = docs.where("text is not null").select(F.coalesce("lang", F.lit("und")).alias("lang"),
-                                                  F.split(marked, SPACE).alias("w"))
-    leads = [F.slice("w", i + 1, F.size("w")).alias(name) for i, name in enumerate(names)]
-    out = words.select("lang", *leads).select("lang", F.inline(F.arrays_zip(*names))).where("w1 not in ('', '\n')")
-    for before, name in zip(names, names[1:]):
-        ends = F.col(name).isNull() | (F.col(name) == "\n") | (F.col(before) == "")
-        out = out.withColumn(name, F.when(ends, "").otherwise(F.col(name)))
-    return out
+from fanledger.llm.storage import corpus_table, keep, map_arrow
+from fanledger.llm.words import mix, split_words, text_blocks, window_hashes
+
+BREAKS = np.zeros(256, dtype=bool)
+BREAKS[list(b".,;:!?\n\x0b\x0c\r")] = True
+GAPS = BREAKS.copy()
+GAPS[list(b" \t")] = True
+# A hash's first 8 bits name its share of the buckets, the next 24 its bucket there.  Tasks are sent
+# one bit for every 32 buckets, 16 MB in all.
+SHARES, BUCKETS, FOLD = 1 << 8, 1 << 24, 32
+
+
+@dataclass
+class Phrases:
+    """The words of some texts, the text each belongs to, and for each number of words the hashes
+    of all phrases with the numbers of their first words."""
+
+    words: pa.Array
+    owner: np.ndarray
+    found: list[tuple[np.ndarray, np.ndarray]]
+
+
+def find_phrases(batch: pa.RecordBatch, longest: int) -> Phrases:
+    """All runs of up to ``longest`` words within a piece of text; languages have hashes of their own."""
+    split = split_words(batch.column("text"), lower=True, spaces=GAPS)
+    owner = np.repeat(np.arange(batch.num_rows), np.diff(split.first))
+    piece = np.cumsum(BREAKS[split.data])[split.starts] + owner  # grows from text to text as well
+    seed = batch.column("seed").to_numpy().view(np.uint64)[owner]
+    found = []
+    for size in range(1, longest + 1):
+        at = np.flatnonzero(piece[size - 1:] == piece[:max(len(piece) - size + 1, 0)])
+        found.append((mix(window_hashes(split.hashes, size)[at] ^ seed[at], size), at))
+    offsets = np.append(0, np.cumsum(split.ends - split.starts))
+    words = pa.LargeStringArray.from_buffers(len(owner), pa.py_buffer(offsets), pa.py_buffer(split.data[~GAPS[split.data]]))
+    return Phrases(words, owner, found)
+
+
+def frequent_buckets(docs: DataFrame, longest: int, least: int) -> np.ndarray:
+    """A bit for every ``FOLD`` buckets, set if one of them holds ``least`` phrases or more."""
+    small = np.min_scalar_type(2 * least)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_blocks(batches):
+            hashes = [(h >> np.uint64(32)).astype(np.uint32) for h, _ in find_phrases(batch, longest).found]
+            bucket, n = np.unique(np.concatenate(hashes), return_counts=True)
+            n = np.minimum(n, least).astype(small)
+            first = np.searchsorted(bucket, np.arange(SHARES + 1, dtype=np.uint64) * np.uint64(BUCKETS))
+            # High and low bytes apart, since the high ones of sorted numbers take next to no room.
+            high, low = (bucket >> 16).astype(np.uint8), bucket.astype(np.uint16)
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(SHARES, dtype=np.int32)), *[
+                pa.array([x[a:b].tobytes() for a, b in zip(first[:-1], first[1:])], pa.binary()) for x in (high, low, n)]],
+                ["share", "high", "low", "n"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, total = None, np.zeros(BUCKETS, dtype=small)
+
+        def bits() -> pa.RecordBatch:
+            some = np.packbits((total >= least).reshape(-1, FOLD).any(axis=1))
+            return pa.RecordBatch.from_arrays([pa.array([current], pa.int32()), pa.array([some.tobytes()], pa.binary())],
+                                              ["share", "bits"])
+
+        for batch in batches:
+            for share, high, low, n in zip(*[column.to_pylist() for column in batch.columns]):
+                if share != current:
+                    if current is not None:
+                        yield bits()
+                    current, total[:] = share, 0
+                bucket = np.frombuffer(high, np.uint8).astype(np.int64) << 16 | np.frombuffer(low, np.uint16)
+                total[bucket] = np.minimum(total[bucket] + np.frombuffer(n, small), least)
+        if current is not None:
+            yield bits()
+
+    parts = map_arrow(docs, count, "share int, high binary, low binary, n binary")
+    sums = map_arrow(parts.repartition("share").sortWithinPartitions("share"), add, "share int, bits binary").toArrow()
+    out = np.zeros((SHARES, BUCKETS // FOLD // 8), dtype=np.uint8)
+    for share, bits in zip(sums.column("share").to_pylist(), sums.column("bits").to_pylist()):
+        out[share] = np.frombuffer(bits, np.uint8)
+    return out.ravel()
 
 
 def phrase_counts(docs: DataFrame, longest: int, least: int) -> DataFrame:
     """lang, phrase and f for all phrases of up to ``longest`` words found ``least`` times or more,
     and with an empty phrase the number of words of each language."""
-    names = [f"w{i + 1}" for i in range(longest)]
-    # Windows meet as one string each, in order, since that takes the least room in the shuffle.
-    joined = word_windows(docs, longest).select("lang", F.concat_ws(" ", *names).alias("window"))
-    counted = joined.sortWithinPartitions("lang", "window").groupBy("lang", "window").agg(F.count("*").alias("f"))
-    word = F.split("window", " ")
-    windows = counted.select("lang", "window", "f", *[word[i].alias(name) for i, name in enumerate(names)])
-    shorter = windows.rollup("lang", *names[:-1]).agg(F.sum("f").alias("f")).where("lang is not null")
-    # A phrase ends where summing begins; rows that end in padding repeat a shorter phrase.
-    last = F.coalesce(*reversed([F.col(n) for n in names[:-1]]), F.lit("all"))
-    shorter = shorter.where((last != "") & ((F.col("f") >= least) | F.col("w1").isNull()))
-    # Asking for both at once keeps the count itself the same for both uses, so it is made once.
-    full = windows.where(F.when(~F.col("window").endswith(" "), F.col("f")) >= least)
-    return (shorter.select("lang", F.concat_ws(" ", *names[:-1]).alias("phrase"), "f")
-            .unionByName(full.select("lang", F.col("window").alias("phrase"), "f")))
+    lang = F.coalesce("lang", F.lit("und"))
+    docs = docs.where("text is not null").select(lang.alias("lang"), F.xxhash64(lang).alias("seed"), "text")
+    frequent = frequent_buckets(docs.select("seed", "text"), longest, least)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_blocks(batches):
+            phrases = find_phrases(batch, longest)
+            langs = batch.column("lang")
+            total = pc.value_counts(langs.take(pa.array(phrases.owner)))
+            yield pa.RecordBatch.from_arrays([total.field("values"), pa.array([""] * len(total), pa.string()),
+                                              total.field("counts")], ["lang", "phrase", "f"])
+            for size, (hashes, at) in enumerate(phrases.found, 1):
+                bit = (hashes >> np.uint64(32)).astype(np.int64) // FOLD
+                some = np.flatnonzero(frequent[bit >> 3] >> (7 - (bit & 7)) & 1)
+                _, first, n = np.unique(hashes[some], return_index=True, return_counts=True)
+                at = at[some[first]]
+                phrase = pc.binary_join_element_wise(*[phrases.words.take(pa.array(at + i)) for i in range(size)],
+                                                     pa.scalar(" ", pa.large_string()))
+                yield pa.RecordBatch.from_arrays([langs.take(pa.array(phrases.owner[at])), phrase.cast(pa.string()),
+                                                  pa.array(n)], ["lang", "phrase", "f"])
+
+    counted = map_arrow(docs, count, "lang string, phrase string, f long").groupBy("lang", "phrase").agg(F.sum("f").alias("f"))
+    return counted.where((F.col("f") >= least) | (F.col("phrase") == ""))
 
 
 def _parts(words: Column, longest: int) -> Column:

@@ -82,15 +82,16 @@ def _spans_hash(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix(out)
 
 
-def split_words(texts: pa.Array, lower: bool = False) -> Words:
-    """The words of every text; a null text has none.  ``lower`` folds A-Z only."""
+def split_words(texts: pa.Array, lower: bool = False, spaces: np.ndarray = SPACES) -> Words:
+    """The words of every text; a null text has none.  ``lower`` folds A-Z only.  ``spaces`` tells
+    for every byte whether it stands between words."""
     texts = texts.cast(pa.large_string()).fill_null("")
     offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset:texts.offset + len(texts) + 1]
     raw = texts.buffers()[2]
     data = np.frombuffer(raw, dtype=np.uint8)[offsets[0]:offsets[-1]] if raw is not None else np.zeros(0, np.uint8)
     offsets = offsets - offsets[0]
     data = LOWER[data] if lower else data
-    inside = ~SPACES[data]
+    inside = ~spaces[data]
     before = np.zeros(len(data) + 1, dtype=bool)
     before[1:] = inside
     cut = np.zeros(len(data) + 1, dtype=bool)

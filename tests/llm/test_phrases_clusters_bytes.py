@@ -114,6 +114,16 @@ def test_phrases_equal_separate_counts(docs, rows, longest, least, top):
     assert collocations.collocations(docs.where("false")).count() == 0
 
 
+def test_rare_phrases_take_little_disk(spark):
+    rng = random.Random(6)
+    words = ["".join(rng.choices("abcdefghijklmnop", k=rng.randrange(2, 9))) for _ in range(3000)]
+    texts = [" ".join(["new york city", *rng.choices(words, k=300)]) for _ in range(1500)]
+    docs = spark.createDataFrame([(t, "en") for t in texts], "text string, lang string")
+    before = stored_bytes(spark)
+    assert collocations.collocations(docs).where("phrase = 'new york city' and a = 1500").count() == 1
+    assert stored_bytes(spark) - before < 2 * sum(map(len, texts))
+
+
 def test_scores_stay_exact_beyond_64_bits(spark):
     a, left, right = 3_000_000_019, 5_000_000_029, 7_000_000_001
     scores = spark.createDataFrame([(a, left, right)], "a long, l long, r long").select(collocations.score("a", "l", "r"))
