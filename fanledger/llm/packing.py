@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fanledger.llm.relatives import deal_relatives, row_size, word_counts
-from fanledger.llm.storage import corpus_table, ship_package
+from fanledger.llm.storage import corpus_table, free_memory, ship_package
 from fanledger.llm.words import text_blocks
 
 # How the vocabulary splits text before merging bytes; part of the tokenizer's definition.
@@ -226,16 +226,19 @@ def pack_documents(docs: DataFrame, ranks_file: str, size: int = 2048, end_id: i
     chars = docs.agg(F.sum(row_size())).first()[0] or 0
 
     def pack(shard: pa.Table) -> pa.Table:
+        free_memory()  # of the worker's earlier tasks
         shard = shard.combine_chunks().sort_by("doc_id")
         texts = shard.column("text").combine_chunks()
         end = np.array([end_id], dtype="<u4").tobytes()
         index, coder = Neighbours(texts), token_ids(ranks)
-        ids = [x + end for block in text_blocks(shard.select(["text"]).to_batches())
+        free_memory()
+        ids = [x + end for block in text_blocks(shard.select(["text"]).to_batches(), limit=2 << 20)
                for x in coder.encode_all(block.column("text"))]
         coder.forget()  # words take more memory than time to learn again
-        pa.default_memory_pool().release_unused()
+        free_memory()
         lengths = np.array([len(x) // 4 for x in ids], dtype=np.int64)
         pieces = list(fill_sequences(lengths, index, size))
+        del index
         doc, start, length, sequence, offset = (np.array(c, dtype=np.int64) for c in zip(*pieces))
         base = shard.column("shard")[0].as_py() << 32
         return pa.table({

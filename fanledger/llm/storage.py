@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import shutil
 import tempfile
 from collections.abc import Callable, Iterator
@@ -40,6 +41,15 @@ def ship_package(spark: SparkSession) -> None:
         _SHIPPED.add(sc.applicationId)
 
 
+def free_memory() -> None:
+    """Give memory that is no longer used back to the system.  A Python worker lives on after its
+    task, and all that the workers hold counts as the executor's."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # not every C library has it
+    if trim:
+        trim(0)
+
+
 def map_arrow(df: DataFrame, function: Callable, schema: str) -> DataFrame:
     """``df.mapInArrow`` with this package at hand on the executors."""
     ship_package(df.sparkSession)

@@ -6,6 +6,7 @@ import math
 import os
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from fanledger.llm import credentials, language_model, mixing, near_copies, packing, quality, relatives, repeats
+from fanledger.llm import credentials, language_model, mixing, near_copies, packing, quality, relatives, repeats, storage
 
 SCHEMA = "doc_id long, text string, source string, row string, size string"
 
@@ -178,6 +179,17 @@ def test_texts_without_characters_spread_over_shards(spark):
     assert packed.count() == 20_000 and packed.select(F.shiftright("sequence_id", 32)).distinct().count() >= 4
 
 
+def test_unused_memory_goes_back_to_the_system():
+    def resident():
+        return int(Path("/proc/self/statm").read_text().split()[1]) * os.sysconf("SC_PAGE_SIZE")
+
+    pieces = [np.ones(8000) for _ in range(3000)]
+    held = resident()
+    pieces = pieces[-1:]  # the last piece keeps the others' memory from going back by itself
+    storage.free_memory()
+    assert held - resident() > 150_000_000 and len(pieces) == 1
+
+
 def test_relatives_are_packed_from_the_same_shard(spark):
     rng = random.Random(8)
     texts = [" ".join(f"w{rng.randrange(3000)}" for _ in range(150)) for _ in range(400)]
