@@ -28,6 +28,7 @@ from fanledger.llm.words import mix, split_words, text_blocks, window_hashes
 
 SHINGLE, BANDS, ROWS = 5, 30, 5
 PARITY_BITS = 512
+PAIRS_AT_ONCE = 50_000_000  # a few seconds' work; more turns would cost more
 
 
 def shingles(words: np.ndarray) -> np.ndarray:
@@ -140,31 +141,41 @@ def _linked(docs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     known = keep(members.select("node", F.col("node").alias("component")).distinct())
     members, turn = members.withColumn("component", F.col("node")), 0
     while True:
-        unsettled = (members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                     .where("low != high").select("bucket"))
+        unsettled = (members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                                   F.count("*").alias("n")).where("low != high").select("bucket", "n"))
         members = keep(members.join(unsettled, "bucket"))
-        if members.isEmpty():
+        left = members.agg(F.sum("n")).first()[0]  # pairs within all these buckets
+        if not left:
             return known
-        # Buckets that stay unsettled get more pivots, the same ones in all buckets that share them.
-        slot = F.pmod(F.xxhash64("node"), F.lit(8 ** max(0, turn - 2)))
+        # Buckets that stay unsettled get more pivots, the same ones in all buckets that share them.  Once
+        # few pairs are left, every member is a pivot, which settles all.
+        every = turn > 0 and left <= PAIRS_AT_ONCE
+        slot = F.col("node") if every else F.pmod(F.xxhash64("node"), F.lit(8 ** max(0, turn - 2)))
         chosen = keep(members.groupBy("bucket", slot.alias("slot"))
                       .agg(F.max_by(F.struct("node", "component", "size", "parity"), F.struct("met", "node")).alias("pivot"))
                       .select("bucket", F.col("pivot.node").alias("b"), F.col("pivot.component").alias("component_b"),
                               F.col("pivot.size").alias("size_b"), F.col("pivot.parity").alias("parity_b")))
         pairs = (members.withColumnsRenamed({"node": "a", "component": "component_a", "size": "size_a", "parity": "parity_a"})
                  .join(chosen, "bucket").where((F.col("component_a") != F.col("component_b")) & _may_link(percent))
+                 .where("a > b" if every else "true")
                  .select("a", "b", "component_a", "component_b").distinct())
         linked = keep(map_arrow(
             pairs.join(texts.withColumnsRenamed({"node": "a", "packed": "packed_a"}), "a")
             .join(texts.withColumnsRenamed({"node": "b", "packed": "packed_b"}), "b"),
             _confirm(percent), "a long, b long"))
+        members = members.drop("n").join(chosen.select("bucket", F.col("b").alias("node")), ["bucket", "node"], "anti")
+        turn += 1
+        if linked.isEmpty():
+            if every:
+                return known
+            continue
         merged = keep(connected_components(linked).select(
             F.col("node").alias("component"), F.col("component").alias("merged")))
         update = F.coalesce("merged", "component")
         known = keep(known.join(merged, "component", "left").select("node", update.alias("component")))
-        members = (members.join(chosen.select("bucket", F.col("b").alias("node")), ["bucket", "node"], "anti")
-                   .join(merged, "component", "left").withColumn("component", update).drop("merged"))
-        turn += 1
+        if every:
+            return known
+        members = members.join(merged, "component", "left").withColumn("component", update).drop("merged")
 
 
 def near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:

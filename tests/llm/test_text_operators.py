@@ -92,6 +92,18 @@ def test_one_row_of_each_group_of_copies_stays(spark):
     assert {tuple(r) for r in kept.collect()} == {(1, text), (2, other), (None, "alone"), (1, "clean")} and kept.count() == 4
 
 
+def test_unlike_texts_that_share_buckets_take_few_jobs(spark):
+    rng, common = random.Random(5), [f"w{i}" for i in range(200)]
+    texts = [" ".join(f"own{i}x{k}" if k in rare else w for k, w in enumerate(common))
+             for i in range(80) for rare in [set(rng.sample(range(200), 4))]]
+    sc = spark.sparkContext
+    sc.setJobGroup("unlike texts", "")
+    groups = near_copies.near_copies(spark.createDataFrame(enumerate(texts), "doc_id long, text string"), 95)
+    jobs = len(sc.statusTracker().getJobIdsForGroup("unlike texts"))
+    sc.setLocalProperty("spark.jobGroup.id", None)
+    assert groups.where("doc_id = component_id").count() == 80 and jobs <= 60, jobs
+
+
 def test_unigram_scores_are_exact_and_states_help_unseen_texts(spark, docs, rows, nothing):
     trained = F.col("doc_id") % 2 == 0
     scores, _ = language_model.language_scores(docs, trained)
