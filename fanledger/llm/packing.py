@@ -29,6 +29,19 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
+def _edged(words: pa.Array) -> np.ndarray:
+    """Which words are empty, or begin or end with white space."""
+    data = np.frombuffer(words.buffers()[2] or b"", np.uint8)
+    ends = np.frombuffer(words.buffers()[1], np.int64)[words.offset:words.offset + len(words) + 1]
+    out = ends[1:] == ends[:-1]
+    full = np.flatnonzero(~out)
+    # Other characters than ASCII's visible ones are looked at one by one.
+    first, last = data[ends[full]], data[ends[full + 1] - 1]
+    unsure = full[(first <= 32) | (first > 127) | (last <= 32) | (last > 127)]
+    out[unsure] = [w != w.strip() for w in words.take(pa.array(unsure)).to_numpy(zero_copy_only=False).tolist()]
+    return out
+
+
 class TokenIds:
     """Token ids of texts as little-endian 32-bit numbers, each distinct word encoded once.
 
@@ -51,52 +64,60 @@ class TokenIds:
         self.first, self.edged = np.zeros(1, np.int64), np.zeros(0, bool)
 
     def plain(self, text: str) -> bytes:
-        return np.array(self.coder.encode_ordinary(text), dtype="<u4").tobytes()
+        return self.coder.encode_to_numpy(text, disallowed_special=()).astype("<u4", copy=False).tobytes()
 
     def learn(self, texts: list[str] | pa.Array) -> None:
         """Remember the words of some texts, encoding all new ones at once.  Earlier words are
         forgotten when there would be more than ``most``."""
         texts = texts if isinstance(texts, pa.Array) else pa.array(texts, pa.large_string())
-        words = pc.split_pattern(texts, " ").flatten().unique()
-        new = words.filter(pc.invert(pc.is_in(words, self.words)))
+        self._learn_words(pc.split_pattern(texts, " ").flatten().unique())
+
+    def _learn_words(self, words: pa.Array) -> None:
+        new = words.filter(pc.invert(pc.is_in(words, self.words))) if len(self.words) else words
         if len(self.words) + len(new) > self.most:
             self.forget()
             new = words
-        listed = new.to_numpy(zero_copy_only=False).tolist()
-        edged = np.array([not w or w != w.strip() for w in listed], dtype=bool)
-        inner = np.flatnonzero(~edged)
-        # The coder's own lists are large, so it gets some words at a time.
-        ids = np.frombuffer(b"".join(self.plain("".join([" " + listed[i] for i in inner[at:at + 20_000].tolist()]))
-                                     for at in range(0, len(inner), 20_000)), "<u4")
-        # Only the first token of a word begins with a space.
-        counts = np.zeros(len(listed), dtype=np.int64)
-        counts[inner] = np.diff(np.flatnonzero(self.spaced[ids]), append=len(ids))
-        others = [self.plain(" " + listed[i]) for i in np.flatnonzero(edged).tolist()]
-        counts[edged] = [len(x) // 4 for x in others]
-        order = pa.concat_arrays([new.take(pa.array(inner)), new.filter(pa.array(edged))])
-        counts = np.concatenate([counts[inner], counts[edged]])
-        self.words = pa.concat_arrays([self.words, order])
-        self.ids = np.concatenate([self.ids, ids, np.frombuffer(b"".join(others), "<u4")])
+        edged = _edged(new)
+        inner, others = new.filter(pa.array(~edged)), new.filter(pa.array(edged))
+        # The coder gets some words at a time, each after a space.
+        parts = (inner.slice(at, 20_000).to_numpy(zero_copy_only=False).tolist() for at in range(0, len(inner), 20_000))
+        ids = np.frombuffer(b"".join([self.plain(" " + " ".join(part)) for part in parts]), "<u4")
+        other_ids = [self.plain(" " + word) for word in others.to_pylist()]
+        # Only the first token of an inner word begins with a space.
+        counts = np.concatenate([np.diff(np.flatnonzero(self.spaced[ids]), append=len(ids))[:len(inner)],
+                                 np.array([len(x) // 4 for x in other_ids], dtype=np.int64)])
+        self.words = pa.concat_arrays([self.words, inner, others])
+        self.ids = np.concatenate([self.ids, ids, np.frombuffer(b"".join(other_ids), "<u4")])
         self.first = np.concatenate([self.first, self.first[-1] + np.cumsum(counts)])
         self.edged = np.concatenate([self.edged, np.sort(edged)])
 
-    def encode_all(self, texts: pa.Array) -> list[bytes]:
-        """The ids of every text; a null text has none."""
+    def encode_all(self, texts: pa.Array, block: int = 1 << 18) -> list[bytes]:
+        """The ids of every text; a null text has none.  About ``block`` words are looked up at a time."""
         texts = texts.cast(pa.large_string()).fill_null("")
         lists = pc.split_pattern(texts, " ")
         first, words = lists.offsets.to_numpy(), lists.flatten().dictionary_encode()
-        self.learn(words.dictionary)
+        del lists
+        self._learn_words(words.dictionary)
         word = pc.index_in(words.dictionary, self.words).to_numpy()[words.indices.to_numpy()]
         edged, out = self.edged[word], []
-        for i, (a, b) in enumerate(zip(first[:-1].tolist(), first[1:].tolist())):
-            if (edged[a:b - 1] & edged[a + 1:b]).any():
-                out.append(self.plain(texts[i].as_py()))
-                continue
-            begin = self.first[word[a + 1:b]]
-            count = self.first[word[a + 1:b] + 1] - begin
-            before = np.cumsum(count) - count
-            ids = self.ids[np.repeat(begin - before, count) + np.arange(count.sum())]
-            out.append(self.plain(words.dictionary[words.indices[a].as_py()].as_py()) + ids.tobytes())
+        touching = edged[:-1] & edged[1:]
+        touching[first[1:-1] - 1] = False  # words of different texts
+        whole = np.zeros(len(texts), dtype=bool)
+        whole[np.searchsorted(first, np.flatnonzero(touching), side="right") - 1] = True
+        starts = words.dictionary.take(words.indices.take(pa.array(first[:-1]))).to_pylist()
+        at = 0
+        while at < len(texts):
+            stop = max(at + 1, int(np.searchsorted(first, first[at] + block, side="right")) - 1)
+            some, edges = word[first[at]:first[stop]], first[at:stop + 1] - first[at]
+            begin = self.first[some]
+            count = self.first[some + 1] - begin
+            count[edges[:-1]] = 0  # no space stands before a text's first word
+            upto = np.append(0, np.cumsum(count))
+            ids = self.ids[np.repeat(begin - upto[:-1], count) + np.arange(upto[-1])].tobytes()
+            ends = (4 * upto[edges]).tolist()
+            out += [self.plain(texts[i].as_py()) if whole[i] else self.plain(starts[i]) + ids[a:b]
+                    for i, a, b in zip(range(at, stop), ends[:-1], ends[1:])]
+            at = stop
         return out
 
     def encode(self, text: str) -> bytes:
@@ -230,21 +251,24 @@ def pack_documents(docs: DataFrame, ranks_file: str, size: int = 2048, end_id: i
         shard = shard.combine_chunks().sort_by("doc_id")
         texts = shard.column("text").combine_chunks()
         end = np.array([end_id], dtype="<u4").tobytes()
-        index, coder = Neighbours(texts), token_ids(ranks)
-        free_memory()
-        ids = [x + end for block in text_blocks(shard.select(["text"]).to_batches(), limit=2 << 20)
-               for x in coder.encode_all(block.column("text"))]
+        coder = token_ids(ranks)
+        ids = [x + end for block in text_blocks(shard.select(["text"]).to_batches()) for x in coder.encode_all(block.column("text"))]
         coder.forget()  # words take more memory than time to learn again
         free_memory()
+        index = Neighbours(texts)
+        free_memory()
         lengths = np.array([len(x) // 4 for x in ids], dtype=np.int64)
         pieces = list(fill_sequences(lengths, index, size))
         del index
         doc, start, length, sequence, offset = (np.array(c, dtype=np.int64) for c in zip(*pieces))
         base = shard.column("shard")[0].as_py() << 32
-        return pa.table({
+        table = pa.table({
             "doc_id": shard.column("doc_id").take(pa.array(doc)), "start": start, "length": length,
             "ids": pa.array([ids[d][4 * s:4 * (s + n)] for d, s, n, _, _ in pieces], pa.binary()),
             "doc_tokens": lengths[doc], "sequence_id": base + sequence, "offset": offset})
+        del shard, texts, ids, pieces, doc, start, length, sequence, offset
+        free_memory()  # the worker may wait long for its next task
+        return table
 
     docs = docs.select("doc_id", "text")
     dealt = docs.withColumn("shard", F.lit(0).cast("bigint")) if chars < shard_chars else deal_relatives(docs, shard_chars)

@@ -79,7 +79,9 @@ def copy_keys(words: Words) -> tuple[np.ndarray, np.ndarray]:
     # Ranges in turn: a text's shingles, then those that run into the next text.
     edges = np.stack([words.first[long_], words.first[long_ + 1] - SHINGLE + 1], axis=1).ravel()
     edges = edges[:-1] if edges[-1] == len(shingles) else edges
-    least = [np.minimum.reduceat(mix(shingles, seed), edges)[::2] for seed in range(2 * KEYS)]
+    # Shingle hashes are well mixed, so an odd factor each is enough to order them anew.
+    factors = mix(np.arange(2 * KEYS, dtype=np.uint64)) | np.uint64(1)
+    least = [np.minimum.reduceat(shingles * factor, edges)[::2] for factor in factors]
     keys = [mix(least[2 * k] + mix(least[2 * k + 1], 3), k) for k in range(KEYS)]
     return long_, np.stack(keys, axis=1).view(np.int64)
 

@@ -82,6 +82,11 @@ def _spans_hash(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix(out)
 
 
+def _looked_up(table: np.ndarray, data: np.ndarray) -> np.ndarray:
+    """``table[data]`` for a table of 256 bytes or booleans, faster."""
+    return np.frombuffer(data.tobytes().translate(table.tobytes()), table.dtype)
+
+
 def split_words(texts: pa.Array, lower: bool = False, spaces: np.ndarray = SPACES) -> Words:
     """The words of every text; a null text has none.  ``lower`` folds A-Z only.  ``spaces`` tells
     for every byte whether it stands between words."""
@@ -90,8 +95,8 @@ def split_words(texts: pa.Array, lower: bool = False, spaces: np.ndarray = SPACE
     raw = texts.buffers()[2]
     data = np.frombuffer(raw, dtype=np.uint8)[offsets[0]:offsets[-1]] if raw is not None else np.zeros(0, np.uint8)
     offsets = offsets - offsets[0]
-    data = LOWER[data] if lower else data
-    inside = ~spaces[data]
+    data = _looked_up(LOWER, data) if lower else data
+    inside = _looked_up(~spaces, data)
     before = np.zeros(len(data) + 1, dtype=bool)
     before[1:] = inside
     cut = np.zeros(len(data) + 1, dtype=bool)

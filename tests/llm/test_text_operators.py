@@ -234,6 +234,14 @@ def test_word_cache_agrees_on_odd_spacing():
         assert coder.encode(text) == coder.plain(text)
 
 
+def test_texts_encoded_together_keep_their_own_tokens():
+    with open(packing.default_ranks(), "rb") as file:
+        coder = packing.TokenIds(file.read())
+    texts = ["a b ", " b a", None, "", " ", "x", "é é", "a\n  b", "\u3000 a b", "b\x1f \x1fa", "a b c d e f"]
+    for block in (1, 4, 1000):
+        assert coder.encode_all(pa.array(texts), block) == [coder.plain(t or "") for t in texts]
+
+
 def test_quality_learns_from_labels(spark, nothing):
     rng = random.Random(2)
     texts = [" ".join(w + ("$$$" if i % 4 == 0 else "") for w in words(rng, 80)) for i in range(400)]
